@@ -25,7 +25,7 @@ REJECT_KINDS = ("broken", "not_array", "null_element", "bad_element")
 def usable_int(text: Column) -> Column:
     """An integer from JSON text: integers, numeric text, or decimals
     truncated toward zero; null when missing, non-numeric or outside INT."""
-    return F.try_cast(F.try_cast(text, "decimal(38,9)"), "int")
+    return text.try_cast("decimal(38,9)").try_cast("int")
 
 
 # ------------------------------------------------------------------ alerts
