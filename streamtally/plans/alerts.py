@@ -175,3 +175,46 @@ def watermark_dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert records the ten-minute event-time watermark drops as too late."""
     dropped = _event_time_records(_messages(spark, data_dir)).where(~F.col("kept"))
     return dropped.select("partition", "offset", "batch_id", "create_time", "append_time", "watermark")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what the audit
+# and time-format queries return.
+PARTITION_OFFSET_AUDIT_SQL = """
+WITH per_offset AS (
+  SELECT topic, "partition", "offset", count(*) AS copies,
+         min(append_time) AS first_append, max(append_time) AS last_append
+  FROM alert_messages GROUP BY topic, "partition", "offset")
+SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS "rows", CAST(count(*) AS BIGINT) AS records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       CAST(max("offset") - min("offset") + 1 - count(*) AS BIGINT) AS missing,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated,
+       min(first_append) AS first_append, max(last_append) AS last_append
+FROM per_offset GROUP BY topic, "partition"
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT topic, "partition", "offset", CAST(count(*) AS BIGINT) AS copies, "key", append_time
+FROM alert_messages GROUP BY topic, "partition", "offset", "key", append_time HAVING count(*) >= 2
+"""
+
+LATE_RECORD_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", create_time, append_time FROM alert_messages),
+l AS (SELECT topic, date_trunc('hour', append_time AT TIME ZONE 'UTC') AS hour, create_time,
+             epoch_us(append_time) - epoch_us(create_time) AS lag FROM r)
+SELECT topic, hour, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE create_time IS NULL) AS BIGINT) AS no_time,
+       CAST(count(*) FILTER (WHERE lag > 60000000) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS ahead,
+       CAST(max(lag) / 1000000.0 AS DOUBLE) AS max_lag_s
+FROM l GROUP BY topic, hour
+"""
+
+ALERT_TIME_FORMATS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", append_time AT TIME ZONE 'UTC' AS ts FROM alert_messages)
+SELECT topic, "partition", "offset",
+       strftime(ts, '%Y%m%d%H%M%S') AS f1, strftime(ts, '%Y-%m-%d %H:%M:%S') AS f2,
+       strftime(ts, '%Y%m%d') AS f3, CAST(year(ts) AS VARCHAR) AS year, CAST(month(ts) AS VARCHAR) AS month,
+       strftime(ts + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS plus8h,
+       CAST(epoch_us(ts + INTERVAL 30 DAY) // 1000 AS BIGINT) AS plus30d_ms
+FROM r
+"""

@@ -65,3 +65,20 @@ def alert_log_scan(spark: SparkSession, data_dir: str, num_partitions: int = 8)
 def alert_post_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert history after saving posted alert objects."""
     return apply_posts(read_table(spark, data_dir, "alert_log"), read_table(spark, data_dir, "alert_posts"))
+
+
+# Reference SQL (DuckDB dialect) for the alert history queries.
+ALERT_CURRENT_TOTALS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY tid, mid, did ORDER BY id DESC) AS rn,
+                  count(*) OVER (PARTITION BY tid, mid, did) AS n FROM alert_log)
+SELECT tid, mid, did, times, create_at AS last_create_at, CAST(n AS BIGINT) AS "rows" FROM r WHERE rn = 1
+"""
+
+ALERT_LOG_DEDUP_SQL = """
+SELECT min(id) AS id, tid, mid, did, times, create_at, update_at
+FROM alert_log GROUP BY tid, mid, did, times, create_at, update_at
+"""
+
+ALERT_LOG_SCAN_SQL = """
+SELECT id, tid, mid, did, times, create_at, update_at FROM alert_log
+"""

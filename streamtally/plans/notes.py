@@ -49,3 +49,25 @@ def word_totals_excluding_one(spark: SparkSession, data_dir: str, excluded: str
     tokens = tokens_of(read_table(spark, data_dir, "alert_messages"))
     return (tokens.where(~F.col("token").eqNullSafe(F.lit(excluded)))
             .groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+
+
+# Reference SQL (DuckDB dialect): Java-style comma splitting of ops-notes values.
+_TOKENS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", append_time, value FROM alert_messages
+           WHERE topic = 'ops-notes' AND value IS NOT NULL),
+t AS (SELECT "partition", "offset", epoch_us(append_time) // 20000000 AS batch_id,
+             CASE WHEN value = '' THEN ['']
+                  WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS tokens FROM r),
+tokens AS (SELECT "partition", "offset", batch_id, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS position,
+                  unnest(tokens) AS token FROM t)
+"""
+
+NOTE_TOKENS_SQL = _TOKENS_SQL + 'SELECT "partition", "offset", position, token FROM tokens'
+WORD_COUNTS_SQL = _TOKENS_SQL + """
+SELECT CAST(batch_id AS BIGINT) AS batch_id, token AS word, CAST(count(*) AS BIGINT) AS n
+FROM tokens GROUP BY batch_id, token
+"""
+WORD_TOTALS_EXCLUDING_ONE_SQL = _TOKENS_SQL + """
+SELECT token AS word, CAST(count(*) AS BIGINT) AS n FROM tokens WHERE token <> '1' GROUP BY token
+"""

@@ -45,3 +45,47 @@ def queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and first and last send time of every declared queue."""
     messages, bindings = _inputs(spark, data_dir)
     return routing.queue_depths(routing.route_all(messages, bindings), bindings)
+
+
+# Reference SQL (DuckDB dialect): deliveries of each exchange kind, with topic
+# patterns translated to regular expressions word by word.
+_DELIVERIES_SQL = r"""
+WITH direct AS (
+  SELECT m.msg_id, m.sent_at, m.exchange, m.routing_key, b.queue, m.body
+  FROM routed_messages m
+  JOIN (SELECT DISTINCT exchange, pattern, queue FROM bindings WHERE kind = 'direct') b
+    ON m.exchange = b.exchange AND m.routing_key = b.pattern),
+fanout AS (
+  SELECT m.msg_id, m.sent_at, m.exchange, m.routing_key, b.queue, m.body
+  FROM routed_messages m
+  JOIN (SELECT DISTINCT exchange, queue FROM bindings WHERE kind = 'fanout') b ON m.exchange = b.exchange),
+rx AS (
+  SELECT DISTINCT exchange, queue,
+         CASE WHEN coalesce(pattern, '') = '' THEN ''
+              ELSE array_to_string(list_transform(string_split(pattern, '.'), lambda w:
+                     CASE WHEN w = '*' THEN '\.[^.]*' WHEN w = '#' THEN '(\.[^.]*)*'
+                          ELSE '\.' || regexp_replace(w, '([\\^$.|?*+()\[\]{}])', '\\\1', 'g') END), '')
+         END AS body
+  FROM bindings WHERE kind = 'topic'),
+topic AS (
+  SELECT DISTINCT m.msg_id, m.sent_at, m.exchange, m.routing_key, rx.queue, m.body
+  FROM routed_messages m JOIN rx ON m.exchange = rx.exchange
+  WHERE regexp_full_match(CASE WHEN m.routing_key = '' THEN '' ELSE '.' || m.routing_key END, rx.body)),
+deliveries AS (SELECT * FROM direct UNION ALL SELECT * FROM topic UNION ALL SELECT * FROM fanout)
+"""
+
+ROUTE_DIRECT_SQL = _DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM direct"
+ROUTE_TOPIC_SQL = _DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM topic"
+ROUTE_FANOUT_SQL = _DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM fanout"
+ROUTE_ALL_SQL = _DELIVERIES_SQL + "SELECT msg_id, sent_at, exchange, routing_key, queue, body FROM deliveries"
+QUEUE_DEPTHS_SQL = _DELIVERIES_SQL + """
+SELECT q.queue, CAST(count(d.msg_id) AS BIGINT) AS messages, min(d.sent_at) AS first_sent_at,
+       max(d.sent_at) AS last_sent_at
+FROM (SELECT DISTINCT queue FROM bindings) q LEFT JOIN deliveries d ON q.queue = d.queue
+GROUP BY q.queue
+"""
+UNROUTABLE_MESSAGES_SQL = _DELIVERIES_SQL + """
+SELECT m.msg_id, m.exchange, m.routing_key,
+       CASE WHEN m.exchange IN (SELECT exchange FROM bindings) THEN 'no_match' ELSE 'unknown_exchange' END AS reason
+FROM routed_messages m WHERE m.msg_id NOT IN (SELECT msg_id FROM deliveries)
+"""

@@ -47,3 +47,20 @@ def student_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row writes applied to the student table, returned flattened."""
     return upsert_students(read_table(spark, data_dir, "students"),
                            read_table(spark, data_dir, "student_writes"))
+
+
+# Reference SQL (DuckDB dialect) for the student table queries.
+STUDENT_SCAN_SQL = """
+SELECT id_card_num, column2.Age AS age, column1.Name AS name, column1.identy_num AS identy_num FROM students
+"""
+
+STUDENT_UPSERT_SQL = """
+WITH last AS (
+  SELECT id_card_num, name, age, identy_num FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_card_num ORDER BY written_at DESC, write_id DESC) AS rn
+    FROM student_writes) WHERE rn = 1)
+SELECT s.id_card_num, s.column1.Name AS name, s.column2.Age AS age, s.column1.identy_num AS identy_num
+FROM students s WHERE s.id_card_num NOT IN (SELECT id_card_num FROM last)
+UNION ALL
+SELECT id_card_num, name, age, identy_num FROM last
+"""
