@@ -46,7 +46,7 @@ def apply_posts(log: DataFrame, posts: DataFrame) -> DataFrame:
     ids = log.select("id")
     replacing = decoded.join(ids, "id", "left_semi")
     replacements = merge.last_per_key(replacing, ["id"], ["post_id"], COLUMNS[1:])
-    inserting = decoded.join(ids, "id", "left_anti").unionByName(decoded.where(F.col("id").isNull()))
+    inserting = decoded.join(ids, "id", "left_anti")
     bounds = log.agg(F.max("id").alias("max_id")).first()
     base = (bounds["max_id"] or 0) + 1
     first_post = inserting.agg(F.min("post_id").alias("p")).first()["p"] or 0
