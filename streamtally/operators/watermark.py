@@ -40,7 +40,9 @@ def windowed_counts_stream(stream: DataFrame, event_col: str, key: str, window_l
                            delay: str) -> DataFrame:
     """The streaming form: counts per event-time window and key, emitted once
     in append mode after the watermark passes the window end; state older
-    than the watermark is dropped."""
+    than the watermark is dropped. Run it with
+    ``streamtally.streaming.jobs.EVENT_TIME_CONF`` so that late rows are
+    judged by the watermark of the previous batch, as in ``split_by_watermark``."""
     return (stream.withWatermark(event_col, delay)
             .groupBy(F.window(event_col, window_length).alias("w"), key)
             .agg(F.count(F.lit(1)).alias("n"))

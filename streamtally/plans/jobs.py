@@ -166,7 +166,7 @@ def pager_queue_consume(spark: SparkSession, data_dir: str, queue: str = "pager"
     root = new_run_dir(spark, f"{queue}-consumer")
     sink = jobs.Collector(spark, join_path(root, "messages"), jobs.ROUTED_SCHEMA)
     stream = jobs.dedup_records(queue_stream(spark, router.path, queue, jobs.DELIVERY_SCHEMA),
-                                ["msg_id"], "sent_at", "1 day")
+                                ["msg_id"], "1 day")
     jobs.run(stream.select("msg_id", "sent_at", "exchange", "routing_key", "body"), sink.process,
              join_path(root, "checkpoint"))
     return sink.rows()

@@ -63,13 +63,16 @@ POST_REJECT_SCHEMA = _schema(("post_id", L), ("body", S), ("reason", S))
 
 def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
         available_now: bool = True, processing_time: str | None = None,
-        output_mode: str = "append", name: str | None = None):
+        output_mode: str = "append", name: str | None = None, conf: dict[str, str] | None = None):
     """Start ``process`` on every micro-batch of ``stream``.
 
     ``available_now`` processes what is there and stops (backfills, tests);
-    otherwise batches are started every ``processing_time``. Returns the
+    otherwise batches are started every ``processing_time``. ``conf`` holds
+    session settings the query needs (see ``EVENT_TIME_CONF``). Returns the
     query; with ``available_now`` it has already finished.
     """
+    for key, value in (conf or {}).items():
+        stream.sparkSession.conf.set(key, value)
     writer = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -84,11 +87,23 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
-def dedup_records(stream: DataFrame, keys: Sequence[str], event_col: str,
-                  delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a record that arrive within ``delay`` of
-    the newest arrival; the state is bounded by the watermark."""
-    return stream.withWatermark(event_col, delay).dropDuplicatesWithinWatermark(list(keys))
+# Drop late rows by the watermark of the current micro-batch (the one computed
+# after the previous batch) rather than the one before it, which Spark uses
+# when several stateful operators may be chained.
+EVENT_TIME_CONF = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def dedup_records(stream: DataFrame, keys: Sequence[str], delay: str = "1 hour") -> DataFrame:
+    """Drop redelivered copies of a record that arrive within ``delay`` of it.
+
+    The watermark runs on ingestion time, which only moves forward, so no
+    row is ever judged late and dropped, however out of order the source
+    is; the de-duplication state is bounded by the delay.
+    """
+    return (stream.withColumn("_ingested", F.current_timestamp())
+            .withWatermark("_ingested", delay)
+            .dropDuplicatesWithinWatermark(list(keys))
+            .drop("_ingested"))
 
 
 def _with_ids(rows: DataFrame, base: int, keys: Sequence[str]) -> DataFrame:
@@ -125,6 +140,7 @@ class AlertCounter:
                 self.log.write(old, -1)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        batch = batch.withColumn("value_text", F.col("value"))
         parsed = (unpack.parsed_alert_messages(batch, self.topic, self.seconds, keep=["value_text"])
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
@@ -159,10 +175,8 @@ def alert_messages_of(rows: DataFrame, queue: str = "alert-events") -> DataFrame
 
 
 def message_stream(spark: SparkSession, source: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """A message stream with redelivered copies dropped and the raw value
-    kept for quarantine."""
-    return (dedup_records(source, ["topic", "partition", "offset"], "append_time", dedup_delay)
-            .withColumn("value_text", F.col("value")))
+    """A message stream with redelivered copies dropped."""
+    return dedup_records(source, ["topic", "partition", "offset"], dedup_delay)
 
 
 class AlertTotals:
