@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +47,20 @@ def preview(df: DataFrame, rows: int = 20, order: list[str] | None = None) -> Da
     if order:
         df = df.orderBy(*order)
     return df.limit(rows)
+
+
+def query_each_batch(text: str, view: str, sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that registers each micro-batch as ``view``
+    and passes the result of ``text`` over it to ``sink``."""
+    def process(batch: DataFrame, epoch: int) -> None:
+        batch.createOrReplaceTempView(view)
+        sink(batch.sparkSession.sql(text), epoch)
+    return process
+
+
+def console_preview(stream: DataFrame, rows: int = 10, checkpoint: str | None = None):
+    """Print up to ``rows`` records of every micro-batch (for a quick look)."""
+    writer = stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

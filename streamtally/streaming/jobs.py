@@ -87,6 +87,23 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
+def stop_when_idle(query, poll_seconds: float = 5.0, timeout_seconds: float | None = None) -> None:
+    """Stop a running query once the batch in flight has finished and no new
+    data is waiting, so no micro-batch is cut short."""
+    import time
+    waited = 0.0
+    while query.isActive:
+        status = query.status
+        if not status.get("isTriggerActive") and not status.get("isDataAvailable"):
+            query.stop()
+            break
+        time.sleep(poll_seconds)
+        waited += poll_seconds
+        if timeout_seconds is not None and waited >= timeout_seconds:
+            query.stop()
+            break
+
+
 # Drop late rows by the watermark of the current micro-batch (the one computed
 # after the previous batch) rather than the one before it, which Spark uses
 # when several stateful operators may be chained.
@@ -378,4 +395,4 @@ class PostSaver:
 
 __all__ = ["AlertCounter", "AlertTotals", "Collector", "PersonJob", "PostSaver", "ResultTable", "Router",
            "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
-           "dedup_records", "message_stream", "run"]
+           "dedup_records", "message_stream", "run", "stop_when_idle"]

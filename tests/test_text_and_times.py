@@ -56,3 +56,26 @@ def test_batch_id_floors(spark):
                                 (dt.datetime(1969, 12, 31, 23, 59, 59),)], "ts timestamp")
     got = [r[0] for r in df.select(times.batch_id(F.col("ts"), 20)).collect()]
     assert got == [0, 1, -1]
+
+
+def test_merge_statement_matches_null_keys():
+    from streamtally.sinks.jdbc import merge_statement
+    text = merge_statement("person_count", "stage", ["name"], ["name", "count"])
+    assert "t.name IS NULL AND s.name IS NULL" in text
+    assert "WHEN MATCHED THEN UPDATE SET count = s.count" in text
+    assert "WHEN MATCHED" not in merge_statement("person", "stage", ["name"], ["name", "sex"], update=False)
+
+
+def test_json_array_files_read_whole_bodies(spark, scratch):
+    import os
+    from streamtally.operators import unpack
+    from streamtally.sources.files import json_array_files
+    bodies = {"a.json": '[\n {"tenantId": "a", "n": 1},\n {"tenantId": 7},\n {"n": 2}\n]', "b.json": "{}"}
+    for name, body in bodies.items():  # made-up upload files
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(body)
+    files = json_array_files(spark, scratch)
+    events = unpack.tenant_events(unpack.parsed_tenant_files(files))
+    assert sorted((r.position, r.tenant_id) for r in events.collect()) == [(0, "a"), (1, "7"), (2, None)]
+    rejects = unpack.tenant_file_rejects(unpack.parsed_tenant_files(files)).collect()
+    assert [(os.path.basename(r.path), r.reason) for r in rejects] == [("b.json", "not_array")]
