@@ -16,6 +16,7 @@ from streamtally.functions.json import EMPTY, OK
 from streamtally.operators import audit, counts, unpack
 from streamtally.operators.unpack import ALERT_BATCH_SECONDS, ALERT_FIELDS, ALERT_TOPIC
 from streamtally.operators.watermark import split_by_watermark
+from streamtally.session import shared_root
 from streamtally.sources.tables import read_table
 
 KEYS = list(ALERT_FIELDS)
@@ -59,26 +60,35 @@ def alert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_running_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each batch with alerts, the running count of every key seen so far."""
-    per_batch = batch_counts_of(_messages(spark, data_dir))
+    # The per-batch counts feed three branches; checkpointing them (to the
+    # shared checkpoint folder) parses the messages once instead of three times.
+    shared_root(spark)
+    per_batch = batch_counts_of(_messages(spark, data_dir)).checkpoint()
     changelog = counts.running_changelog(per_batch, KEYS)
     return counts.running_snapshot(changelog, per_batch.select("batch_id"), KEYS)
 
 
 def micro_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival batch: records, empty and rejected messages, alerts, keys."""
+    """Per arrival batch: records, empty and rejected messages, alerts, keys.
+
+    One pass over the parsed records: each alert becomes a row (records are
+    counted on their first alert, or once when they hold none), rows are
+    aggregated per (batch, key) and then per batch, where the alert groups
+    are the distinct keys.
+    """
     parsed = unpack.parsed_alert_messages(_messages(spark, data_dir))
-    per_batch = (parsed.groupBy("batch_id")
-                 .agg(F.count(F.lit(1)).alias("records"),
-                      F.count_if(F.col("kind") == EMPTY).alias("empty"),
-                      F.count_if((F.col("kind") != EMPTY) & (F.col("kind") != OK)).alias("rejected"),
-                      F.sum(F.when(F.col("kind") == OK, F.size("items")).otherwise(F.lit(0)))
-                      .cast("bigint").alias("alerts")))
-    keys = (counts.batch_counts(unpack.explode_alerts(parsed), KEYS)
-            .groupBy("batch_id").agg(F.count(F.lit(1)).alias("keys")))
-    return (per_batch.join(keys, "batch_id", "left")
-            .select("batch_id", times.batch_start(F.col("batch_id"), ALERT_BATCH_SECONDS).alias("batch_start"),
-                    "records", "empty", "rejected", "alerts",
-                    F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys")))
+    rows = parsed.select("batch_id", "kind", F.posexplode_outer("items").alias("pos", "a"))
+    is_alert = F.col("pos").isNotNull()
+    per_key = (rows.groupBy("batch_id", is_alert.alias("is_alert"), F.col("a.tid"), F.col("a.mid"), F.col("a.did"))
+               .agg(F.count_if(~is_alert | (F.col("pos") == 0)).alias("records"),
+                    F.count_if(F.col("kind") == EMPTY).alias("empty"),
+                    F.count_if((F.col("kind") != EMPTY) & (F.col("kind") != OK)).alias("rejected"),
+                    F.count_if(is_alert).alias("alerts")))
+    per_batch = (per_key.groupBy("batch_id")
+                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("records", "empty", "rejected", "alerts")],
+                      F.count_if("is_alert").alias("keys")))
+    return per_batch.select("batch_id", times.batch_start(F.col("batch_id"), ALERT_BATCH_SECONDS).alias("batch_start"),
+                            "records", "empty", "rejected", "alerts", "keys")
 
 
 def alert_hot_keys(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -211,3 +211,21 @@ def test_unpack_drops_copies_across_files(spark):
     df = messages_df(spark, rows)
     once = unpack.unpack_alerts(df).count()
     assert once == 6
+
+
+def test_running_snapshot_brute_force(spark, data_root, replay):
+    folder = os.path.join(data_root, "sf0.01")
+    per_batch = collections.defaultdict(collections.Counter)
+    for a in replay["alerts"]:
+        per_batch[a[3]][a[4:]] += 1
+    running, total, checks = collections.Counter(), 0, {}
+    for i, b in enumerate(sorted(per_batch)):
+        running.update(per_batch[b])
+        total += len(running)
+        if i % 997 == 0:
+            checks[b] = dict(running)
+    snap = alerts.alert_running_snapshot(spark, folder)
+    assert snap.count() == total
+    for b, expected in checks.items():
+        got = {(r.tid, r.mid, r.did): r.times for r in snap.where(f"batch_id = {b}").collect()}
+        assert got == expected
