@@ -8,7 +8,7 @@ combining map-side before the second shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.json import OK, with_parsed
@@ -77,7 +77,8 @@ def gateway_hours(messages: DataFrame, topic: str) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("records"),
                         F.sum("bytes").cast("bigint").alias("bytes"),
                         F.sum("alerts").cast("bigint").alias("alerts")))
-    hours = per_gateway.groupBy("hour").agg(F.sum("records").alias("hour_records"))
-    return (per_gateway.join(hours, "hour")
-            .select("gateway", "hour", "records", "bytes", "alerts",
-                    (F.col("records") / F.col("hour_records")).cast("double").alias("share")))
+    # Shares within the hour by a window over the aggregated rows (one row
+    # per gateway and hour), so the parsed records feed a single branch.
+    hour_records = F.sum("records").over(Window.partitionBy("hour"))
+    return per_gateway.select("gateway", "hour", "records", "bytes", "alerts",
+                              (F.col("records") / hour_records).cast("double").alias("share"))

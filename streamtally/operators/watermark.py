@@ -27,10 +27,16 @@ def batch_watermarks(records: DataFrame, event_col: str, delay_seconds: int,
 
 
 def split_by_watermark(records: DataFrame, event_col: str, window_length: str,
-                       delay_seconds: int, batch_col: str = "batch_id") -> DataFrame:
+                       delay_seconds: int, batch_col: str = "batch_id",
+                       events: DataFrame | None = None) -> DataFrame:
     """Records with their watermark and ``kept``: whether the window of the
-    event time still ends after the watermark."""
-    marks = batch_watermarks(records, event_col, delay_seconds, batch_col)
+    event time still ends after the watermark.
+
+    ``events`` (batch and event time of every record) may be given when it
+    is cheaper to derive than ``records``, e.g. straight from the raw table
+    without parsing the payloads.
+    """
+    marks = batch_watermarks(records if events is None else events, event_col, delay_seconds, batch_col)
     window_end = F.window(event_col, window_length).end
     return (records.join(marks, batch_col, "left")
             .withColumn("kept", F.col("watermark").isNull() | (window_end > F.col("watermark"))))

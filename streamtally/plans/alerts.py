@@ -167,9 +167,13 @@ def alert_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_time_records(messages: DataFrame) -> DataFrame:
-    parsed = unpack.parsed_alert_messages(
-        messages.where(F.col("create_time").isNotNull()), keep=["create_time", "append_time"])
-    return split_by_watermark(parsed, "create_time", "1 minute", 600)
+    timed = messages.where(F.col("create_time").isNotNull())
+    parsed = unpack.parsed_alert_messages(timed, keep=["create_time", "append_time"])
+    events = (timed.where(F.col("topic") == ALERT_TOPIC)
+              .select("partition", "offset", times.batch_id(F.col("append_time"), ALERT_BATCH_SECONDS)
+                      .alias("batch_id"), "create_time")
+              .distinct())
+    return split_by_watermark(parsed, "create_time", "1 minute", 600, events=events)
 
 
 def alert_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
