@@ -8,7 +8,7 @@ with the same (partition, offset) count once, and arrival batches are fixed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions import times
@@ -232,3 +232,49 @@ SELECT topic, "partition", "offset",
        CAST(epoch_us(ts + INTERVAL 30 DAY) // 1000 AS BIGINT) AS plus30d_ms
 FROM r
 """
+
+
+def gateway_redelivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending gateway and arrival hour (all topics): distinct records,
+    records delivered more than once, surplus copies, and the share of
+    records redelivered. Finds gateways whose traffic inflates counts."""
+    per_record = (_messages(spark, data_dir)
+                  .groupBy("topic", "partition", "offset", F.col("key").alias("gateway"),
+                           F.date_trunc("hour", "append_time").alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("copies")))
+    return (per_record.groupBy("gateway", "hour")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(F.col("copies") > 1).alias("redelivered"),
+                 F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"))
+            .withColumn("rate", (F.col("redelivered") / F.col("records")).cast("double")))
+
+
+def alert_key_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert key: the first record that raised it (by broker time, then
+    partition, offset and position), its gateway and producer time, and the
+    key's alerts over the whole input. ``min_by`` combines map-side, so a
+    hot key costs one row per task."""
+    alerts = unpack.explode_alerts(
+        unpack.parsed_alert_messages(_messages(spark, data_dir), keep=["key", "create_time", "append_time"]),
+        extra=["key", "create_time", "append_time"])
+    order = F.struct("append_time", "partition", "offset", "position")
+    first = F.min_by(F.struct("batch_id", "partition", "offset", "key", "create_time", "append_time"), order)
+    return (alerts.groupBy(*KEYS).agg(first.alias("f"), F.count(F.lit(1)).alias("alerts"))
+            .select(*KEYS, F.col("f.batch_id").alias("first_batch_id"), F.col("f.partition").alias("partition"),
+                    F.col("f.offset").alias("offset"), F.col("f.key").alias("gateway"),
+                    F.col("f.create_time").alias("first_create_time"),
+                    F.col("f.append_time").alias("first_append_time"), "alerts"))
+
+
+def tenant_alert_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per tenant and arrival minute with the tenant's running total
+    for the UTC day. The running sum is a window over one row per tenant and
+    minute, so a day holds at most 1,440 rows per tenant."""
+    alerts = unpack.explode_alerts(
+        unpack.parsed_alert_messages(_messages(spark, data_dir), keep=["append_time"]), extra=["append_time"])
+    per_minute = (alerts.groupBy("tid", F.date_trunc("minute", "append_time").alias("minute"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    day = F.to_date("minute")
+    w = (Window.partitionBy("tid", day).orderBy("minute")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_minute.select("tid", "minute", "n", F.sum("n").over(w).cast("bigint").alias("day_total"))

@@ -229,3 +229,41 @@ def test_running_snapshot_brute_force(spark, data_root, replay):
     for b, expected in checks.items():
         got = {(r.tid, r.mid, r.did): r.times for r in snap.where(f"batch_id = {b}").collect()}
         assert got == expected
+
+
+def test_added_queries_brute_force(spark, data_root, replay):
+    folder = os.path.join(data_root, "sf0.01")
+    msgs = spark.read.parquet(os.path.join(folder, "alert_messages.parquet")).collect()
+    copies = collections.Counter((r.topic, r.partition, r.offset) for r in msgs)
+    meta = {(r.topic, r.partition, r.offset): r for r in msgs}
+    per = collections.defaultdict(lambda: [0, 0, 0])
+    for k, n in copies.items():
+        r = meta[k]
+        g = per[(r.key, r.append_time.replace(minute=0, second=0, microsecond=0, tzinfo=None))]
+        g[0] += 1
+        g[1] += n > 1
+        g[2] += n - 1
+    got = {(r.gateway, r.hour.replace(tzinfo=None)): (r.records, r.redelivered, r.extra_copies)
+           for r in alerts.gateway_redelivery_rate(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in per.items()}
+    first, totals = {}, collections.Counter()
+    for p, o, pos, b, *key in replay["alerts"]:
+        r = replay["records"][(p, o)]
+        order = (r.append_time, p, o, pos)
+        totals[tuple(key)] += 1
+        if tuple(key) not in first or order < first[tuple(key)][0]:
+            first[tuple(key)] = (order, b, r.key)
+    got = {(r.tid, r.mid, r.did): (r.first_batch_id, r.partition, r.offset, r.gateway, r.alerts)
+           for r in alerts.alert_key_first_seen(spark, folder).collect()}
+    assert got == {k: (v[1], v[0][1], v[0][2], v[2], totals[k]) for k, v in first.items()}
+    per_minute = collections.Counter()
+    for p, o, pos, b, tid, mid, did in replay["alerts"]:
+        t = replay["records"][(p, o)].append_time.replace(second=0, microsecond=0, tzinfo=None)
+        per_minute[(tid, t)] += 1
+    running, expected = collections.Counter(), {}
+    for (tid, t) in sorted(per_minute, key=lambda k: (repr(k[0]), k[1])):
+        running[(tid, t.date())] += per_minute[(tid, t)]
+        expected[(tid, t)] = (per_minute[(tid, t)], running[(tid, t.date())])
+    got = {(r.tid, r.minute.replace(tzinfo=None)): (r.n, r.day_total)
+           for r in alerts.tenant_alert_minutes(spark, folder).collect()}
+    assert got == expected
