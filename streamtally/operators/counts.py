@@ -97,10 +97,3 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     w = Window.partitionBy(*groups).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= k))
-
-
-def count_with_shares(df: DataFrame, groups: Sequence[str], within: Sequence[str],
-                      count_col: str, share_col: str) -> DataFrame:
-    """Adds the share of ``count_col`` within each ``within`` group."""
-    w = Window.partitionBy(*within)
-    return df.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(w))

@@ -8,6 +8,7 @@ does the matching and a replayed batch merges to the same result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -52,17 +53,22 @@ def _execute(df: DataFrame, url: str, statement: str, properties: dict[str, str]
         conn.close()
 
 
-def jdbc_merge(df: DataFrame, url: str, table: str, keys: Sequence[str], staging: str,
+def jdbc_merge(df: DataFrame, url: str, table: str, keys: Sequence[str],
                properties: dict[str, str] | None = None, update: bool = True,
                column_types: str | None = None) -> None:
     """Stage ``df`` (one row per key) and merge it into ``table``.
 
     ``update=True`` is an upsert (the stored value is replaced, not added to);
-    ``update=False`` inserts only keys the table lacks.
+    ``update=False`` inserts only keys the table lacks. The staging table is
+    made for this call under a fresh name and dropped after the merge.
     """
     props = dict(properties or {})
-    writer = df.write.mode("overwrite").option("truncate", "true")
+    staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging, properties=props)
-    _execute(df, url, merge_statement(table, staging, keys, df.columns, update), props)
+    try:
+        _execute(df, url, merge_statement(table, staging, keys, df.columns, update), props)
+    finally:
+        _execute(df, url, f"DROP TABLE {staging}", props)

@@ -8,7 +8,6 @@ value only, key and value, and key and value to an explicit partition.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 VALUE_ONLY, KEYED, PARTITIONED = "value", "key_value", "partition_key_value"
 

@@ -1,4 +1,6 @@
 import json
+
+from pyspark.sql import functions as F
 import os
 
 from streamtally.operators.posts import apply_posts
@@ -75,3 +77,14 @@ def test_student_upsert_is_idempotent(spark, data_root):
     writes = spark.read.parquet(os.path.join(folder, "student_writes.parquet"))
     twice = students.upsert_students(flat_again, writes)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.select(*once.columns).collect()))
+
+
+def test_merge_columns_keeps_unnamed_fields(spark):
+    from streamtally.operators.merge import merge_columns
+    target = spark.createDataFrame([(1, "ann", 30, "x"), (2, "bob", 40, "y")],
+                                   "id bigint, name string, age int, code string")
+    rows = spark.createDataFrame([(2, 41), (3, 19)], "id bigint, age int")
+    got = sorted(tuple(r) for r in merge_columns(target, rows.select("id", "age", F.lit(None).cast("string").alias("name"),
+                                                                    F.lit(None).cast("string").alias("code")),
+                                                 ["id"], ["age"]).collect())
+    assert got == [(1, "ann", 30, "x"), (2, "bob", 41, "y"), (3, None, 19, None)]
