@@ -88,3 +88,37 @@ def test_merge_columns_keeps_unnamed_fields(spark):
                                                                     F.lit(None).cast("string").alias("code")),
                                                  ["id"], ["age"]).collect())
     assert got == [(1, "ann", 30, "x"), (2, "bob", 41, "y"), (3, None, 19, None)]
+
+
+def test_post_save_brute_force(spark, data_root):
+    from decimal import Decimal
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        log = {r.id: tuple(r)[1:] for r in spark.read.parquet(os.path.join(path, "alert_log.parquet")).collect()}
+        original = set(log)
+        inserted = []
+        for p in sorted(spark.read.parquet(os.path.join(path, "alert_posts.parquet")).collect(), key=lambda r: r.post_id):
+            try:
+                body = json.loads(p.body)
+            except ValueError:
+                continue
+            if not isinstance(body, dict):
+                continue
+
+            def text(name):
+                v = body.get(name)
+                return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+            t = body.get("times")
+            times = 0 if t is None else int(Decimal(str(t)))
+            row = (text("tId"), text("mId"), text("dId"), times, text("createAt"), text("updateAt"))
+            pid = body.get("id")
+            if pid is not None and int(pid) in original:
+                log[int(pid)] = row
+            else:
+                inserted.append(row)
+        got = history.alert_post_save(spark, path).collect()
+        kept = {r.id: tuple(r)[1:] for r in got if r.id in original}
+        assert kept == log
+        new = [tuple(r)[1:] for r in got if r.id not in original]
+        assert sorted(new, key=repr) == sorted(inserted, key=repr)
+        assert len({r.id for r in got}) == len(got)
