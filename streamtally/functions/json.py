@@ -171,9 +171,17 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
     staged = df.withColumn("_doc", F.try_parse_json(v))
     staged = staged.withColumn("_typed", F.try_variant_get(F.col("_doc"), "$", struct_type))
     if fields:
+        # Fractional and exponent numbers lose their written form in a
+        # variant, and so does a negative zero; only for such documents is
+        # the text looked at again, and the regex runs only when some field
+        # renders a zero.
         inexact = F.exists("_typed", lambda x: F.array_join(F.array(*[
             F.coalesce(F.schema_of_variant(x[f]), F.lit("")) for f in fields]), ",")
-            .rlike("DECIMAL|DOUBLE|FLOAT"))
+            .rlike("DECIMAL|DOUBLE|FLOAT|VARIANT"))
+        zero = F.exists("_typed", lambda x: F.array_join(F.array(*[
+            F.coalesce(x[f].cast("string"), F.lit("")) for f in fields]), ",")
+            .rlike(r"(^|[\[,:])0([\],}]|$)"))
+        inexact = inexact | (zero & v.rlike(r"-0\s*[,\]}]"))
     else:
         inexact = F.lit(False)
     staged = staged.withColumn("_exact", _exact_udf(fields)(F.when(inexact, v)))

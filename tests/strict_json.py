@@ -11,6 +11,21 @@ def _reject(name):
     raise ValueError(name)
 
 
+def compact(value):
+    """Nested values as compact JSON with sorted keys, numbers as written."""
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, Raw):
+        return str(value)
+    if isinstance(value, str):
+        return json.dumps(value, ensure_ascii=False)
+    if isinstance(value, list):
+        return "[" + ",".join(compact(v) for v in value) + "]"
+    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(value[k]) for k in sorted(value)) + "}"
+
+
 def field_text(value):
     if value is None:
         return None
@@ -18,7 +33,7 @@ def field_text(value):
         return "true" if value else "false"
     if isinstance(value, str):
         return str(value)
-    return json.dumps(value)
+    return compact(value)
 
 
 def classify(text, fields):

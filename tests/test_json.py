@@ -57,3 +57,53 @@ def test_parse_runs_once_per_row(spark):
     plan = with_parsed(df, "value", FIELDS).where("kind = 'ok'")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
     assert plan.count("ArrowEvalPython") == 1
+
+
+def _number_texts():
+    from hypothesis import strategies as st
+    return st.one_of(
+        st.integers(min_value=-10**20, max_value=10**20).map(str),
+        st.decimals(allow_nan=False, allow_infinity=False, places=3).map(lambda d: format(d, "f")),
+        st.sampled_from(["0", "-0", "1.50", "1e5", "-2.5E-3", "0.0", "10.000", "3000000000"]),
+    )
+
+
+def _documents():
+    import json as _json
+    from hypothesis import strategies as st
+    scalars = st.one_of(st.none(), st.booleans(), st.text(max_size=6), _number_texts().map(lambda t: ("#num", t)))
+    values = st.recursive(scalars, lambda inner: st.one_of(
+        st.lists(inner, max_size=3), st.dictionaries(st.sampled_from(["tid", "mid", "did", "TID", "x"]), inner,
+                                                     max_size=4)), max_leaves=8)
+
+    def render(v):
+        if isinstance(v, tuple):
+            return v[1]
+        if isinstance(v, list):
+            return "[" + ", ".join(render(x) for x in v) + "]"
+        if isinstance(v, dict):
+            return "{" + ",".join(_json.dumps(k, ensure_ascii=bool(len(k) % 2)) + ":" + render(x)
+                                  for k, x in v.items()) + "}"
+        return _json.dumps(v, ensure_ascii=False)
+    elements = st.one_of(st.dictionaries(st.sampled_from(["tid", "mid", "did", "TID", "extra"]), values, max_size=4),
+                         values)
+    docs = st.lists(elements, max_size=4).map(render)
+    return st.one_of(docs, docs.map(lambda d: d[: max(1, len(d) // 2)]), values.map(render))
+
+
+def test_random_documents_match_strict_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    batch = []
+
+    @settings(max_examples=300, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(_documents())
+    def collect(doc):
+        batch.append(doc)
+    collect()
+    df = spark.createDataFrame([(d,) for d in batch], "value string")
+    for r in with_parsed(df, "value", FIELDS).collect():
+        got = (r.kind, None if r["items"] is None else [tuple(x) for x in r["items"]])
+        assert got == classify(r.value, FIELDS), r.value
+    del st
