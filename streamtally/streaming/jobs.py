@@ -7,6 +7,9 @@ keyed state tables keep one snapshot per epoch. A micro-batch replayed after
 a failure reads the snapshot of the epoch before it and overwrites its own
 output, so the result is unchanged and nothing is counted twice.
 
+Micro-batches without rows (such as the ones Spark runs only to advance a
+watermark) write nothing; state readers take the newest earlier snapshot.
+
 Arrival batches (``batch_id``) come from the records' arrival time, not from
 micro-batch boundaries: a micro-batch may hold many batches (a backfill) or
 part of one, and the running totals are the same either way.
@@ -157,6 +160,8 @@ class AlertCounter:
                 self.log.write(old, -1)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.withColumn("value_text", F.col("value"))
         parsed = (unpack.parsed_alert_messages(batch, self.topic, self.seconds, keep=["value_text"])
                   .persist(StorageLevel.MEMORY_AND_DISK))
@@ -205,6 +210,8 @@ class AlertTotals:
         self.table = EpochTable(spark, join_path(root, "totals"), KEY_TOTALS_SCHEMA)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         alerts = unpack.explode_alerts(unpack.parsed_alert_messages(batch, seconds=self.seconds))
         delta = (alerts.groupBy(*ALERT_KEYS)
                  .agg(F.count(F.lit(1)).alias("n"), F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")))
@@ -257,6 +264,8 @@ class PersonJob:
             self.totals.write(stored_totals.select("name", F.col("total").cast("bigint")), -1)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         parsed = unpack.parsed_person_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.rejects.write(unpack.person_rejects(parsed), epoch)
@@ -305,6 +314,8 @@ class TopicArchive:
         self.path, self.topics, self.seconds = join_path(root, "archive"), list(topics), seconds
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         records = (batch.where(F.col("topic").isin(*self.topics) & F.col("value").isNotNull())
                    .select(batch_id(F.col("append_time"), self.seconds).alias("batch_id"),
                            "topic", "partition", "offset", "value")
@@ -333,6 +344,8 @@ class ResultTable:
         self.table = EpochTable(spark, path, schema)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         self.table.write(batch, epoch)
 
     def current(self) -> DataFrame:
@@ -348,6 +361,8 @@ class Router:
         self.bindings = bindings
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         write_queue(routing.route_all(batch, self.bindings), self.path, epoch)
 
 
@@ -358,6 +373,8 @@ class Collector:
         self.table = EpochTable(spark, path, schema)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         self.table.write(batch, epoch)
 
     def rows(self) -> DataFrame:
@@ -385,6 +402,8 @@ class PostSaver:
             self.log.write(existing_log, -1)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         self.rejects.write(post_rejects(batch), epoch)
         prior = self.log.latest(epoch).drop("epoch")
         self.log.write(apply_posts(prior, batch), epoch)
