@@ -157,47 +157,50 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
     then one cast of the whole array to structs of the fields; then kind and
     items. They are emitted by a one-row generator, which keeps later filters
     on kind from being pushed below it (a pushed filter would repeat the
-    parse). Only documents holding a fractional or exponent number go to the
-    exact helper; the reasons for rejected arrays are worked out only in their
-    own (rare) branch.
+    parse). No step uses a lambda on the common path (higher-order functions
+    are interpreted row by row). Only documents holding a fractional or
+    exponent number go to the exact helper; the reasons for rejected arrays
+    are worked out only in their own (rare) branch.
     """
     fields = list(fields)
     cols = list(df.columns)
     v = F.col(value)
     if fields:
-        struct_type = "array<struct<" + ",".join(f"`{f}`:variant" for f in fields) + ">>"
+        variant_type = "array<struct<" + ",".join(f"`{f}`:variant" for f in fields) + ">>"
+        text_type = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
     else:
-        struct_type = "array<map<string,variant>>"
+        variant_type = "array<map<string,variant>>"
+        text_type = None
     staged = df.withColumn("_doc", F.try_parse_json(v))
-    staged = staged.withColumn("_typed", F.try_variant_get(F.col("_doc"), "$", struct_type))
+    # One native cast of the whole array to structs of the requested fields;
+    # non-object elements become null structs, so their check is rare.
+    staged = staged.withColumn("_typed", F.try_variant_get(F.col("_doc"), "$", variant_type))
     if fields:
         # Fractional and exponent numbers lose their written form in a
-        # variant, and so does a negative zero; only for such documents is
-        # the text looked at again, and the regex runs only when some field
-        # renders a zero.
-        inexact = F.exists("_typed", lambda x: F.array_join(F.array(*[
-            F.coalesce(F.schema_of_variant(x[f]), F.lit("")) for f in fields]), ",")
-            .rlike("DECIMAL|DOUBLE|FLOAT|VARIANT"))
-        zero = F.exists("_typed", lambda x: F.array_join(F.array(*[
-            F.coalesce(x[f].cast("string"), F.lit("")) for f in fields]), ",")
-            .rlike(r"(^|[\[,:])0([\],}]|$)"))
-        inexact = inexact | (zero & v.rlike(r"-0\s*[,\]}]"))
+        # variant, and so does a negative zero. The schema of the requested
+        # fields alone finds the former (types that differ between elements
+        # merge to VARIANT and are checked too); a substring test gates the
+        # negative-zero regex.
+        inexact = F.col("_typed").isNotNull() & (
+            F.schema_of_variant(F.to_variant_object(F.col("_typed"))).rlike("DECIMAL|DOUBLE|FLOAT|VARIANT")
+            | (v.contains("-0") & v.rlike(r"-0\s*[,\]}]")))
     else:
         inexact = F.lit(False)
     staged = staged.withColumn("_exact", _exact_udf(fields)(F.when(inexact, v)))
     doc, typed = F.col("_doc"), F.col("_typed")
     arr = F.try_variant_get(doc, "$", "array<variant>")
     bad = F.filter(arr, lambda e: ~F.schema_of_variant(e).startswith("OBJECT"))
-    tail_ok = F.regexp_replace(v, r"[ \t\n\r]+\z", "").endswith("]")
+    tail_ok = F.rtrim(v, F.lit(" \t\n\r")).endswith("]")
+    has_null = F.size(F.array_compact(typed)) < F.size(typed)
     kind = (
         F.when(F.col("_exact.kind").isNotNull(), F.col("_exact.kind"))
-        .when(v.isNull() | v.rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(doc.isNull(), F.lit(BROKEN))
+        .when(v.isNull(), F.lit(EMPTY))
+        .when(doc.isNull(), F.when(v.rlike(r"^\s*$"), F.lit(EMPTY)).otherwise(F.lit(BROKEN)))
         .when(F.is_variant_null(doc), F.lit(EMPTY))
         .when(typed.isNotNull(),
               F.when(~tail_ok, F.lit(BROKEN))
               .when(F.size(typed) == 0, F.lit(EMPTY))
-              .when(~F.exists(typed, lambda x: x.isNull()), F.lit(OK))
+              .when(~has_null, F.lit(OK))
               .when(F.is_variant_null(F.try_element_at(bad, F.lit(1))), F.lit(NULL_ELEMENT))
               .otherwise(F.lit(BAD_ELEMENT)))
         .when(arr.isNull(), F.lit(NOT_ARRAY))
@@ -207,7 +210,7 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
     )
     staged = staged.withColumn("_kind", kind)
     if fields:
-        jvm_items = F.transform(typed, lambda x: F.struct(*[x[f].cast("string").alias(f) for f in fields]))
+        jvm_items = typed.cast(text_type)
     else:
         jvm_items = F.lit(None).cast(items_type(fields))
     items = (F.when(F.col("_exact.kind").isNotNull(), F.col("_exact.items"))

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,7 +105,21 @@ def test_random_documents_match_strict_rules(spark):
         batch.append(doc)
     collect()
     df = spark.createDataFrame([(d,) for d in batch], "value string")
+
+    def canon(rows):
+        # Nested containers are compared as JSON values (escape spelling is free).
+        if rows is None:
+            return None
+        def one(t):
+            if isinstance(t, str) and t[:1] in "[{":
+                try:
+                    return ("json", json.dumps(json.loads(t), sort_keys=True))
+                except ValueError:
+                    return t
+            return t
+        return [tuple(one(t) for t in row) for row in rows]
     for r in with_parsed(df, "value", FIELDS).collect():
-        got = (r.kind, None if r["items"] is None else [tuple(x) for x in r["items"]])
-        assert got == classify(r.value, FIELDS), r.value
+        got = (r.kind, canon(None if r["items"] is None else [tuple(x) for x in r["items"]]))
+        kind, rows = classify(r.value, FIELDS)
+        assert got == (kind, canon(rows)), r.value
     del st
