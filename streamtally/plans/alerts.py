@@ -191,7 +191,7 @@ def watermark_dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropped.select("partition", "offset", "batch_id", "create_time", "append_time", "watermark")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, stating what the audit
+# SQL statement of the result (DuckDB dialect) over the raw tables, stating what the audit
 # and time-format queries return.
 PARTITION_OFFSET_AUDIT_SQL = """
 WITH per_offset AS (

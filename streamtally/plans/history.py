@@ -67,7 +67,7 @@ def alert_post_save(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_posts(read_table(spark, data_dir, "alert_log"), read_table(spark, data_dir, "alert_posts"))
 
 
-# Reference SQL (DuckDB dialect) for the alert history queries.
+# SQL statement of the result (DuckDB dialect) for the alert history queries.
 ALERT_CURRENT_TOTALS_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY tid, mid, did ORDER BY id DESC) AS rn,
                   count(*) OVER (PARTITION BY tid, mid, did) AS n FROM alert_log)

@@ -51,7 +51,7 @@ def word_totals_excluding_one(spark: SparkSession, data_dir: str, excluded: str
             .groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n")))
 
 
-# Reference SQL (DuckDB dialect): Java-style comma splitting of ops-notes values.
+# SQL statement of the result (DuckDB dialect): Java-style comma splitting of ops-notes values.
 _TOKENS_SQL = """
 WITH r AS (SELECT DISTINCT "partition", "offset", append_time, value FROM alert_messages
            WHERE topic = 'ops-notes' AND value IS NOT NULL),

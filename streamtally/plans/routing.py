@@ -47,7 +47,7 @@ def queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.queue_depths(routing.route_all(messages, bindings), bindings)
 
 
-# Reference SQL (DuckDB dialect): deliveries of each exchange kind, with topic
+# SQL statement of the result (DuckDB dialect): deliveries of each exchange kind, with topic
 # patterns translated to regular expressions word by word.
 _DELIVERIES_SQL = r"""
 WITH direct AS (

@@ -49,7 +49,7 @@ def student_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "student_writes"))
 
 
-# Reference SQL (DuckDB dialect) for the student table queries.
+# SQL statement of the result (DuckDB dialect) for the student table queries.
 STUDENT_SCAN_SQL = """
 SELECT id_card_num, column2.Age AS age, column1.Name AS name, column1.identy_num AS identy_num FROM students
 """

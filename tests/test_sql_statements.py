@@ -1,4 +1,4 @@
-"""Queries compared row for row with their reference SQL run on DuckDB."""
+"""Queries compared row for row with SQL statements of their results, run on DuckDB."""
 
 import os
 
@@ -42,7 +42,7 @@ def duck(folder):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder_name, name, query, sql):
+def test_matches_sql_statement(spark, data_root, folder_name, name, query, sql):
     folder = os.path.join(data_root, folder_name)
     got = query(spark, folder)
     con = duck(folder)
