@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.session import join_path, new_run_dir
 from streamtally.sinks.kafka import KEYED, PARTITIONED, VALUE_ONLY, kafka_records
+from streamtally.sinks.queues import write_queue
 from streamtally.sinks.text import read_archive
 from streamtally.sources.streams import queue_stream, table_stream
 from streamtally.sources.tables import read_table
@@ -172,6 +173,27 @@ def pager_queue_consume(spark: SparkSession, data_dir: str, queue: str = "pager"
     return sink.rows()
 
 
+def tenant_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded tenant files replayed as Kafka records, one per event, read
+    back from the records table the job writes per topic."""
+    from streamtally.plans.tenants import tenant_records
+    root = new_run_dir(spark, "tenant-replay")
+    job = jobs.TenantReplay(spark, root, tenant_records)
+    jobs.run(table_stream(spark, data_dir, "tenant_files"), job.process, join_path(root, "checkpoint"))
+    return job.records.read().select("path", "position", "topic", "key", "value")
+
+
+def name_count_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name counter's messages written to the queue table partitioned by
+    queue, and read back from queue ``name-counts``."""
+    from streamtally.plans.persons import NAME_QUEUE, name_count_messages_of
+    root = new_run_dir(spark, "name-queue")
+    path = join_path(root, "queues")
+    write_queue(name_count_messages_of(read_table(spark, data_dir, "person_lines")), path, 0)
+    return (spark.read.schema(jobs.QUEUE_NAME_SCHEMA).parquet(path).where(F.col("queue") == NAME_QUEUE)
+            .select("queue", "batch_id", "name", "body"))
+
+
 def alert_post_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert history after saving posts consumed as a stream."""
     root = new_run_dir(spark, "post-saver")

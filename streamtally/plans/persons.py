@@ -120,13 +120,18 @@ def name_running_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_of(_lines(spark, data_dir))
 
 
-def name_count_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON messages published after each batch: every name with its total."""
-    snap = snapshot_of(_lines(spark, data_dir))
+def name_count_messages_of(lines: DataFrame) -> DataFrame:
+    """After each batch, one JSON message per name seen so far with its total."""
+    snap = snapshot_of(lines)
     return snap.select(F.lit(NAME_QUEUE).alias("queue"), "batch_id", "name",
                        json_drop_nulls(F.col("name"), F.col("total").alias("count")).alias("body"))
 
 
+def name_count_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON messages published after each batch: every name with its total."""
+    return name_count_messages_of(_lines(spark, data_dir))
+
+
 def window_counts_of(lines: DataFrame) -> DataFrame:
     return counts.window_counts(names_of(lines), "received_at", ["name"], "60 seconds", "20 seconds")
 

@@ -391,6 +391,37 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
         F.col("b.createAt").alias("create_at"), F.col("b.updateAt").alias("update_at"))
 
 
+TENANT_REJECT_SCHEMA = _schema(("path", S), ("reason", S))
+TENANT_RECORD_SCHEMA = _schema(("path", S), ("position", I), ("topic", S), ("key", S), ("value", S))
+
+
+class TenantReplay:
+    """Replays uploaded tenant files as Kafka records routed by tenant.
+
+    Each micro-batch of whole files is parsed once; rejected files go to the
+    ``rejects`` quarantine with their reason, and every event of accepted
+    files becomes a record in ``records``, partitioned by topic, ready for
+    ``sinks.kafka.write_kafka`` (or produced directly when ``produce`` is set).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, to_records: Callable[[DataFrame], DataFrame],
+                 produce: Callable[[DataFrame], None] | None = None):
+        self.rejects = EpochTable(spark, join_path(root, "rejects"), TENANT_REJECT_SCHEMA)
+        self.records = EpochTable(spark, join_path(root, "records"), TENANT_RECORD_SCHEMA, partition_by=("topic",))
+        self.to_records, self.produce = to_records, produce
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        parsed = unpack.parsed_tenant_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.rejects.write(unpack.tenant_file_rejects(parsed), epoch)
+            records = self.to_records(unpack.tenant_events(parsed))
+            self.records.write(records, epoch)
+            if self.produce is not None:
+                self.produce(self.records.read(only=epoch).drop("epoch"))
+        finally:
+            parsed.unpersist()
+
+
 class PostSaver:
     """Saves posted alert objects into the alert history after every
     micro-batch: the log is a snapshot per epoch (old rows as epoch -1)."""
@@ -413,5 +444,5 @@ class PostSaver:
 
 
 __all__ = ["AlertCounter", "AlertTotals", "Collector", "PersonJob", "PostSaver", "ResultTable", "Router",
-           "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
+           "TenantReplay", "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
            "dedup_records", "message_stream", "run", "stop_when_idle"]

@@ -167,3 +167,18 @@ def test_person_job_parses_once_and_registers_first(spark, data_root, scratch):
     assert rows_of(job.person_table().collect()) == rows_of(batch_registry.collect())
     batch_totals = persons.name_count_job(spark, folder)
     assert rows_of(job.name_totals().collect()) == rows_of(batch_totals.collect())
+
+
+def test_tenant_replay_job_equals_batch(spark, data_root, scratch):
+    import json
+    from streamtally.plans import tenants
+    folder = os.path.join(data_root, "odd")
+    job = jobs.TenantReplay(spark, scratch, tenants.tenant_records)
+    jobs.run(table_stream(spark, folder, "tenant_files"), job.process, join_path(scratch, "checkpoint"))
+
+    def norm(df):
+        return sorted((r.path, r.position, r.topic, r.key, json.dumps(json.loads(r.value), sort_keys=True))
+                      for r in df.collect())
+    assert norm(job.records.read()) == norm(tenants.tenant_replay_job(spark, folder))
+    assert sorted(map(tuple, job.rejects.read().drop("epoch").collect())) == sorted(
+        map(tuple, tenants.tenant_file_rejects(spark, folder).collect()))
