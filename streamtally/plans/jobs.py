@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators import unpack
 from streamtally.session import join_path, new_run_dir
 from streamtally.sinks.kafka import KEYED, PARTITIONED, VALUE_ONLY, kafka_records
 from streamtally.sinks.queues import write_queue
@@ -173,6 +174,35 @@ def pager_queue_consume(spark: SparkSession, data_dir: str, queue: str = "pager"
     return sink.rows()
 
 
+def alert_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert messages that cannot be unpacked, quarantined with their reason
+    by a stream over the topic, read back from the quarantine table."""
+    root = new_run_dir(spark, "alert-quarantine")
+    job = jobs.Quarantine(spark, join_path(root, "rejects"), unpack.alert_rejects, jobs.REJECT_SCHEMA)
+    jobs.run(_messages_stream(spark, data_dir), job.process, join_path(root, "checkpoint"))
+    return job.rows().select("partition", "offset", "value", "reason")
+
+
+def person_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person lines that cannot be unpacked, quarantined with their reason."""
+    root = new_run_dir(spark, "person-quarantine")
+    job = jobs.Quarantine(spark, join_path(root, "rejects"),
+                          lambda batch: unpack.person_rejects(unpack.parsed_person_lines(batch)),
+                          jobs.LINE_REJECT_SCHEMA)
+    jobs.run(table_stream(spark, data_dir, "person_lines"), job.process, join_path(root, "checkpoint"))
+    return job.rows().select("line_no", "line", "reason")
+
+
+def tenant_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files that are not JSON arrays of objects, recorded with their
+    reason in the quarantine table of the tenant replay."""
+    from streamtally.plans.tenants import tenant_records
+    root = new_run_dir(spark, "tenant-quarantine")
+    job = jobs.TenantReplay(spark, root, tenant_records)
+    jobs.run(table_stream(spark, data_dir, "tenant_files"), job.process, join_path(root, "checkpoint"))
+    return job.rejects.read().select("path", "reason")
+
+
 def tenant_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded tenant files replayed as Kafka records, one per event, read
     back from the records table the job writes per topic."""

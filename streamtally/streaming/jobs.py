@@ -366,6 +366,24 @@ class Router:
         write_queue(routing.route_all(batch, self.bindings), self.path, epoch)
 
 
+class Quarantine:
+    """Writes the rejected messages of every micro-batch, with their reason,
+    to a quarantine table instead of failing the stream."""
+
+    def __init__(self, spark: SparkSession, path: str, rejects: Callable[[DataFrame], DataFrame],
+                 schema: T.StructType):
+        self.table = EpochTable(spark, path, schema)
+        self.rejects = rejects
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
+        self.table.write(self.rejects(batch), epoch)
+
+    def rows(self) -> DataFrame:
+        return self.table.read().drop("epoch")
+
+
 class Collector:
     """Appends every micro-batch to a table, one epoch partition each."""
 
@@ -443,6 +461,6 @@ class PostSaver:
         return self.log.read(only=self.log.epochs()[-1]).drop("epoch")
 
 
-__all__ = ["AlertCounter", "AlertTotals", "Collector", "PersonJob", "PostSaver", "ResultTable", "Router",
+__all__ = ["AlertCounter", "AlertTotals", "Collector", "PersonJob", "PostSaver", "Quarantine", "ResultTable", "Router",
            "TenantReplay", "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
            "dedup_records", "message_stream", "run", "stop_when_idle"]
