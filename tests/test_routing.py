@@ -60,9 +60,37 @@ def test_golden_routes(spark):
                     11: "no_match"}
 
 
-def test_routing_plan_broadcasts_bindings(spark):
+def test_routing_plans(spark):
     bindings = spark.createDataFrame([("ex", "topic", "a.#", "q")], "exchange string, kind string, pattern string, queue string")
     messages = spark.createDataFrame([(1, "ex", "a.b", "x")], "msg_id bigint, exchange string, routing_key string, body string")
     plan = routing.route_topic(messages, bindings)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "Join" not in plan and "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    fallback = routing.joined_route_topic(messages, bindings)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in fallback or "BroadcastExchange" in fallback
+
+
+def test_literal_rules_equal_join_fallback(spark, data_root):
+    import os
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        messages = spark.read.parquet(os.path.join(path, "routed_messages.parquet"))
+        bindings = spark.read.parquet(os.path.join(path, "bindings.parquet"))
+        literal = sorted((r.msg_id, r.queue) for r in routing.route_all(messages, bindings).collect())
+        joined = sorted((r.msg_id, r.queue) for r in routing.joined_route_all(messages, bindings).collect())
+        assert literal == joined
+        lost_literal = sorted(tuple(r) for r in routing.unroutable(messages, bindings).collect())
+        lost_joined = sorted(tuple(r) for r in routing.unroutable(
+            messages, bindings, routing.joined_route_all(messages, bindings)).collect())
+        assert lost_literal == lost_joined
+
+
+def test_join_fallback_matches_word_matcher(spark):
+    bindings = spark.createDataFrame([("ex", "topic", p, f"q{i}") for i, p in enumerate(PATTERNS)],
+                                     "exchange string, kind string, pattern string, queue string")
+    messages = spark.createDataFrame([(i, "ex", k, "b") for i, k in enumerate(KEYS)],
+                                     "msg_id bigint, exchange string, routing_key string, body string")
+    got = {(r.msg_id, r.queue) for r in routing.joined_route_topic(messages, bindings).collect()}
+    expected = {(i, f"q{j}") for (i, k), (j, p) in itertools.product(enumerate(KEYS), enumerate(PATTERNS))
+                if matches(p, k)}
+    assert got == expected
