@@ -18,6 +18,25 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(executors: int, cores_per_executor: int = 4) -> dict[str, str]:
+    """Settings for large inputs on a cluster.
+
+    Shuffles get about three partitions per core and adaptive execution
+    coalesces them toward 256 MB; scan splits are 256 MB; streaming state
+    (record de-duplication, event-time windows) lives in RocksDB, so it may
+    outgrow executor memory.
+    """
+    cores = max(1, executors * cores_per_executor)
+    return {
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "streamtally",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
