@@ -182,3 +182,22 @@ def test_tenant_replay_job_equals_batch(spark, data_root, scratch):
     assert norm(job.records.read()) == norm(tenants.tenant_replay_job(spark, folder))
     assert sorted(map(tuple, job.rejects.read().drop("epoch").collect())) == sorted(
         map(tuple, tenants.tenant_file_rejects(spark, folder).collect()))
+
+
+def test_dedup_state_in_rocksdb(spark, data_root, scratch):
+    from streamtally.session import cluster_conf
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(provider, None)
+    spark.conf.set(provider, cluster_conf(1)[provider])
+    try:
+        folder = os.path.join(data_root, "sf0.001")
+        sink = jobs.Collector(spark, join_path(scratch, "out"), SCHEMAS["alert_messages"])
+        stream = jobs.message_stream(spark, table_stream(spark, folder, "alert_messages"))
+        jobs.run(stream, sink.process, join_path(scratch, "checkpoint"))
+        source = spark.read.parquet(os.path.join(folder, "alert_messages.parquet"))
+        assert sink.rows().count() == source.dropDuplicates(["topic", "partition", "offset"]).count()
+    finally:
+        if previous is None:
+            spark.conf.unset(provider)
+        else:
+            spark.conf.set(provider, previous)
