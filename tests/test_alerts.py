@@ -60,13 +60,13 @@ def test_snapshot_golden(spark):
 
 # ------------------------------------------------------------- brute force
 
-@pytest.fixture(scope="module")
-def replay(spark, data_root):
-    path = os.path.join(data_root, "sf0.01", "alert_messages.parquet")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def replay(request, spark, data_root):
+    path = os.path.join(data_root, request.param, "alert_messages.parquet")
     records = {}
     for r in spark.read.parquet(path).where("topic = 'device-alerts'").collect():
         records[(r.partition, r.offset)] = r
-    out = {"records": records, "alerts": [], "kinds": {}}
+    out = {"records": records, "alerts": [], "kinds": {}, "folder": os.path.join(data_root, request.param)}
     for (p, o), r in records.items():
         kind, rows = classify(r.value, KEYS)
         micros = int(r.append_time.timestamp() * 1_000_000) if r.append_time.tzinfo else None
@@ -79,12 +79,12 @@ def replay(spark, data_root):
 
 
 def test_unpack_alerts_brute_force(spark, data_root, replay):
-    got = sorted(tuple(r) for r in alerts.unpack_alerts(spark, os.path.join(data_root, "sf0.01")).collect())
+    got = sorted(tuple(r) for r in alerts.unpack_alerts(spark, replay["folder"]).collect())
     assert got == sorted(replay["alerts"])
 
 
 def test_batch_counts_and_changelog_brute_force(spark, data_root, replay):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = replay["folder"]
     per_batch = collections.Counter((a[3],) + a[4:] for a in replay["alerts"])
     got = {(r.batch_id, r.tid, r.mid, r.did): r.n for r in alerts.alert_batch_counts(spark, folder).collect()}
     assert got == dict(per_batch)
@@ -98,7 +98,7 @@ def test_batch_counts_and_changelog_brute_force(spark, data_root, replay):
 
 
 def test_rejects_and_summary_brute_force(spark, data_root, replay):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = replay["folder"]
     rejects = {(r.partition, r.offset): r.reason for r in alerts.alert_message_rejects(spark, folder).collect()}
     expected = {k: v[0] for k, v in replay["kinds"].items() if v[0] not in ("ok", "empty")}
     assert rejects == expected
@@ -119,7 +119,7 @@ def test_rejects_and_summary_brute_force(spark, data_root, replay):
 
 
 def test_hot_keys_and_devices(spark, data_root, replay):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = replay["folder"]
     totals = collections.Counter(a[4:] for a in replay["alerts"])
 
     def order(item):
@@ -144,7 +144,7 @@ def test_hot_keys_and_devices(spark, data_root, replay):
 
 
 def test_preview_takes_distinct_records(spark, data_root, replay):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = replay["folder"]
     rows = alerts.batch_preview(spark, folder).collect()
     per_batch = collections.Counter(b for _, b in replay["kinds"].values())
     shown = collections.Counter(r.batch_id for r in rows)
@@ -152,8 +152,9 @@ def test_preview_takes_distinct_records(spark, data_root, replay):
     assert shown == {b: min(10, n) for b, n in per_batch.items()}
 
 
-def test_watermark_rule_brute_force(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_watermark_rule_brute_force(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
     recs = {}
     for r in spark.read.parquet(os.path.join(folder, "alert_messages.parquet")).where(
             "topic = 'device-alerts' and create_time is not null").collect():
@@ -190,7 +191,7 @@ def test_watermark_rule_brute_force(spark, data_root):
 
 
 def test_gateway_hours_brute_force(spark, data_root, replay):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = replay["folder"]
     agg = collections.defaultdict(lambda: [0, 0, 0])
     hours = collections.Counter()
     for (p, o), r in replay["records"].items():
@@ -214,7 +215,7 @@ def test_unpack_drops_copies_across_files(spark):
 
 
 def test_running_snapshot_brute_force(spark, data_root, replay):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = replay["folder"]
     per_batch = collections.defaultdict(collections.Counter)
     for a in replay["alerts"]:
         per_batch[a[3]][a[4:]] += 1
@@ -232,7 +233,7 @@ def test_running_snapshot_brute_force(spark, data_root, replay):
 
 
 def test_added_queries_brute_force(spark, data_root, replay):
-    folder = os.path.join(data_root, "sf0.01")
+    folder = replay["folder"]
     msgs = spark.read.parquet(os.path.join(folder, "alert_messages.parquet")).collect()
     copies = collections.Counter((r.topic, r.partition, r.offset) for r in msgs)
     meta = {(r.topic, r.partition, r.offset): r for r in msgs}
