@@ -146,12 +146,13 @@ def _exact_udf(fields: Sequence[str]):
 # ------------------------------------------------------------------ JVM path
 
 def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
-                kind_col: str = "kind", items_col: str = "items") -> DataFrame:
+                kind_col: str = "kind", items_col: str = "items", doc_col: str | None = None) -> DataFrame:
     """``df`` plus the message kind and unpacked items of column ``value``.
 
     ``items`` is set only for kind ``ok``: one struct per element, holding the
     named fields as text (strings unchanged, numbers and booleans as their JSON
     text as written, nested values as JSON, null when missing or null).
+    ``doc_col`` also keeps the parsed document (a variant) for further fields.
 
     The parse is staged so that every step runs once per row: the document;
     then one cast of the whole array to structs of the fields; then kind and
@@ -215,7 +216,10 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
         jvm_items = F.lit(None).cast(items_type(fields))
     items = (F.when(F.col("_exact.kind").isNotNull(), F.col("_exact.items"))
              .when(F.col("_kind") == OK, jvm_items))
-    out = F.inline(F.array(F.struct(F.col("_kind").alias(kind_col), items.alias(items_col))))
+    parts = [F.col("_kind").alias(kind_col), items.alias(items_col)]
+    if doc_col:
+        parts.append(F.col("_doc").alias(doc_col))
+    out = F.inline(F.array(F.struct(*parts)))
     return staged.select(*cols, out)
 
 

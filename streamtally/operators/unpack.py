@@ -119,16 +119,16 @@ TENANT_FIELDS = ("tenantId",)
 
 
 def parsed_tenant_files(files: DataFrame) -> DataFrame:
-    """Each file with its kind and the exact text of every element's
-    tenantId (numbers as written)."""
-    return with_parsed(files.select("path", "body"), "body", TENANT_FIELDS)
+    """Each file with its kind, the exact text of every element's tenantId
+    (numbers as written) and the parsed document for the other fields."""
+    return with_parsed(files.select("path", "body"), "body", TENANT_FIELDS, doc_col="doc")
 
 
 def tenant_events(parsed: DataFrame) -> DataFrame:
     """One row per element of accepted files, with typed fields:
     path, position, tenant_id, event_id, event_type, member_id, channel,
     points, occurred_at, attrs, and the element's JSON text as ``value``."""
-    elements = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    elements = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     zipped = F.arrays_zip(F.col("items").alias("t"), elements.alias("e"))
     rows = (parsed.where(F.col("kind") == OK)
             .select("path", F.posexplode(zipped).alias("position", "z")))
@@ -143,11 +143,9 @@ def tenant_events(parsed: DataFrame) -> DataFrame:
         F.when(variant_is_integer(e, "points"),
                F.try_variant_get(e, "$['points']", "bigint")).alias("points"),
         F.try_to_timestamp(variant_text(e, "occurredAt")).alias("occurred_at"),
-        F.try_variant_get(e, "$['attrs']", "variant").cast("string").alias("attrs_any"),
-        F.schema_of_variant(F.try_variant_get(e, "$['attrs']", "variant")).alias("attrs_type"),
+        F.try_variant_get(e, "$['attrs']", "variant").cast("string").alias("attrs"),
         e.cast("string").alias("value"),
-    ).withColumn("attrs", F.when(F.col("attrs_type") != "VOID", F.col("attrs_any"))).drop(
-        "attrs_any", "attrs_type")
+    )
 
 
 def tenant_file_rejects(parsed: DataFrame) -> DataFrame:
