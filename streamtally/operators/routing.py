@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIRECT, TOPIC, FANOUT = "direct", "topic", "fanout"
-MESSAGE_COLUMNS = ("msg_id", "sent_at", "exchange", "routing_key", "body")
 BROADCAST_MAX_ROWS = 100_000
 # Up to this many distinct rules, bindings are compiled into literal
 # expressions evaluated on each message (regexes compiled once per task, no
@@ -58,10 +57,6 @@ def dotted_key(key: Column) -> Column:
     return F.when(key == "", F.lit("")).otherwise(F.concat(F.lit("."), key))
 
 
-def exchange_kinds(bindings: DataFrame) -> DataFrame:
-    return bindings.select("exchange", "kind").distinct()
-
-
 def route_direct(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Direct exchanges: every queue bound with a pattern equal to the key."""
     rules = literal_rules(bindings)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import unpack
+from streamtally.plans.alerts import changelog_of
+from streamtally.plans.persons import NAME_QUEUE, name_count_messages_of
+from streamtally.plans.tenants import tenant_records
 from streamtally.session import join_path, new_run_dir
 from streamtally.sinks.kafka import KEYED, PARTITIONED, VALUE_ONLY, kafka_records
 from streamtally.sinks.queues import write_queue
@@ -61,7 +64,7 @@ def alert_queue_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = jobs.decode_alert_messages(stream)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        consumed.process(jobs._with_ids(batch, counter.base_id, jobs.ALERT_KEYS), epoch)
+        consumed.process(jobs.with_ids(batch, counter.base_id, jobs.ALERT_KEYS), epoch)
 
     jobs.run(decoded, process, join_path(root, "checkpoint"))
     return consumed.rows().select("batch_id", "tid", "mid", "did", "times", "create_at", "update_at")
@@ -77,7 +80,6 @@ def alert_current_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 def alert_counts_to_kafka(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
     """Changed alert counts as Kafka records in the three producer forms."""
-    from streamtally.plans.alerts import changelog_of
     rows = changelog_of(read_table(spark, data_dir, "alert_messages"))
     key = F.concat_ws("|", F.coalesce("tid", F.lit("")), F.coalesce("mid", F.lit("")),
                       F.coalesce("did", F.lit("")))
@@ -196,7 +198,6 @@ def person_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded files that are not JSON arrays of objects, recorded with their
     reason in the quarantine table of the tenant replay."""
-    from streamtally.plans.tenants import tenant_records
     root = new_run_dir(spark, "tenant-quarantine")
     job = jobs.TenantReplay(spark, root, tenant_records)
     jobs.run(table_stream(spark, data_dir, "tenant_files"), job.process, join_path(root, "checkpoint"))
@@ -206,7 +207,6 @@ def tenant_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded tenant files replayed as Kafka records, one per event, read
     back from the records table the job writes per topic."""
-    from streamtally.plans.tenants import tenant_records
     root = new_run_dir(spark, "tenant-replay")
     job = jobs.TenantReplay(spark, root, tenant_records)
     jobs.run(table_stream(spark, data_dir, "tenant_files"), job.process, join_path(root, "checkpoint"))
@@ -216,7 +216,6 @@ def tenant_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_count_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name counter's messages written to the queue table partitioned by
     queue, and read back from queue ``name-counts``."""
-    from streamtally.plans.persons import NAME_QUEUE, name_count_messages_of
     root = new_run_dir(spark, "name-queue")
     path = join_path(root, "queues")
     write_queue(name_count_messages_of(read_table(spark, data_dir, "person_lines")), path, 0)

@@ -126,7 +126,7 @@ def dedup_records(stream: DataFrame, keys: Sequence[str], delay: str = "1 hour")
             .drop("_ingested"))
 
 
-def _with_ids(rows: DataFrame, base: int, keys: Sequence[str]) -> DataFrame:
+def with_ids(rows: DataFrame, base: int, keys: Sequence[str]) -> DataFrame:
     """Unique, replay-stable ids: base + batch_id * stride + rank of the key
     within the batch (ranked per batch, so no single task numbers all rows)."""
     rank = F.row_number().over(Window.partitionBy("batch_id").orderBy(*keys))
@@ -173,7 +173,7 @@ class AlertCounter:
             prior = self.state.latest(epoch).select(*ALERT_KEYS, F.col("times").alias("prior"))
             changelog = counts.running_changelog(per_batch, ALERT_KEYS, prior=prior, prior_col="prior")
             stamp = F.date_format(batch_start(F.col("batch_id") + 1, self.seconds), "yyyy-MM-dd HH:mm:ss")
-            rows = (_with_ids(changelog, self.base_id, ALERT_KEYS)
+            rows = (with_ids(changelog, self.base_id, ALERT_KEYS)
                     .withColumn("create_at", stamp).withColumn("update_at", stamp)
                     .persist(StorageLevel.MEMORY_AND_DISK))
             self.log.write(rows, epoch)
@@ -463,4 +463,4 @@ class PostSaver:
 
 __all__ = ["AlertCounter", "AlertTotals", "Collector", "PersonJob", "PostSaver", "Quarantine", "ResultTable", "Router",
            "TenantReplay", "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
-           "dedup_records", "message_stream", "run", "stop_when_idle"]
+           "dedup_records", "message_stream", "run", "stop_when_idle", "with_ids"]
