@@ -110,9 +110,10 @@ def joined_route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     return joined.select(*[F.col(f"m.{c}") for c in messages.columns], F.col("r.queue"))
 
 
-def route_all(messages: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Every delivery: each message routed by its exchange's kind."""
-    rules = literal_rules(bindings)
+def route_all(messages: DataFrame, bindings: DataFrame, rules=None) -> DataFrame:
+    """Every delivery: each message routed by its exchange's kind. ``rules``
+    may carry rules compiled earlier with ``literal_rules``."""
+    rules = literal_rules(bindings) if rules is None else rules
     if rules is not None:
         return deliveries_of(with_queues(messages, rules))
     return joined_route_all(messages, bindings)

@@ -359,11 +359,13 @@ class Router:
     def __init__(self, root: str, bindings: DataFrame):
         self.path = join_path(root, "queues")
         self.bindings = bindings
+        # Bindings are configuration: compile them once for the whole run.
+        self.rules = routing.literal_rules(bindings)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        write_queue(routing.route_all(batch, self.bindings), self.path, epoch)
+        write_queue(routing.route_all(batch, self.bindings, self.rules), self.path, epoch)
 
 
 class Quarantine:
