@@ -122,3 +122,24 @@ def test_post_save_brute_force(spark, data_root):
         new = [tuple(r)[1:] for r in got if r.id not in original]
         assert sorted(new, key=repr) == sorted(inserted, key=repr)
         assert len({r.id for r in got}) == len(got)
+
+
+def test_student_golden_upserts(spark):
+    import datetime as dt
+    students_df = spark.createDataFrame([], "id_card_num bigint, column1 struct<Name:string,identy_num:string>, "
+                                            "column2 struct<Age:int>")
+    t = dt.datetime(2026, 5, 4)
+    writes = spark.createDataFrame([(1, t, 102, "ann", 30, "1455666"), (2, t, 100, "bob", 34, "abc"),
+                                    (3, t, 102, "ann", 31, "1455666")],
+                                   "write_id bigint, written_at timestamp, id_card_num bigint, name string, age int, "
+                                   "identy_num string")
+    got = sorted(tuple(r) for r in students.upsert_students(students_df, writes).collect())
+    assert got == [(100, "bob", 34, "abc"), (102, "ann", 31, "1455666")]
+
+
+def test_tenant_topics_with_prefix(spark):
+    from streamtally.operators import unpack
+    files = spark.createDataFrame([("f1", '[{"tenantId":"a","n":1},{"tenantId":7},{"n":2}]')], "path string, body string")
+    events = unpack.tenant_events(unpack.parsed_tenant_files(files))
+    got = sorted((r.topic, json.loads(r.value).get("n")) for r in tenants.tenant_records(events, prefix="events-").collect())
+    assert got == [("events-7", None), ("events-a", 1), ("events-null", 2)]
