@@ -188,6 +188,34 @@ class AlertCounter:
         return self.log.read().where(F.col("epoch") >= 0).drop("epoch")
 
 
+def running_counts_stream(alerts: DataFrame, keys: Sequence[str] = ALERT_KEYS) -> DataFrame:
+    """Running count per key kept in the streaming state store.
+
+    In ``update`` mode every trigger emits the new total of each key seen in
+    it; with one arrival batch per trigger (a processing-time trigger on a
+    live topic) these are the changelog rows of that batch. State is touched
+    only for the keys of the trigger, so with the RocksDB provider it scales
+    to key spaces far beyond memory; use ``AlertCounter`` when a trigger may
+    span several batches (backfills).
+    """
+    return alerts.groupBy(*keys).agg(F.count(F.lit(1)).alias("times"))
+
+
+class ChangelogSink:
+    """Writes each trigger's updated totals as the changelog of that trigger."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = EpochTable(spark, path, TOTALS_SCHEMA)
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
+        self.table.write(batch.select(*ALERT_KEYS, F.col("times").cast("bigint")), epoch)
+
+    def rows(self) -> DataFrame:
+        return self.table.read()
+
+
 def alert_messages_of(rows: DataFrame, queue: str = "alert-events") -> DataFrame:
     """Queue messages of counter rows: a JSON object without id, nulls left out."""
     body = json_drop_nulls(F.col("tid").alias("tId"), F.col("mid").alias("mId"), F.col("did").alias("dId"),
@@ -463,6 +491,6 @@ class PostSaver:
         return self.log.read(only=self.log.epochs()[-1]).drop("epoch")
 
 
-__all__ = ["AlertCounter", "AlertTotals", "Collector", "PersonJob", "PostSaver", "Quarantine", "ResultTable", "Router",
+__all__ = ["AlertCounter", "AlertTotals", "ChangelogSink", "running_counts_stream", "Collector", "PersonJob", "PostSaver", "Quarantine", "ResultTable", "Router",
            "TenantReplay", "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
            "dedup_records", "message_stream", "run", "stop_when_idle", "with_ids"]

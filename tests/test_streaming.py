@@ -201,3 +201,27 @@ def test_dedup_state_in_rocksdb(spark, data_root, scratch):
             spark.conf.unset(provider)
         else:
             spark.conf.set(provider, previous)
+
+
+def test_state_store_running_counts_equal_changelog(spark, data_root, scratch):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "alert_messages.parquet"))
+    batched = unpack.unpack_alerts(source).select("batch_id").distinct().orderBy("batch_id").limit(6).collect()
+    chosen = [r.batch_id for r in batched]
+    records = source.withColumn("_b", unpack.batch_id(F.col("append_time"), 20))
+    landing = join_path(scratch, "landing")
+    for i, b in enumerate(chosen):
+        _write_part(records.where(F.col("_b") == b).drop("_b"), landing, f"b{i:03d}")
+    stream = (spark.readStream.schema(SCHEMAS["alert_messages"]).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(landing))
+    alerts_stream = unpack.explode_alerts(unpack.with_parsed(
+        stream.where(F.col("topic") == unpack.ALERT_TOPIC)
+        .select("partition", "offset", unpack.batch_id(F.col("append_time"), 20).alias("batch_id"), "value"),
+        "value", unpack.ALERT_FIELDS).drop("value"))
+    sink = jobs.ChangelogSink(spark, join_path(scratch, "changelog"))
+    jobs.run(jobs.running_counts_stream(alerts_stream), sink.process, join_path(scratch, "checkpoint"),
+             output_mode="update")
+    epochs = sorted({r.epoch for r in sink.rows().collect()})
+    got = rows_of((chosen[epochs.index(r.epoch)], r.tid, r.mid, r.did, r.times) for r in sink.rows().collect())
+    subset = source.withColumn("_b", unpack.batch_id(F.col("append_time"), 20)).where(
+        F.col("_b").isin(chosen)).drop("_b")
+    assert got == rows_of(alerts.changelog_of(subset).collect())
