@@ -191,7 +191,7 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
     doc, typed = F.col("_doc"), F.col("_typed")
     arr = F.try_variant_get(doc, "$", "array<variant>")
     bad = F.filter(arr, lambda e: ~F.schema_of_variant(e).startswith("OBJECT"))
-    tail_ok = F.rtrim(v, F.lit(" \t\n\r")).endswith("]")
+    tail_ok = F.expr("TRIM(TRAILING ' \\t\\n\\r' FROM `" + value.replace("`", "``") + "`)").endswith("]")
     has_null = F.size(F.array_compact(typed)) < F.size(typed)
     kind = (
         F.when(F.col("_exact.kind").isNotNull(), F.col("_exact.kind"))

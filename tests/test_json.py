@@ -30,6 +30,8 @@ CASES = [
     ("[{'tid':'a'}]", "broken", None),
     ('[{"tid":NaN}]', "broken", None),
     ('[{"tid":"a"}] x', "broken", None),
+    ('[{"tid":"a"}]\n\t \r', "ok", [("a", None, None)]),
+    (' \n[{"tid":"a"}]', "ok", [("a", None, None)]),
     ('[{"tid":"温度","mid":"\\u00e9"}]', "ok", [("温度", "é", None)]),
     ('[{"tid":-2.5e3,"mid":0.10}]', "ok", [("-2.5e3", "0.10", None)]),
 ]
