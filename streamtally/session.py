@@ -65,13 +65,14 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job state and written tables.
 
-    It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the
-    one set on the SparkContext). Only when none is configured, as in local
-    runs and tests, a fresh local folder is made and registered.
+    It is the checkpoint folder of the SparkContext (set with
+    ``setCheckpointDir``, which overrides the cluster's ``spark.checkpoint.dir``
+    setting), else that setting. Only when neither exists, as in bare local
+    runs, a fresh local folder is made and registered.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="streamtally-")
         spark.sparkContext.setCheckpointDir(root)
