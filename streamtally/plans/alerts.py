@@ -278,3 +278,19 @@ def tenant_alert_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     w = (Window.partitionBy("tid", day).orderBy("minute")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_minute.select("tid", "minute", "n", F.sum("n").over(w).cast("bigint").alias("day_total"))
+
+
+def alert_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert key: batches with alerts, first and last such batch, and the
+    longest silence between two consecutive batches with alerts (in batches
+    and seconds; 0 for a key seen in one batch). Spots devices that stopped
+    reporting. The window runs over one row per key and batch, so a hot key
+    holds at most one row per batch."""
+    per_batch = batch_counts_of(_messages(spark, data_dir))
+    w = Window.partitionBy(*KEYS).orderBy("batch_id")
+    gaps = per_batch.withColumn("gap", F.col("batch_id") - F.lag("batch_id").over(w) - 1)
+    return (gaps.groupBy(*KEYS)
+            .agg(F.count(F.lit(1)).alias("batches"), F.min("batch_id").alias("first_batch_id"),
+                 F.max("batch_id").alias("last_batch_id"),
+                 F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_gap_batches"))
+            .withColumn("longest_gap_seconds", F.col("longest_gap_batches") * F.lit(ALERT_BATCH_SECONDS)))

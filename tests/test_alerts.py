@@ -268,3 +268,18 @@ def test_added_queries_brute_force(spark, data_root, replay):
     got = {(r.tid, r.minute.replace(tzinfo=None)): (r.n, r.day_total)
            for r in alerts.tenant_alert_minutes(spark, folder).collect()}
     assert got == expected
+
+
+def test_key_gaps_brute_force(spark, replay):
+    batches = collections.defaultdict(set)
+    for a in replay["alerts"]:
+        batches[a[4:]].add(a[3])
+    expected = {}
+    for key, bs in batches.items():
+        s = sorted(bs)
+        gap = max([b - a - 1 for a, b in zip(s, s[1:])], default=0)
+        expected[key] = (len(s), s[0], s[-1], gap, gap * 20)
+    got = {(r.tid, r.mid, r.did): (r.batches, r.first_batch_id, r.last_batch_id, r.longest_gap_batches,
+                                   r.longest_gap_seconds)
+           for r in alerts.alert_key_gaps(spark, replay["folder"]).collect()}
+    assert got == expected
