@@ -94,3 +94,29 @@ def test_join_fallback_matches_word_matcher(spark):
     expected = {(i, f"q{j}") for (i, k), (j, p) in itertools.product(enumerate(KEYS), enumerate(PATTERNS))
                 if matches(p, k)}
     assert got == expected
+
+
+def test_random_patterns_match_word_matcher(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    word = st.sampled_from(["a", "b", "ab", "", "*", "#", "a.b"[0], "x+", "(y)", "é"])
+    patterns, keys = [], []
+
+    @settings(max_examples=60, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(word, max_size=4), st.lists(st.sampled_from(["a", "b", "ab", "", "x+", "(y)", "é", "c"]),
+                                                max_size=5))
+    def collect(pattern_words, key_words):
+        patterns.append(".".join(pattern_words))
+        keys.append(".".join(key_words))
+    collect()
+    patterns = sorted(set(patterns))
+    keys = sorted(set(keys))
+    bindings = spark.createDataFrame([("ex", "topic", p, f"q{i}") for i, p in enumerate(patterns)],
+                                     "exchange string, kind string, pattern string, queue string")
+    messages = spark.createDataFrame([(i, "ex", k, "b") for i, k in enumerate(keys)],
+                                     "msg_id bigint, exchange string, routing_key string, body string")
+    expected = {(i, f"q{j}") for (i, k), (j, p) in itertools.product(enumerate(keys), enumerate(patterns))
+                if matches(p, k)}
+    assert {(r.msg_id, r.queue) for r in routing.route_topic(messages, bindings).collect()} == expected
+    assert {(r.msg_id, r.queue) for r in routing.joined_route_topic(messages, bindings).collect()} == expected
