@@ -35,7 +35,8 @@ def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_alert_counter(spark: SparkSession, data_dir: str) -> jobs.AlertCounter:
     root = new_run_dir(spark, "alert-counter")
     counter = jobs.AlertCounter(spark, root, existing_log=read_table(spark, data_dir, "alert_log"))
-    jobs.run(_messages_stream(spark, data_dir), counter.process, join_path(root, "checkpoint"))
+    stream = jobs.parsed_alert_stream(table_stream(spark, data_dir, "alert_messages"))
+    jobs.run(stream, counter.process, join_path(root, "checkpoint"))
     return counter
 
 
@@ -74,7 +75,8 @@ def alert_current_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """The keyed table of current alert totals after merging every batch."""
     root = new_run_dir(spark, "alert-totals")
     totals = jobs.AlertTotals(spark, root)
-    jobs.run(_messages_stream(spark, data_dir), totals.process, join_path(root, "checkpoint"))
+    stream = jobs.parsed_alert_stream(table_stream(spark, data_dir, "alert_messages"))
+    jobs.run(stream, totals.process, join_path(root, "checkpoint"))
     return totals.current().select("tid", "mid", "did", "times", "first_batch_id", "last_batch_id")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.functions.json import with_parsed
 from streamtally.functions.text import java_split, json_drop_nulls
 from streamtally.functions.times import batch_id, batch_start
 from streamtally.operators import counts, merge, routing, unpack
@@ -162,9 +163,12 @@ class AlertCounter:
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.withColumn("value_text", F.col("value"))
-        parsed = (unpack.parsed_alert_messages(batch, self.topic, self.seconds, keep=["value_text"])
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        if "items" in batch.columns:
+            parsed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            batch = batch.withColumn("value_text", F.col("value"))
+            parsed = (unpack.parsed_alert_messages(batch, self.topic, self.seconds, keep=["value_text"])
+                      .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             self.rejects.write(parsed.where(F.col("kind").isin(*unpack.REJECT_KINDS))
                                .select("partition", "offset", F.col("value_text").alias("value"),
@@ -224,6 +228,23 @@ def alert_messages_of(rows: DataFrame, queue: str = "alert-events") -> DataFrame
     return rows.select(F.lit(queue).alias("queue"), "batch_id", *ALERT_KEYS, body.alias("body"))
 
 
+def parsed_alert_stream(source: DataFrame, topic: str = unpack.ALERT_TOPIC, seconds: int = 20,
+                        dedup_delay: str = "1 hour") -> DataFrame:
+    """Alert records parsed as they arrive, then de-duplicated.
+
+    Parsing is stateless, so it runs before the de-duplication: the shuffle
+    and the de-duplication state carry the compact parsed rows, and the raw
+    text only of rejected messages (kept for the quarantine). Feed it to
+    ``AlertCounter.process``.
+    """
+    records = (source.where(F.col("topic") == F.lit(topic))
+               .select("partition", "offset", batch_id(F.col("append_time"), seconds).alias("batch_id"), "value"))
+    parsed = with_parsed(records, "value", unpack.ALERT_FIELDS)
+    parsed = (parsed.withColumn("value_text", F.when(F.col("kind").isin(*unpack.REJECT_KINDS), F.col("value")))
+              .drop("value"))
+    return dedup_records(parsed, ["partition", "offset"], dedup_delay)
+
+
 def message_stream(spark: SparkSession, source: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
     """A message stream with redelivered copies dropped."""
     return dedup_records(source, ["topic", "partition", "offset"], dedup_delay)
@@ -240,7 +261,8 @@ class AlertTotals:
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        alerts = unpack.explode_alerts(unpack.parsed_alert_messages(batch, seconds=self.seconds))
+        parsed = batch if "items" in batch.columns else unpack.parsed_alert_messages(batch, seconds=self.seconds)
+        alerts = unpack.explode_alerts(parsed)
         delta = (alerts.groupBy(*ALERT_KEYS)
                  .agg(F.count(F.lit(1)).alias("n"), F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")))
         self.table.write(add_totals(self.table.latest(epoch), delta, ALERT_KEYS), epoch)
@@ -493,4 +515,4 @@ class PostSaver:
 
 __all__ = ["AlertCounter", "AlertTotals", "ChangelogSink", "running_counts_stream", "Collector", "PersonJob", "PostSaver", "Quarantine", "ResultTable", "Router",
            "TenantReplay", "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
-           "dedup_records", "message_stream", "run", "stop_when_idle", "with_ids"]
+           "dedup_records", "message_stream", "parsed_alert_stream", "run", "stop_when_idle", "with_ids"]

@@ -225,3 +225,16 @@ def test_state_store_running_counts_equal_changelog(spark, data_root, scratch):
     subset = source.withColumn("_b", unpack.batch_id(F.col("append_time"), 20)).where(
         F.col("_b").isin(chosen)).drop("_b")
     assert got == rows_of(alerts.changelog_of(subset).collect())
+
+
+def test_parsed_stream_counter_equals_batch(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    source = spark.read.parquet(os.path.join(folder, "alert_messages.parquet"))
+    counter = jobs.AlertCounter(spark, join_path(scratch, "job"))
+    jobs.run(jobs.parsed_alert_stream(table_stream(spark, folder, "alert_messages")), counter.process,
+             join_path(scratch, "checkpoint"))
+    got = rows_of(counter.new_rows().select("batch_id", "tid", "mid", "did", "times").collect())
+    assert got == rows_of(alerts.changelog_of(source).collect())
+    quarantined = rows_of(counter.rejects.read().drop("epoch").collect())
+    assert quarantined == rows_of(alerts.unpack.alert_rejects(source).select(
+        "partition", "offset", "value", "reason").collect())
