@@ -13,14 +13,17 @@ KAFKA_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp")
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str | list[str],
                  starting_offsets: str = "latest", group_id_prefix: str | None = None,
-                 max_offsets_per_trigger: int | None = None,
+                 max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a comma-separated topic list; keys and values as strings.
 
     The output has the message-table columns (``create_time`` is the record
     timestamp, ``append_time`` the broker's log-append time when configured),
     so every operator written for the message table also runs on a live
-    topic. Offsets are tracked by the query checkpoint.
+    topic. Offsets are tracked by the query checkpoint. ``min_partitions``
+    splits large offset ranges into more tasks, so parsing (which runs before
+    any shuffle) is spread beyond the topic's partition count, and a hot
+    partition is read by several tasks.
     """
     if not isinstance(topics, str):
         topics = ",".join(topics)
@@ -32,6 +35,8 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str | list
         reader = reader.option("groupIdPrefix", group_id_prefix)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     raw = reader.load()
