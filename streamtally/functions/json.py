@@ -10,12 +10,13 @@ A message value is classified once into one of these kinds:
 * ``bad_element``  an array whose first non-object element is anything else
 * ``ok``           a non-empty array of objects
 
-Parsing runs on the JVM with ``try_parse_json`` and variant accessors, so it
+Parsing runs on the JVM with ``try_parse_json`` and variant casts, so it
 stays inside generated code. Variant values normalise numbers (``1.50``
-becomes ``1.5``), while fields must keep numbers as written. Only messages
-that contain a fractional or exponent number are therefore handed to a small
+becomes ``1.5``, ``-0`` becomes ``0``), while fields must keep numbers as
+written. Only messages whose requested fields hold such a number (or values
+of mixed types, which may hide one) are therefore handed to a small
 Arrow-batched helper that reads them with Python's strict parser, keeping
-number text as written; every other message never leaves the JVM.
+number text as written; the text of every other message stays in the JVM.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ NULL_ELEMENT = "null_element"
 BAD_ELEMENT = "bad_element"
 OK = "ok"
 
+
 def _field_path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
@@ -223,11 +225,6 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
     return staged.select(*cols, out)
 
 
-def array_elements(value: Column) -> Column:
-    """The elements of a JSON array as variants (null if not an array)."""
-    return F.try_variant_get(F.try_parse_json(value), "$", "array<variant>")
-
-
 def variant_text(element: Column, field: str) -> Column:
     """A field of a variant object as text (JSON text for non-strings)."""
     return F.try_variant_get(element, _field_path(field), "string")
