@@ -120,6 +120,7 @@ def test_event_time_stream_equals_batch_rule(spark, scratch):
 
 
 def test_archive_round_trip_keeps_values(spark, scratch):
+    # Values made up for the test: blank, multi-line, tab, backslash and Unicode text.
     values = ["plain", "", "   ", "two\nlines", "tab\there", "back\\slash\\n", "ünï 温度", "a,,b,,", "\r\n"]
     at = dt.datetime(2026, 5, 4, 0, 0, 5)
     rows = [("ops-notes", 1, i, None, v, at, at + dt.timedelta(seconds=7 * i)) for i, v in enumerate(values)]
