@@ -239,3 +239,17 @@ def test_parsed_stream_counter_equals_batch(spark, data_root, scratch):
     quarantined = rows_of(counter.rejects.read().drop("epoch").collect())
     assert quarantined == rows_of(alerts.unpack.alert_rejects(source).select(
         "partition", "offset", "value", "reason").collect())
+
+
+def test_person_registry_replay_inserts_nothing_new(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    lines = spark.read.parquet(os.path.join(folder, "person_lines.parquet"))
+    registry = spark.read.parquet(os.path.join(folder, "person_registry.parquet"))
+    job = jobs.PersonJob(spark, scratch, registry=registry, count=False)
+    job.process(lines, 0)
+    once = rows_of(job.person_table().collect())
+    job.process(lines, 0)
+    assert rows_of(job.person_table().collect()) == once
+    job.process(lines, 1)
+    assert rows_of(job.person_table().collect()) == once
+    assert len(once) == len({r[0] for r in once})
