@@ -253,3 +253,16 @@ def test_person_registry_replay_inserts_nothing_new(spark, data_root, scratch):
     job.process(lines, 1)
     assert rows_of(job.person_table().collect()) == once
     assert len(once) == len({r[0] for r in once})
+
+
+def test_name_counts_resume_and_replay(spark, data_root, scratch):
+    from streamtally.plans import persons
+    folder = os.path.join(data_root, "odd")
+    lines = spark.read.parquet(os.path.join(folder, "person_lines.parquet"))
+    stored = spark.read.parquet(os.path.join(folder, "name_totals.parquet"))
+    cut = lines.approxQuantile("line_no", [0.5], 0.0)[0]
+    job = jobs.PersonJob(spark, scratch, stored_totals=stored, register=False)
+    job.process(lines.where(F.col("line_no") <= cut), 0)
+    job.process(lines.where(F.col("line_no") <= cut), 0)
+    job.process(lines.where(F.col("line_no") > cut), 1)
+    assert rows_of(job.name_totals().collect()) == rows_of(persons.name_count_job(spark, folder).collect())
