@@ -266,3 +266,22 @@ def test_name_counts_resume_and_replay(spark, data_root, scratch):
     job.process(lines.where(F.col("line_no") <= cut), 0)
     job.process(lines.where(F.col("line_no") > cut), 1)
     assert rows_of(job.name_totals().collect()) == rows_of(persons.name_count_job(spark, folder).collect())
+
+
+def test_post_saver_replay_and_split(spark, data_root, scratch):
+    from streamtally.plans import history
+    folder = os.path.join(data_root, "sf0.01")
+    log = spark.read.parquet(os.path.join(folder, "alert_log.parquet"))
+    posts = spark.read.parquet(os.path.join(folder, "alert_posts.parquet"))
+    saver = jobs.PostSaver(spark, scratch, log)
+    cut = posts.approxQuantile("post_id", [0.5], 0.0)[0]
+    saver.process(posts.where(F.col("post_id") <= cut), 0)
+    saver.process(posts.where(F.col("post_id") <= cut), 0)
+    saver.process(posts.where(F.col("post_id") > cut), 1)
+    got = saver.current().collect()
+    whole = history.alert_post_save(spark, folder).collect()
+    original = {r.id for r in log.collect()}
+    assert rows_of(r for r in got if r.id in original) == rows_of(r for r in whole if r.id in original)
+    assert rows_of(tuple(r)[1:] for r in got if r.id not in original) == rows_of(
+        tuple(r)[1:] for r in whole if r.id not in original)
+    assert len({r.id for r in got}) == len(got)
