@@ -285,3 +285,16 @@ def test_post_saver_replay_and_split(spark, data_root, scratch):
     assert rows_of(tuple(r)[1:] for r in got if r.id not in original) == rows_of(
         tuple(r)[1:] for r in whole if r.id not in original)
     assert len({r.id for r in got}) == len(got)
+
+
+def test_router_replay_adds_no_second_copy(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    messages = spark.read.parquet(os.path.join(folder, "routed_messages.parquet"))
+    bindings = spark.read.parquet(os.path.join(folder, "bindings.parquet"))
+    router = jobs.Router(scratch, bindings)
+    router.process(messages, 0)
+    router.process(messages, 0)
+    table = spark.read.schema(jobs.DELIVERY_SCHEMA).parquet(router.path)
+    assert table.count() == table.select("msg_id", "queue").distinct().count()
+    assert rows_of(table.select("msg_id", "queue").collect()) == rows_of(
+        jobs.routing.route_all(messages, bindings).select("msg_id", "queue").collect())
