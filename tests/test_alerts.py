@@ -283,3 +283,28 @@ def test_key_gaps_brute_force(spark, replay):
                                    r.longest_gap_seconds)
            for r in alerts.alert_key_gaps(spark, replay["folder"]).collect()}
     assert got == expected
+
+
+def test_changelog_laws_on_random_inputs(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):  # made-up records over a few batches, with nulls and repeated keys
+        b = rng.randrange(6)
+        at = T0 + dt.timedelta(seconds=20 * b + rng.randrange(20))
+        elems = ",".join('{"tid":%s,"mid":"m%d"}' % (rng.choice(['"t1"', '"t2"', "null", "3"]), rng.randrange(3))
+                         for _ in range(rng.randrange(1, 4)))
+        rows.append(("device-alerts", rng.randrange(3), i, None, "[" + elems + "]", at, at))
+    rows += rows[:20]
+    df = messages_df(spark, rows)
+    one = rows_of(alerts.changelog_of(df.repartition(1)).collect())
+    many = rows_of(alerts.changelog_of(df.repartition(7, "offset")).collect())
+    assert one == many
+    per_key = collections.defaultdict(list)
+    for b, tid, mid, did, times in one:
+        per_key[(tid, mid, did)].append((b, times))
+    totals = collections.Counter((r.tid, r.mid, r.did) for r in unpack.unpack_alerts(df).collect())
+    for key, seq in per_key.items():
+        seq.sort()
+        assert all(t1 < t2 for (_, t1), (_, t2) in zip(seq, seq[1:]))
+        assert seq[-1][1] == totals[key]
