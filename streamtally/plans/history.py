@@ -57,9 +57,11 @@ def alert_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_json(read_table(spark, data_dir, "alert_log"))
 
 
-def alert_log_scan(spark: SparkSession, data_dir: str, num_partitions: int = 8) -> DataFrame:
-    """The whole alert history read in parallel ranges of its id."""
-    return id_range_scan(read_table(spark, data_dir, "alert_log"), "id", num_partitions).select(*COLUMNS)
+def alert_log_scan(spark: SparkSession, data_dir: str, num_partitions: int | None = None) -> DataFrame:
+    """The whole alert history read in parallel ranges of its id (by default
+    one range per core of the cluster)."""
+    n = num_partitions or spark.sparkContext.defaultParallelism
+    return id_range_scan(read_table(spark, data_dir, "alert_log"), "id", n).select(*COLUMNS)
 
 
 def alert_post_save(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,10 @@ def jdbc_table(spark: SparkSession, url: str, table: str, column: str, lower: in
 def id_range_scan(df: DataFrame, column: str, num_partitions: int) -> DataFrame:
     """Read a table as the union of range slices of ``column``.
 
-    Each slice is a filter that reaches the scan (row groups outside the
-    range are skipped by their statistics); the bounds come from one
-    min/max aggregate over the column alone.
+    Each slice is a filter that reaches the scan, so row groups outside the
+    range are skipped by their statistics; ids of an append-only table ascend
+    with writes, which keeps row groups clustered by id. The bounds come from
+    one min/max aggregate over the column alone.
     """
     bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     if bounds["lo"] is None:
