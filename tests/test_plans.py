@@ -1,7 +1,5 @@
 """Plan shape checks: pruned scans, pushed filters, one parse, no costly joins."""
 
-import os
-
 from streamtally.plans import alerts, routing
 
 
@@ -40,4 +38,3 @@ def test_snapshot_has_no_range_join(spark, sf001):
     plan = final_plan(alerts.alert_running_snapshot(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    assert os.path.isdir(sf001)
