@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import decontaminate, language, mixing, sharding, simhash
+from streamtally.llm import (decontaminate, language, mixing, quality_model, quality_rules, sharding, simhash, toxicity,
+                             url_rules)
 from streamtally.llm.rows import held_out
 from streamtally.sources.tables import read_table
 
@@ -19,6 +20,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the rules, weighed by their accuracy, keep it."""
+    statistics = quality_rules.text_statistics(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return quality_rules.judge(statistics).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "quality")
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Every document's shard and place in it, each shard with the same mixture of sources."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -49,3 +58,36 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with the number of edited words."""
     return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
                                     "doc_id")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a classifier learnt from four fifths of the labelled ones."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held = held_out("doc_id", 5, 0)
+    model = quality_model.fit(documents.join(labels.select("doc_id", "quality"), "doc_id").where(~held), "quality", "doc_id")
+    scored = quality_model.with_quality(documents, model, keep=["doc_id"])
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from three quarters of the labelled ones."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held = held_out("doc_id", 4, 2)
+    labelled = documents.join(labels.select("doc_id", "toxic"), "doc_id").where(~held)
+    scored = toxicity.with_toxicity(documents, toxicity.fit(documents, labelled, "toxic", "doc_id"), keep=["doc_id"])
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+SITE_RULES = (
+    url_rules.HostRule("org", "/", "allow"),
+    url_rules.HostRule("example.org", "/es/", "block"),
+    url_rules.HostRule("example.org", "/en/1", "block"),
+    url_rules.HostRule("com", "/fr/", "allow"),
+    url_rules.HostRule("com", "/de/", "block"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed: by the site rules, else by token combinations mined from what they judge."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
