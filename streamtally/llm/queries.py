@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import (decontaminate, language, mixing, quality_model, quality_rules, sharding, simhash, toxicity,
-                             url_rules)
+from streamtally.llm import (decontaminate, language, lines, mixing, quality_model, quality_rules, sharding, simhash,
+                             toxicity, url_rules)
 from streamtally.llm.rows import held_out
 from streamtally.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page's URL is allowed: by the site rules, else by token combinations mined from what they judge."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_rules.judge(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of every document repeat a line, word for word or nearly, that is kept elsewhere."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.repeated_lines(documents).select("doc_id", "n_lines", "dropped")
