@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.rows import ROW_KEY, with_row_key
 
 EPSILON = 1e-9
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 
 
 def word_count(column: str = "text") -> Column:
@@ -166,7 +166,7 @@ def mix(documents: DataFrame, column: str = "text", source: str = "source", **op
     """
     keyed = with_row_key(documents)
     sized = keyed.withColumn("size", word_count(column)).select(*ROW_KEY, F.col(source), "size")
-    single = sized.groupBy(*ROW_KEY, source).agg(F.sum("size").alias("size"))
+    single = sized.groupBy(*ROW_KEY, source).agg(F.sum("size").alias("size")).checkpoint()
     chosen = copies(single, ROW_KEY, source, **options).where("copies > 0").select(*ROW_KEY, F.col("copies").alias("_copies"))
     taken = keyed.join(chosen, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return taken.select(*(F.col(f"`{c}`") for c in documents.columns))

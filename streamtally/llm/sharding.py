@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.rows import with_row_key
 
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def ranked(rows: DataFrame, groups: Sequence[str], bucket: Column, order: Sequence[str], name: str) -> DataFrame:
