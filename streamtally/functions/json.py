@@ -38,6 +38,25 @@ BAD_ELEMENT = "bad_element"
 OK = "ok"
 
 
+# Stands behind every message while it is parsed, so text after the document shows.
+END_MARK = "end of message 5d0c7e"
+
+
+def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add a text's JSON document as a variant, null unless the whole text is one document.
+
+    The parser itself stops after the first document. The text is therefore
+    parsed as the first of two elements, and the second must be the mark. Of
+    repeated field names the last counts. The parse is a column of its own, so
+    it runs once however often it is used.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = df.withColumn("_both", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+    pair = parsed.withColumn("_pair", F.try_variant_get("_both", "$", "array<variant>"))
+    whole = (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", F.lit(1)), "$", "string") == END_MARK)
+    return pair.withColumn(name, F.when(whole, F.get("_pair", F.lit(0)))).drop("_both", "_pair")
+
+
 def _field_path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
@@ -174,7 +193,7 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
     else:
         variant_type = "array<map<string,variant>>"
         text_type = None
-    staged = df.withColumn("_doc", F.try_parse_json(v))
+    staged = with_document(df, v, "_doc")
     # One native cast of the whole array to structs of the requested fields;
     # non-object elements become null structs, so their check is rare.
     staged = staged.withColumn("_typed", F.try_variant_get(F.col("_doc"), "$", variant_type))
@@ -193,7 +212,6 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
     doc, typed = F.col("_doc"), F.col("_typed")
     arr = F.try_variant_get(doc, "$", "array<variant>")
     bad = F.filter(arr, lambda e: ~F.schema_of_variant(e).startswith("OBJECT"))
-    tail_ok = F.expr("TRIM(TRAILING ' \\t\\n\\r' FROM `" + value.replace("`", "``") + "`)").endswith("]")
     has_null = F.size(F.array_compact(typed)) < F.size(typed)
     kind = (
         F.when(F.col("_exact.kind").isNotNull(), F.col("_exact.kind"))
@@ -201,13 +219,11 @@ def with_parsed(df: DataFrame, value: str, fields: Sequence[str],
         .when(doc.isNull(), F.when(v.rlike(r"^\s*$"), F.lit(EMPTY)).otherwise(F.lit(BROKEN)))
         .when(F.is_variant_null(doc), F.lit(EMPTY))
         .when(typed.isNotNull(),
-              F.when(~tail_ok, F.lit(BROKEN))
-              .when(F.size(typed) == 0, F.lit(EMPTY))
+              F.when(F.size(typed) == 0, F.lit(EMPTY))
               .when(~has_null, F.lit(OK))
               .when(F.is_variant_null(F.try_element_at(bad, F.lit(1))), F.lit(NULL_ELEMENT))
               .otherwise(F.lit(BAD_ELEMENT)))
         .when(arr.isNull(), F.lit(NOT_ARRAY))
-        .when(~tail_ok, F.lit(BROKEN))
         .when(F.is_variant_null(F.try_element_at(bad, F.lit(1))), F.lit(NULL_ELEMENT))
         .otherwise(F.lit(BAD_ELEMENT))
     )

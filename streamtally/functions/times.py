@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 FORMATS = {1: "yyyyMMddHHmmss", 2: "yyyy-MM-dd HH:mm:ss", 3: "yyyyMMdd"}
 
 
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)$"
+
+
 def format_time(ts: Column, flag: int) -> Column:
     """Format a time by format number; unknown numbers give an empty string."""
     pattern = FORMATS.get(flag)
@@ -36,8 +39,8 @@ def plus_hours(ts: Column, hours: int) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO-8601 instant as a timestamp, null when unreadable."""
-    return F.try_to_timestamp(text)
+    """An ISO-8601 instant (date, time and offset) as a timestamp; null for anything less, such as a bare date or time."""
+    return F.when(text.rlike(INSTANT), F.try_to_timestamp(text))
 
 
 def batch_id(ts: Column, seconds: int) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.json import variant_is_integer, with_document
 from streamtally.operators import merge
 from streamtally.operators.unpack import usable_int
 
@@ -21,14 +22,13 @@ FIELDS = {"tid": "tId", "mid": "mId", "did": "dId", "create_at": "createAt", "up
 def decode_posts(posts: DataFrame) -> DataFrame:
     """Posts decoded into log rows: post_id, is_object, id, tid, mid, did,
     times (0 when missing or null), create_at, update_at."""
-    doc = F.try_parse_json(F.col("body"))
-    staged = posts.select("post_id", "body", doc.alias("_doc"))
+    staged = with_document(posts.select("post_id", "body"), F.col("body"), "_doc")
     d = F.col("_doc")
     times_text = F.try_variant_get(d, "$['times']", "string")
     return staged.select(
         "post_id", "body",
         F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False)).alias("is_object"),
-        F.try_variant_get(d, "$['id']", "bigint").alias("id"),
+        F.when(variant_is_integer(d, "id"), F.try_variant_get(d, "$['id']", "bigint")).alias("id"),
         *[F.try_variant_get(d, f"$['{src}']", "string").alias(dst) for dst, src in FIELDS.items()],
         F.when(times_text.isNull(), F.lit(0)).otherwise(usable_int(times_text)).alias("times"),
     )

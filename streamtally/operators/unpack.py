@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.json import EMPTY, OK, variant_is_integer, variant_text, with_parsed
-from streamtally.functions.times import batch_id
+from streamtally.functions.times import batch_id, parse_instant
 
 ALERT_TOPIC = "device-alerts"
 ALERT_FIELDS = ("tid", "mid", "did")
@@ -25,7 +25,7 @@ REJECT_KINDS = ("broken", "not_array", "null_element", "bad_element")
 def usable_int(text: Column) -> Column:
     """An integer from JSON text: integers, numeric text, or decimals
     truncated toward zero; null when missing, non-numeric or outside INT."""
-    return text.try_cast("decimal(38,9)").try_cast("int")
+    return text.try_cast("decimal(38,27)").try_cast("int")
 
 
 # ------------------------------------------------------------------ alerts
@@ -142,7 +142,7 @@ def tenant_events(parsed: DataFrame) -> DataFrame:
         variant_text(e, "channel").alias("channel"),
         F.when(variant_is_integer(e, "points"),
                F.try_variant_get(e, "$['points']", "bigint")).alias("points"),
-        F.try_to_timestamp(variant_text(e, "occurredAt")).alias("occurred_at"),
+        parse_instant(variant_text(e, "occurredAt")).alias("occurred_at"),
         F.try_variant_get(e, "$['attrs']", "variant").cast("string").alias("attrs"),
         e.cast("string").alias("value"),
     )

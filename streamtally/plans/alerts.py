@@ -105,12 +105,13 @@ def alert_distinct_devices_approx(spark: SparkSession, data_dir: str,
 
     Each task builds a mergeable sketch per tenant, so the shuffle carries
     sketches of bounded size instead of device ids; sketches per batch can be
-    stored and unioned later for dashboards.
+    stored and unioned later for dashboards. Ids get a prefix, as a sketch
+    leaves out empty texts.
     """
     alerts = alerts_of(_messages(spark, data_dir))
     return (alerts.groupBy("tid")
             .agg(F.count(F.lit(1)).alias("alerts"),
-                 F.hll_sketch_agg("did", lg_config_k).alias("sketch"))
+                 F.hll_sketch_agg(F.concat(F.lit("did:"), "did"), lg_config_k).alias("sketch"))
             .select("tid", "alerts", F.hll_sketch_estimate("sketch").cast("bigint").alias("devices")))
 
 

@@ -49,26 +49,30 @@ def alert_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages the alert counter publishes to its queue."""
     counter = run_alert_counter(spark, data_dir)
-    return (spark.read.schema(jobs.QUEUE_ALERT_SCHEMA).parquet(counter.queue_path)
-            .where(F.col("queue") == ALERT_QUEUE)
+    messages = spark.read.schema(jobs.QUEUE_ALERT_SCHEMA).parquet(counter.queue_path)
+    return (jobs.newest(messages.where(F.col("queue") == ALERT_QUEUE), "epoch")
             .select("queue", "batch_id", "tid", "mid", "did", "body"))
 
 
 def alert_queue_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert queue consumed as a stream and decoded into history rows;
-    decoded rows are appended to a log with new ids."""
+    """The alert queue consumed as a stream, decoded, and appended to the alert log with new ids.
+
+    A message may come twice, or again with a higher total; the greatest total of
+    a batch and key counts, so the stream keeps no state.
+    """
     counter = run_alert_counter(spark, data_dir)
     root = new_run_dir(spark, "alert-queue-consumer")
-    consumed = jobs.Collector(spark, join_path(root, "decoded"), jobs.LOG_SCHEMA)
     stream = queue_stream(spark, counter.queue_path, ALERT_QUEUE, jobs.QUEUE_ALERT_SCHEMA)
-    stream = stream.dropDuplicates(["batch_id", "tid", "mid", "did", "body"])
-    decoded = jobs.decode_alert_messages(stream)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        consumed.process(jobs.with_ids(batch, counter.base_id, jobs.ALERT_KEYS), epoch)
+        own = jobs.CONSUMED_EPOCH + epoch
+        added = counter.log.read(before=own).where(F.col("epoch") >= jobs.CONSUMED_EPOCH)
+        top = added.agg(F.max("id").alias("top")).first()["top"]
+        counter.log.write(jobs.with_ids(batch, (top or jobs.CONSUMED_ID) + 1, jobs.ALERT_KEYS), own)
 
-    jobs.run(decoded, process, join_path(root, "checkpoint"))
-    return consumed.rows().select("batch_id", "tid", "mid", "did", "times", "create_at", "update_at")
+    jobs.run(jobs.decode_alert_messages(stream), process, join_path(root, "checkpoint"))
+    return jobs.newest(counter.log.read().where(F.col("epoch") >= jobs.CONSUMED_EPOCH), "times").select(
+        "batch_id", "tid", "mid", "did", "times", "create_at", "update_at")
 
 
 def alert_current_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,18 +91,14 @@ def alert_counts_to_kafka(spark: SparkSession, data_dir: str, partitions: int =
                       F.coalesce("did", F.lit("")))
     value = F.to_json(F.struct(F.col("batch_id"), F.col("tid").alias("tId"), F.col("mid").alias("mId"),
                                F.col("did").alias("dId"), F.col("times")))
-    topic = F.lit(COUNTS_TOPIC)
-    forms = [
-        (VALUE_ONLY, kafka_records(rows, topic, value).withColumn("key", F.lit(None).cast("string"))
-         .withColumn("partition", F.lit(None).cast("int"))),
-        (KEYED, kafka_records(rows, topic, value, key).withColumn("partition", F.lit(None).cast("int"))),
-        (PARTITIONED, kafka_records(rows, topic, value, key, F.pmod(F.xxhash64(key), F.lit(partitions)))),
-    ]
-    out = None
-    for name, df in forms:
-        df = df.select(F.lit(name).alias("form"), "topic", "partition", "key", "value")
-        out = df if out is None else out.unionByName(df)
-    return out
+    records = kafka_records(rows, F.lit(COUNTS_TOPIC), value, key, F.pmod(F.xxhash64(key), F.lit(partitions)))
+    no_key, no_partition = F.lit(None).cast("string"), F.lit(None).cast("int")
+    forms = [(VALUE_ONLY, no_partition, no_key), (KEYED, no_partition, F.col("key")),
+             (PARTITIONED, F.col("partition").cast("int"), F.col("key"))]
+    return records.select("topic", "value", F.inline(F.array(*(
+        F.struct(F.lit(name).alias("form"), at.alias("partition"), own.alias("key")) for name, at, own in forms)))).select(
+        "form", "topic", "partition", "key", "value")
+
 
 
 def _person_job(spark: SparkSession, data_dir: str, register: bool, count: bool) -> jobs.PersonJob:

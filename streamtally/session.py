@@ -67,13 +67,16 @@ def shared_root(spark: SparkSession) -> str:
 
     It is the checkpoint folder of the SparkContext (set with
     ``setCheckpointDir``, which overrides the cluster's ``spark.checkpoint.dir``
-    setting), else that setting. Only when neither exists, as in bare local
-    runs, a fresh local folder is made and registered.
+    setting), else that setting. Only when neither exists and Spark runs in
+    local mode, a fresh local folder is made and registered; on a cluster, where
+    every machine would write to a disk of its own, that is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="streamtally-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -85,6 +88,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return join_path(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, in whatever store it lies."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(hadoop_path) and store.getFileStatus(hadoop_path).isDirectory()
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as hdfs:// intact."""
     out = base.rstrip("/")

@@ -61,19 +61,9 @@ def jdbc_table(spark: SparkSession, url: str, table: str, column: str, lower: in
 
 
 def id_range_scan(df: DataFrame, column: str, num_partitions: int) -> DataFrame:
-    """Read a table as the union of range slices of ``column``.
+    """Read a table once and deal its rows into ranges of ``column``, one per partition.
 
-    Each slice is a filter that reaches the scan, so row groups outside the
-    range are skipped by their statistics; ids of an append-only table ascend
-    with writes, which keeps row groups clustered by id. The bounds come from
-    one min/max aggregate over the column alone.
+    Spark samples the column for the bounds, so ranges hold about equally many
+    rows even where ids have gaps.
     """
-    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df
-    slices = [df.where(range_predicate(F.col(column), lo, hi))
-              for lo, hi in id_ranges(int(bounds["lo"]), int(bounds["hi"]) + 1, num_partitions)]
-    out = slices[0]
-    for part in slices[1:]:
-        out = out.unionByName(part)
-    return out
+    return df.repartitionByRange(num_partitions, column)

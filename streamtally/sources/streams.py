@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.sources.tables import SCHEMAS
+from streamtally.session import is_folder
+from streamtally.sources.tables import SCHEMAS, table_path
 
 KAFKA_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp")
 
@@ -73,14 +74,19 @@ def table_stream(spark: SparkSession, folder: str, table: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of a folder as a stream with a declared schema.
 
-    ``table`` picks the file ``<table>.parquet`` inside the folder (a file
-    stream needs a folder, not a file path) and its declared schema.
+    ``table`` picks ``<table>.parquet`` inside the folder and its declared
+    schema. That may be a folder of part files, which is read itself, or one
+    file, which is picked by name (a file stream needs a folder as its path).
     """
     if schema is None and table is not None:
         schema = SCHEMAS[table]
     reader = spark.readStream.schema(schema)
     if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+        path = table_path(folder, table)
+        if is_folder(spark, path):
+            folder = path
+        else:
+            reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

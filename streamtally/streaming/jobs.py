@@ -36,7 +36,9 @@ from streamtally.sinks.text import decode_archive, write_archive
 
 S, L, I = T.StringType(), T.LongType(), T.IntegerType()
 ALERT_KEYS = ["tid", "mid", "did"]
-ID_STRIDE = 1 << 24
+CONSUMED_EPOCH = 1 << 40  # log epochs from here on hold rows that a queue consumer added
+CONSUMED_ID = 1 << 62  # and these are their ids
+ID_BUCKETS = 1024  # the most rows that one task sorts to place the blocks of ids
 
 
 def _schema(*fields) -> T.StructType:
@@ -45,6 +47,7 @@ def _schema(*fields) -> T.StructType:
 
 LOG_SCHEMA = _schema(("id", L), ("batch_id", L), ("tid", S), ("mid", S), ("did", S), ("times", L),
                      ("create_at", S), ("update_at", S))
+INCREMENT_SCHEMA = _schema(("batch_id", L), ("tid", S), ("mid", S), ("did", S), ("n", L))
 TOTALS_SCHEMA = _schema(("tid", S), ("mid", S), ("did", S), ("times", L))
 KEY_TOTALS_SCHEMA = _schema(("tid", S), ("mid", S), ("did", S), ("times", L),
                             ("first_batch_id", L), ("last_batch_id", L))
@@ -93,12 +96,13 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
 
 def stop_when_idle(query, poll_seconds: float = 5.0, timeout_seconds: float | None = None) -> None:
     """Stop a running query once the batch in flight has finished and no new
-    data is waiting, so no micro-batch is cut short."""
+    data is waiting, so no micro-batch is cut short. A new query is left to run
+    its first batch."""
     import time
     waited = 0.0
     while query.isActive:
         status = query.status
-        if not status.get("isTriggerActive") and not status.get("isDataAvailable"):
+        if query.lastProgress and not status.get("isTriggerActive") and not status.get("isDataAvailable"):
             query.stop()
             break
         time.sleep(poll_seconds)
@@ -127,20 +131,40 @@ def dedup_records(stream: DataFrame, keys: Sequence[str], delay: str = "1 hour")
             .drop("_ingested"))
 
 
-def with_ids(rows: DataFrame, base: int, keys: Sequence[str]) -> DataFrame:
-    """Unique, replay-stable ids: base + batch_id * stride + rank of the key
-    within the batch (ranked per batch, so no single task numbers all rows)."""
-    rank = F.row_number().over(Window.partitionBy("batch_id").orderBy(*keys))
-    return rows.withColumn(
-        "id", F.when(rank >= ID_STRIDE, F.raise_error(F.lit("too many keys in one batch for the id stride")))
-        .otherwise(F.lit(base) + F.col("batch_id") * F.lit(ID_STRIDE) + rank).cast("bigint"))
+def with_ids(rows: DataFrame, start: int, keys: Sequence[str]) -> DataFrame:
+    """Number rows without gaps from ``start``, the same way in every replay.
+
+    Rows are numbered within buckets of a hash of batch and keys, behind the
+    rows of earlier buckets, so no single task numbers all rows.
+    """
+    bucket = F.pmod(F.xxhash64("batch_id", *keys), F.lit(ID_BUCKETS))
+    rows = rows.withColumn("_bucket", bucket)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("_bucket").count()
+              .select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("batch_id", *keys))
+    return (rows.withColumn("_place", place).join(F.broadcast(starts), "_bucket")
+            .withColumn("id", (F.lit(start - 1) + F.col("_start") + F.col("_place")).cast("bigint"))
+            .drop("_bucket", "_start", "_place"))
+
+
+def newest(rows: DataFrame, version: str) -> DataFrame:
+    """Of the rows logged for one batch and alert key, the one with the greatest ``version``."""
+    others = [c for c in rows.columns if c not in ("batch_id", *ALERT_KEYS)]
+    return (rows.groupBy("batch_id", *ALERT_KEYS).agg(F.max_by(F.struct(*others), version).alias("_row"))
+            .select("batch_id", *ALERT_KEYS, "_row.*").select(*rows.columns))
 
 
 class AlertCounter:
     """Running alert counts per (tid, mid, did), logged for every changed key.
 
+    A running total is the sum of the increments of its batch and all earlier
+    ones, so it does not matter where micro-batches are cut or in which order
+    records arrive: when an earlier batch gets more alerts, the later rows of
+    those keys are logged again, and the newest row counts.
+
     Tables under ``root``: ``log`` (the alert history, old rows as epoch -1),
-    ``state`` (current totals, a snapshot per epoch), ``rejects``
+    ``increments`` (alerts per batch and key), ``rejects``
     (quarantined messages) and ``queues`` (the queue table messages go to).
     """
 
@@ -148,7 +172,7 @@ class AlertCounter:
                  seconds: int = 20, queue: str = "alert-events", topic: str = unpack.ALERT_TOPIC):
         self.spark, self.root, self.seconds, self.queue, self.topic = spark, root, seconds, queue, topic
         self.log = EpochTable(spark, join_path(root, "log"), LOG_SCHEMA)
-        self.state = EpochTable(spark, join_path(root, "state"), TOTALS_SCHEMA)
+        self.increments = EpochTable(spark, join_path(root, "increments"), INCREMENT_SCHEMA)
         self.rejects = EpochTable(spark, join_path(root, "rejects"), REJECT_SCHEMA)
         self.queue_path = join_path(root, "queues")
         self.base_id = 1
@@ -173,23 +197,31 @@ class AlertCounter:
             self.rejects.write(parsed.where(F.col("kind").isin(*unpack.REJECT_KINDS))
                                .select("partition", "offset", F.col("value_text").alias("value"),
                                        F.col("kind").alias("reason")), epoch)
-            per_batch = counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS)
-            prior = self.state.latest(epoch).select(*ALERT_KEYS, F.col("times").alias("prior"))
-            changelog = counts.running_changelog(per_batch, ALERT_KEYS, prior=prior, prior_col="prior")
+            self.increments.write(counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS), epoch)
+            changelog = self.changed_totals(epoch)
+            start = self.log.read(before=epoch).agg(F.max("id").alias("top")).first()["top"]
             stamp = F.date_format(batch_start(F.col("batch_id") + 1, self.seconds), "yyyy-MM-dd HH:mm:ss")
-            rows = (with_ids(changelog, self.base_id, ALERT_KEYS)
+            rows = (with_ids(changelog, max(self.base_id, (start or 0) + 1), ALERT_KEYS)
                     .withColumn("create_at", stamp).withColumn("update_at", stamp)
                     .persist(StorageLevel.MEMORY_AND_DISK))
             self.log.write(rows, epoch)
             write_queue(alert_messages_of(rows, self.queue), self.queue_path, epoch)
-            latest = merge.last_per_key(rows, ALERT_KEYS, ["batch_id"], ["times"])
-            self.state.write(merge.upsert(self.state.latest(epoch), latest, ALERT_KEYS), epoch)
             rows.unpersist()
         finally:
             parsed.unpersist()
 
+    def changed_totals(self, epoch: int) -> DataFrame:
+        """Running totals of the keys in this micro-batch, from the first of their batches that changed."""
+        changed = (self.increments.read(only=epoch).groupBy(*ALERT_KEYS).agg(F.min("batch_id").alias("_from"))
+                   .withColumnsRenamed({k: f"_{k}" for k in ALERT_KEYS}))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ALERT_KEYS]
+        summed = (self.increments.read(before=epoch + 1).join(changed, same)
+                  .groupBy("batch_id", *ALERT_KEYS, "_from").agg(F.sum("n").alias("n")))
+        return (counts.running_changelog(summed, [*ALERT_KEYS, "_from"]).where("batch_id >= _from").drop("_from"))
+
     def new_rows(self) -> DataFrame:
-        return self.log.read().where(F.col("epoch") >= 0).drop("epoch")
+        """The rows logged since the start, one per batch and key."""
+        return newest(self.log.read().where(F.col("epoch").between(0, CONSUMED_EPOCH - 1)), "epoch").drop("epoch")
 
 
 def running_counts_stream(alerts: DataFrame, keys: Sequence[str] = ALERT_KEYS) -> DataFrame:

@@ -125,3 +125,22 @@ def test_random_documents_match_strict_rules(spark):
         kind, rows = classify(r.value, FIELDS)
         assert got == (kind, canon(rows)), r.value
     del st
+
+
+def test_whole_text_must_be_one_document(spark):
+    values = {'[{"tid":"a"}][{"tid":"b"}]': "broken", '{"a":1} xyz': "broken", "null xyz": "broken", "[] ]": "broken",
+              '[{"tid":"a","tid":"b"}]': "ok", ' [{"tid":"a"}] ': "ok", "null": "empty", "[ ]": "empty", "1,2": "broken",
+              '"a"],["b"': "broken", "[null]": "null_element", "[1]": "bad_element", "7": "not_array"}
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    found = {r["value"]: r for r in with_parsed(rows, "value", ["tid"]).collect()}
+    assert {v: r["kind"] for v, r in found.items()} == values
+    assert found['[{"tid":"a","tid":"b"}]']["items"][0]["tid"] == "b"
+
+
+def test_ages_are_cut_and_instants_are_whole(spark):
+    from streamtally.functions.times import parse_instant
+    from streamtally.operators.unpack import usable_int
+    rows = spark.createDataFrame([("34.9999999999",), ("-3.9",), ("3000000000",), ("x",)], "v string")
+    assert [r[0] for r in rows.select(usable_int(F.col("v"))).collect()] == [34, -3, None, None]
+    rows = spark.createDataFrame([("12:30",), ("2026",), ("2026-05-01",), ("2026-05-01T07:41:57Z",)], "v string")
+    assert [r[0] is None for r in rows.select(parse_instant(F.col("v"))).collect()] == [True, True, True, False]

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import counts, unpack
@@ -56,10 +57,10 @@ def test_replayed_batch_changes_nothing(spark, data_root, scratch):
     counter = jobs.AlertCounter(spark, join_path(scratch, "job"))
     counter.process(source, 0)
     before = rows_of(counter.new_rows().collect())
-    state = rows_of(counter.state.read().collect())
+    state = rows_of(counter.increments.read().collect())
     counter.process(source, 0)
     assert rows_of(counter.new_rows().collect()) == before
-    assert rows_of(counter.state.read().collect()) == state
+    assert rows_of(counter.increments.read().collect()) == state
     counter.process(source.limit(0), 1)
     assert rows_of(counter.new_rows().collect()) == before
 
@@ -298,3 +299,33 @@ def test_router_replay_adds_no_second_copy(spark, data_root, scratch):
     assert table.count() == table.select("msg_id", "queue").distinct().count()
     assert rows_of(table.select("msg_id", "queue").collect()) == rows_of(
         jobs.routing.route_all(messages, bindings).select("msg_id", "queue").collect())
+
+
+def _as_parts(spark, source, scratch, *tables):
+    """A data folder that holds each table as a folder of part files."""
+    folder = join_path(scratch, "tables")
+    for table in tables:
+        spark.read.parquet(os.path.join(source, f"{table}.parquet")).repartition(3).write.parquet(
+            join_path(folder, f"{table}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("query, table", [("alert_counter_job", "alert_messages"), ("alert_queue_consume", "alert_messages"),
+                                          ("alert_message_rejects", "alert_messages"), ("tenant_replay_job", "tenant_files")])
+def test_streams_read_tables_of_part_files(spark, data_root, scratch, query, table):
+    from streamtally.plans import jobs as plans
+    source = os.path.join(data_root, "odd")
+    pick = lambda df: rows_of(df.drop("id").collect())
+    got = pick(getattr(plans, query)(spark, _as_parts(spark, source, scratch, table, "alert_log")))
+    assert got and got == pick(getattr(plans, query)(spark, source))
+
+
+def test_counter_does_not_depend_on_cuts_or_order(spark, data_root, scratch):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "alert_messages.parquet"))
+    counter = jobs.AlertCounter(spark, scratch)
+    distinct = source.dropDuplicates(["topic", "partition", "offset"]).checkpoint()
+    for epoch, part in enumerate((2, 0, 1)):  # every arrival batch is spread over three micro-batches
+        counter.process(distinct.where(F.pmod(F.xxhash64("offset"), F.lit(3)) == part), epoch)
+    rows = counter.new_rows()
+    assert rows_of(rows.select("batch_id", "tid", "mid", "did", "times").collect()) == rows_of(alerts.changelog_of(source).collect())
+    assert rows.select("id").distinct().count() == rows.count()
