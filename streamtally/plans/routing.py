@@ -49,7 +49,7 @@ def queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # SQL statement of the result (DuckDB dialect): deliveries of each exchange kind, with topic
 # patterns translated to regular expressions word by word.
-_DELIVERIES_SQL = r"""
+DELIVERIES_SQL = r"""
 WITH direct AS (
   SELECT m.msg_id, m.sent_at, m.exchange, m.routing_key, b.queue, m.body
   FROM routed_messages m
@@ -74,17 +74,17 @@ topic AS (
 deliveries AS (SELECT * FROM direct UNION ALL SELECT * FROM topic UNION ALL SELECT * FROM fanout)
 """
 
-ROUTE_DIRECT_SQL = _DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM direct"
-ROUTE_TOPIC_SQL = _DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM topic"
-ROUTE_FANOUT_SQL = _DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM fanout"
-ROUTE_ALL_SQL = _DELIVERIES_SQL + "SELECT msg_id, sent_at, exchange, routing_key, queue, body FROM deliveries"
-QUEUE_DEPTHS_SQL = _DELIVERIES_SQL + """
+ROUTE_DIRECT_SQL = DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM direct"
+ROUTE_TOPIC_SQL = DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM topic"
+ROUTE_FANOUT_SQL = DELIVERIES_SQL + "SELECT msg_id, exchange, routing_key, queue, body FROM fanout"
+ROUTE_ALL_SQL = DELIVERIES_SQL + "SELECT msg_id, sent_at, exchange, routing_key, queue, body FROM deliveries"
+QUEUE_DEPTHS_SQL = DELIVERIES_SQL + """
 SELECT q.queue, CAST(count(d.msg_id) AS BIGINT) AS messages, min(d.sent_at) AS first_sent_at,
        max(d.sent_at) AS last_sent_at
 FROM (SELECT DISTINCT queue FROM bindings) q LEFT JOIN deliveries d ON q.queue = d.queue
 GROUP BY q.queue
 """
-UNROUTABLE_MESSAGES_SQL = _DELIVERIES_SQL + """
+UNROUTABLE_MESSAGES_SQL = DELIVERIES_SQL + """
 SELECT m.msg_id, m.exchange, m.routing_key,
        CASE WHEN m.exchange IN (SELECT exchange FROM bindings) THEN 'no_match' ELSE 'unknown_exchange' END AS reason
 FROM routed_messages m WHERE m.msg_id NOT IN (SELECT msg_id FROM deliveries)

@@ -27,6 +27,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "tenant_files": _schema(("path", S), ("modified_at", TS), ("body", S)),
     "routed_messages": _schema(("msg_id", L), ("sent_at", TS), ("exchange", S),
                                ("routing_key", S), ("body", S)),
+    "queue_reads": _schema(("read_id", L), ("queue", S), ("msg_id", L), ("consumer", S), ("read_at", TS)),
     "bindings": _schema(("exchange", S), ("kind", S), ("pattern", S), ("queue", S)),
     "alert_log": _schema(("id", L), ("tid", S), ("mid", S), ("did", S), ("times", I),
                          ("create_at", S), ("update_at", S)),

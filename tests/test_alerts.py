@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally.operators import counts, unpack
 from streamtally.plans import alerts
@@ -309,3 +310,21 @@ def test_changelog_laws_on_random_inputs(spark):
         seq.sort()
         assert all(t1 < t2 for (_, t1), (_, t2) in zip(seq, seq[1:]))
         assert seq[-1][1] == totals[key]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_incidents_equal_a_walk_over_the_alerts(spark, data_root, folder_name):
+    from streamtally.plans import incidents
+    source = spark.read.parquet(os.path.join(data_root, folder_name, "alert_messages.parquet"))
+    alerts_ = unpack.explode_alerts(unpack.parsed_alert_messages(
+        source.withColumn("at", F.col("append_time")), keep=["at"]), extra=["at"]).collect()
+    series = {}
+    for a in sorted(alerts_, key=lambda a: a["at"]):
+        own = series.setdefault((a["tid"], a["mid"]), [])
+        if not own or (a["at"] - own[-1][1]).total_seconds() > 300:
+            own.append([a["at"], a["at"], 0, set()])
+        own[-1][1] = a["at"]
+        own[-1][2] += 1
+        own[-1][3] |= {a["did"]} - {None}
+    expected = rows_of((*k, s, e, n, len(d)) for k, own in series.items() for s, e, n, d in own)
+    assert rows_of(incidents.incidents_of(source).collect()) == expected

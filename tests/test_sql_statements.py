@@ -5,10 +5,13 @@ import os
 import duckdb
 import pytest
 
-from streamtally.plans import alerts, history, notes, routing, students
+from streamtally.plans import alerts, history, incidents, notes, routing, students
 from tests.conftest import rows_of
 
 CASES = [
+    ("alert_retry_match", incidents.alert_retry_match, incidents.ALERT_RETRY_MATCH_SQL),
+    ("alert_count_resets", incidents.alert_count_resets, incidents.ALERT_COUNT_RESETS_SQL),
+    ("queue_lag", incidents.queue_lag, incidents.QUEUE_LAG_SQL),
     ("partition_offset_audit", alerts.partition_offset_audit, alerts.PARTITION_OFFSET_AUDIT_SQL),
     ("redelivery_report", alerts.redelivery_report, alerts.REDELIVERY_REPORT_SQL),
     ("late_record_report", alerts.late_record_report, alerts.LATE_RECORD_REPORT_SQL),
@@ -29,7 +32,7 @@ CASES = [
     ("word_totals_excluding_one", notes.word_totals_excluding_one, notes.WORD_TOTALS_EXCLUDING_ONE_SQL),
 ]
 
-TABLES = ["alert_messages", "alert_log", "students", "student_writes", "routed_messages", "bindings"]
+TABLES = ["alert_messages", "alert_log", "students", "student_writes", "routed_messages", "bindings", "queue_reads"]
 
 
 def duck(folder):
