@@ -4,6 +4,11 @@ Lines that are equal are one node. The others are compared through MinHash
 signatures of their character shingles, cut into bands; lines that share a band
 are candidates, their exact Jaccard similarity decides, and each connected
 component keeps its first line.
+
+A large group of near copies shares its bands. Its lines are first compared with
+one of them; after that only lines that are not yet connected are compared, so
+the work follows the number of lines and not of pairs, and no link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -12,77 +17,97 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.llm.arrow import hash_spans, mix, slices, text_bytes
+from streamtally.llm.arrow import mix, slices, text_bytes
 from streamtally.llm.components import connected_components
 from streamtally.llm.rows import ROW_KEY, with_row_key
 
 SHINGLE = 8
 BANDS, BAND_ROWS = 10, 5
-_EMPTY = np.uint64((1 << 64) - 1)
+CACHED_BYTES = 1 << 20
+_EMPTY = np.uint32((1 << 32) - 1)
 
 
 def signatures(texts: pa.Array, size: int = BANDS * BAND_ROWS) -> np.ndarray:
     """MinHash signatures of the texts' byte shingles, one row per text.
 
-    Every shingle is hashed once and falls into one of ``size`` bins, which
-    keep their least hash; an empty bin takes the value of another, chosen
-    alike for all texts. A text under one shingle long is one as a whole.
+    A shingle is as long as a 64-bit number, so it is read as one. Each is
+    hashed once and falls into one of ``size`` bins, which keep their least
+    hash; an empty bin takes the value of another, chosen alike for all texts.
+    A text under one shingle long is one as a whole. Texts must not be empty.
     """
     data, bounds = text_bytes(texts)
-    counts = np.maximum(np.diff(bounds) - SHINGLE + 1, 1)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + bounds[:-1][owner]
-    hashes = hash_spans(data, starts, np.minimum(starts + SHINGLE, bounds[1:][owner]))
-    bins = ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+    lengths = np.diff(bounds)
+    counts = np.maximum(lengths - SHINGLE + 1, 1)
+    windows = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(SHINGLE, np.uint8)]), strides=(1,))
+    firsts = np.cumsum(counts) - counts
+    shingles = windows[np.arange(counts.sum()) + np.repeat(bounds[:-1] - firsts, counts)]
+    short = np.flatnonzero(lengths < SHINGLE)
+    shingles[firsts[short]] &= (np.uint64(1) << (lengths[short] * 8).astype(np.uint64)) - np.uint64(1)
+    hashes = mix(shingles)
+    bins = ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)
+    bins += np.repeat(np.arange(len(texts)) * size, counts)
     flat = np.full(len(texts) * size, _EMPTY)
-    np.minimum.at(flat, owner * size + bins, hashes & np.uint64(0xFFFFFFFF))
+    np.minimum.at(flat, bins, hashes.astype(np.uint32))
     table = flat.reshape(len(texts), size)
+    filled = table.astype(np.uint64)
     rows, columns = np.nonzero(table == _EMPTY)
-    filled = table.copy()
     attempt = 0
     while len(rows):
         attempt += 1
-        source = (mix(columns.astype(np.uint64) * np.uint64(1_000_003) + np.uint64(attempt)) % np.uint64(size)).astype(np.int64)
-        value = table[rows, source]
-        filled[rows, columns] = np.where(value == _EMPTY, _EMPTY, value + np.uint64(attempt << 32))
-        left = value == _EMPTY
-        rows, columns = rows[left], columns[left]
+        source = (mix(np.arange(size, dtype=np.uint64) * np.uint64(1_000_003) + np.uint64(attempt)) % np.uint64(size)).astype(np.int64)
+        value = table[rows, source[columns]]
+        found = value != _EMPTY
+        filled[rows[found], columns[found]] = value[found] + np.uint64(attempt << 32)
+        rows, columns = rows[~found], columns[~found]
     return filled
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """``(band, line)`` for rows of ``(line, text)``; a task gives each line once."""
-    schema = T.StructType([T.StructField("band", T.LongType()), T.StructField("line", T.LongType())])
+def with_bands(lines: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``bands``, an array of band keys; a line that the same task has met before may get null."""
+    schema = T.StructType([*(f for f in lines.schema if f.name != "text"), T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
+        seen: set[int] = set()
         for part in slices(batches, "text"):
             ids, first = np.unique(part.column("line").to_numpy(), return_index=True)
-            fresh = ~np.isin(ids, seen)
-            seen = np.concatenate([seen, ids[fresh]])[-(1 << 20):]
-            ids, first = ids[fresh], first[fresh]
-            if not len(ids):
-                continue
-            table = signatures(part.column("text").take(pa.array(first)))
-            keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(ids), 1))
-            for row in range(BAND_ROWS):
-                keys = mix(keys * np.uint64(31) + table[:, row::BAND_ROWS])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, BANDS))],
-                                             names=schema.names)
+            first = np.sort(first[[k not in seen for k in ids.tolist()]])
+            if len(seen) > 1 << 18:
+                seen.clear()
+            seen.update(ids.tolist())
+            keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(first), 1))
+            if len(first):
+                table = signatures(part.column("text").take(pa.array(first)))
+                for row in range(BAND_ROWS):
+                    keys = mix(keys * np.uint64(31) + table[:, row::BAND_ROWS])
+            fresh = np.zeros(part.num_rows, bool)
+            fresh[first] = True
+            ends = np.concatenate([[0], np.cumsum(fresh) * BANDS]).astype(np.int32)
+            bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)), mask=pa.array(~fresh))
+            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in schema.names[:-1]), bands], names=schema.names)
 
     return lines.mapInArrow(run, schema)
 
 
 def similar(pairs: DataFrame, least: float) -> DataFrame:
     """The pairs ``(a, b, text_a, text_b)`` whose shingle sets have at least this Jaccard similarity."""
-    def shingles(text: bytes) -> set[bytes]:
-        return {text[k:k + SHINGLE] for k in range(max(len(text) - SHINGLE + 1, 1))}
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache: dict[bytes, set[bytes]] = {}
+        cached = 0
+
+        def shingles(text: bytes) -> set[bytes]:
+            nonlocal cached
+            if text not in cache:
+                if cached > CACHED_BYTES:
+                    cache.clear()
+                    cached = 0
+                cache[text] = {text[k:k + SHINGLE] for k in range(max(len(text) - SHINGLE + 1, 1))}
+                cached += len(text)
+            return cache[text]
+
         for batch in batches:
             keep = []
             for a, b in zip(*(batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))):
@@ -94,32 +119,65 @@ def similar(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _pair(one: Column, two: Column) -> list[Column]:
+    return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
+
+
+def line_groups(members: DataFrame, texts: DataFrame, least: float, most_stars: int = 8) -> DataFrame:
+    """``(line, group)`` of all lines that are connected to another by similar pairs within bands.
+
+    ``members`` holds ``(band, line)``, ``texts`` the text of each line. In every
+    turn all lines of a band are compared with one of them. When few pairs of
+    unconnected lines are left, those are compared all.
+    """
+    def compare(pairs: DataFrame) -> DataFrame:
+        side = lambda name: texts.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}"))
+        return similar(pairs.join(side("a"), "a").join(side("b"), "b"), least)
+
+    links = groups = None
+    unconnected = members.withColumn("group", F.col("line"))
+    for turn in range(most_stars + 1):
+        sizes = unconnected.groupBy("band", "group").agg(F.count("*").alias("n"))
+        bands = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inner")).where("n * n > inner")
+        lines, pairs = bands.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2), F.lit(0))).first()
+        last = pairs <= 4 * lines or turn == most_stars
+        if last:
+            open_bands = unconnected.join(bands.select("band"), "band")
+            other = open_bands.select("band", F.col("line").alias("other"), F.col("group").alias("other_group"))
+            found = open_bands.join(other, "band").where("group < other_group")
+        else:
+            centre = unconnected.groupBy("band").agg(F.min(F.struct(F.xxhash64("line", F.lit(turn)), F.col("line").alias("other"), F.col("group").alias("other_group"))).alias("centre"))
+            found = unconnected.join(centre.select("band", "centre.other", "centre.other_group"), "band").where("group != other_group")
+        new = compare(found.select(*_pair(F.col("line"), F.col("other"))).distinct())
+        links = (new if links is None else links.union(new)).checkpoint()
+        groups = connected_components(links).withColumnsRenamed({"node": "line", "component": "group"})
+        if last:
+            return groups
+        unconnected = members.join(groups, "line", "left").select("band", "line", F.coalesce("group", "line").alias("group")).checkpoint()
+
+
 def repeated_lines(rows: DataFrame, key: str = "doc_id", column: str = "text", least: float = 0.8) -> DataFrame:
     """The lines of each document: ``n_lines`` and ``dropped``, the places (from 0) of lines to leave out.
 
-    Lines are compared in lower case (A to Z) without white space around them; those without a
-    word are never dropped. Of each component the line of the smallest ``key``
-    stays, and there the first. Rows equal in every column count as one
+    Lines are compared in lower case without white space around them; those
+    without a word are never dropped. Of each component the line of the smallest
+    ``key`` stays, and there the first. Rows equal in every column count as one
     document. Null and empty texts have no lines. Returns the row key too.
     """
-    keyed = with_row_key(rows).select(*dict.fromkeys([key, *ROW_KEY]), F.col(column).alias("_text"))
-    lines = (keyed.select(key, *ROW_KEY, F.posexplode(F.split("_text", "\n")).alias("place", "text"))
-             .withColumn("text", F.translate(F.btrim("text", F.lit(" \t\n\x0b\f\r")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).where("text != ''")
+    keyed = with_row_key(rows).select(*dict.fromkeys([key, *ROW_KEY]), F.lower(column).alias("_text"))
+    texts = (keyed.select(key, *ROW_KEY, F.posexplode(F.split("_text", "\n")).alias("place", "text"))
+             .withColumn("text", F.btrim("text", F.lit(" \t\n\x0b\f\r"))).where("text != ''")
              .withColumn("line", F.xxhash64("text")))
+    lines = with_bands(texts).checkpoint()
+    bands = lines.select("line", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    members = bands.join(shared.select("band"), "band").distinct().checkpoint()
+    compared = (texts.select("line", "text").join(members.select("line").distinct(), "line", "left_semi")
+                .groupBy("line").agg(F.first("text").alias("text")).checkpoint())
+    linked = line_groups(members, compared, least)
     first = F.min(F.struct(F.col(key).isNull(), F.col(key), *ROW_KEY, "place")).alias("first")
-    bands = band_keys(lines.select("line", "text"))
-    shared = bands.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("band")
-    members = bands.join(shared, "band").distinct().checkpoint()
-    pairs = (members.withColumnRenamed("line", "a").join(members.withColumnRenamed("line", "b"), "band")
-             .where("a < b").select("a", "b").distinct().checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = lines.select("line", "text").join(wanted, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")).checkpoint()
-    side = lambda name: texts.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}"))
-    links = similar(pairs.join(side("a"), "a").join(side("b"), "b"), least)
-    linked = connected_components(links).withColumnsRenamed({"node": "line", "component": "_group"})
-    firsts = (lines.groupBy("line").agg(first).join(linked, "line", "left").groupBy(F.coalesce("_group", "line"))
-              .agg(F.min("first").alias("first")).select(F.col("first")[ROW_KEY[0]].alias(ROW_KEY[0]),
-                                                        F.col("first")[ROW_KEY[1]].alias(ROW_KEY[1]), F.col("first.place").alias("place")))
+    firsts = (lines.groupBy("line").agg(first).join(linked, "line", "left").groupBy(F.coalesce("group", "line"))
+              .agg(F.min("first").alias("first")).select(*(F.col("first")[c].alias(c) for c in [*ROW_KEY, "place"])))
     marked = lines.select(*ROW_KEY, "place").distinct().join(firsts.withColumn("_kept", F.lit(True)), [*ROW_KEY, "place"], "left")
     dropped = marked.groupBy(*ROW_KEY).agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list(
         F.when(F.col("_kept").isNull(), F.col("place")))).alias("dropped"))

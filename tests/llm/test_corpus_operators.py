@@ -210,6 +210,36 @@ def test_repeated_lines(spark, none):
     assert lines.repeated_lines(none).count() == 0
 
 
+def test_large_group_of_near_copies_is_one_component(spark):
+    picked = random.Random(3)
+    base = prose(ENGLISH, 9, 50).split()
+    texts = []
+    for k in range(80):
+        words = list(base)
+        for place in picked.sample(range(50), 2):
+            words[place] = f"w{picked.randrange(10_000)}"
+        texts.append(" ".join(words))
+    texts += [prose(ENGLISH, 100 + k, 50) for k in range(20)]
+    shingles = [{t[i:i + lines.SHINGLE] for i in range(len(t) - lines.SHINGLE + 1)} for t in texts]
+    group = list(range(len(texts)))
+    for i, one in enumerate(shingles):
+        for j, two in enumerate(shingles[:i]):
+            if len(one & two) >= 0.8 * len(one | two):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dropped = {r["doc_id"]: bool(r["dropped"]) for r in lines.repeated_lines(frame).collect()}
+    assert dropped == {k: g != k for k, g in enumerate(group)}
+
+
+def test_signatures_agree_as_often_as_shingles():
+    one, two = prose(ENGLISH, 1, 400), prose(ENGLISH, 1, 360) + " " + prose(ENGLISH, 2, 40)
+    a, b, short, same = lines.signatures(pa.array([one, two, "ab", "ab"]))
+    sets = [{t[i:i + lines.SHINGLE] for i in range(len(t) - lines.SHINGLE + 1)} for t in (one, two)]
+    assert abs((a == b).mean() - len(sets[0] & sets[1]) / len(sets[0] | sets[1])) < 0.25
+    assert (short == same).all() and not (short == a).any()
+
+
 def test_benchmark_leaks(spark, docs, none):
     picked = random.Random(8)
     pool = [f"w{k}x" for k in range(400)]
