@@ -6,9 +6,9 @@ are candidates, their exact Jaccard similarity decides, and each connected
 component keeps its first line.
 
 A large group of near copies shares its bands. Its lines are first compared with
-one of them; after that only lines that are not yet connected are compared, so
-the work follows the number of lines and not of pairs, and no link between
-components is lost.
+one of them, and after that only lines that are not yet connected. Short sketches
+of the lines, which never overrate a difference, rule most of those pairs out
+before any text is moved, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -27,18 +27,14 @@ from streamtally.llm.rows import ROW_KEY, with_row_key
 
 SHINGLE = 8
 BANDS, BAND_ROWS = 10, 5
+SKETCH = [f"_sketch_{k}" for k in range(32)]  # 64 bits each
+CELL_LINES = 1024  # a larger group is compared in cells of so many lines by as many
 CACHED_BYTES = 1 << 20
 _EMPTY = np.uint32((1 << 32) - 1)
 
 
-def signatures(texts: pa.Array, size: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """MinHash signatures of the texts' byte shingles, one row per text.
-
-    A shingle is as long as a 64-bit number, so it is read as one. Each is
-    hashed once and falls into one of ``size`` bins, which keep their least
-    hash; an empty bin takes the value of another, chosen alike for all texts.
-    A text under one shingle long is one as a whole. Texts must not be empty.
-    """
+def byte_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all texts, each read as a 64-bit number, and how many each text has. Texts must not be empty."""
     data, bounds = text_bytes(texts)
     lengths = np.diff(bounds)
     counts = np.maximum(lengths - SHINGLE + 1, 1)
@@ -47,6 +43,17 @@ def signatures(texts: pa.Array, size: int = BANDS * BAND_ROWS) -> np.ndarray:
     shingles = windows[np.arange(counts.sum()) + np.repeat(bounds[:-1] - firsts, counts)]
     short = np.flatnonzero(lengths < SHINGLE)
     shingles[firsts[short]] &= (np.uint64(1) << (lengths[short] * 8).astype(np.uint64)) - np.uint64(1)
+    return shingles, counts
+
+
+def signatures(texts: pa.Array, size: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """MinHash signatures of the texts' byte shingles, one row per text.
+
+    Each shingle is hashed once and falls into one of ``size`` bins, which keep
+    their least hash; an empty bin takes the value of another, chosen alike for
+    all texts. A text under one shingle long is one as a whole.
+    """
+    shingles, counts = byte_shingles(texts)
     hashes = mix(shingles)
     bins = ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)
     bins += np.repeat(np.arange(len(texts)) * size, counts)
@@ -119,40 +126,86 @@ def similar(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def with_sketches(texts: DataFrame) -> DataFrame:
+    """``(line, shingles, _sketch_0, ...)``: the number of distinct shingles of each text, and a sketch of them.
+
+    Every shingle flips one bit of the sketch, so two sketches never differ in
+    more bits than the texts do in shingles.
+    """
+    fields = [texts.schema["line"], T.StructField("shingles", T.LongType()), *(T.StructField(c, T.LongType()) for c in SKETCH)]
+    schema = T.StructType(fields)
+    bits = 64 * len(SKETCH)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            if not part.num_rows:
+                continue
+            shingles, counts = byte_shingles(part.column("text"))
+            sizes, flips = np.zeros(part.num_rows, np.int64), np.zeros((part.num_rows, bits), np.uint8)
+            for row, own in enumerate(np.split(shingles, np.cumsum(counts)[:-1])):
+                distinct = np.unique(own)
+                sizes[row] = len(distinct)
+                flips[row] = np.bincount((mix(distinct) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+            words = np.packbits(flips, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("line"), pa.array(sizes), *(pa.array(np.ascontiguousarray(w)) for w in words.T)], names=schema.names)
+
+    return texts.select("line", "text").mapInArrow(run, schema)
+
+
 def _pair(one: Column, two: Column) -> list[Column]:
     return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
 
 
-def line_groups(members: DataFrame, texts: DataFrame, least: float, most_stars: int = 8) -> DataFrame:
+def close_pairs(members: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Pairs ``(a, b)`` of lines in one band but not in one group, without those that their sketches rule out.
+
+    ``members`` holds ``(band, line, group, n)``, with ``n`` the lines of the
+    band. The pairs of a large band are dealt over cells of a grid.
+    """
+    blocks = F.ceil(F.col("n") / CELL_LINES).cast("int")
+    own = F.pmod(F.xxhash64("line"), blocks).cast("int")
+    placed = members.join(sketches, "line").withColumns({"_own": own, "_all": F.sequence(F.lit(0), blocks - 1)})
+    one = placed.withColumns({"_row": F.col("_own"), "_column": F.explode("_all")}).drop("n", "_own", "_all").alias("one")
+    two = placed.withColumns({"_column": F.col("_own"), "_row": F.explode("_all")}).drop("n", "_own", "_all").alias("two")
+    same_cell = [F.col(f"one.{c}") == F.col(f"two.{c}") for c in ("band", "_row", "_column")]
+    differing = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"two.{c}"))) for c in SKETCH), F.lit(0))
+    most = (F.col("one.shingles") + F.col("two.shingles")) * ((1 - least) / (1 + least)) + 1e-6
+    near = [F.col("one.group") < F.col("two.group"), differing <= most]
+    return one.join(two, [*same_cell, *near]).select(*_pair(F.col("one.line"), F.col("two.line"))).distinct()
+
+
+def line_groups(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``(line, group)`` of all lines that are connected to another by similar pairs within bands.
 
     ``members`` holds ``(band, line)``, ``texts`` the text of each line. In every
     turn all lines of a band are compared with one of them. When few pairs of
-    unconnected lines are left, those are compared all.
+    unconnected lines are left, or a turn connects few more lines, all pairs of
+    unconnected lines are compared.
     """
     def compare(pairs: DataFrame) -> DataFrame:
         side = lambda name: texts.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}"))
         return similar(pairs.join(side("a"), "a").join(side("b"), "b"), least)
 
-    links = groups = None
+    links, turn, found = None, 0, None
     unconnected = members.withColumn("group", F.col("line"))
-    for turn in range(most_stars + 1):
+    while True:
         sizes = unconnected.groupBy("band", "group").agg(F.count("*").alias("n"))
         bands = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inner")).where("n * n > inner")
         lines, pairs = bands.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2), F.lit(0))).first()
-        last = pairs <= 4 * lines or turn == most_stars
+        last = pairs <= 4 * lines or (found is not None and 10 * found < lines)
         if last:
-            open_bands = unconnected.join(bands.select("band"), "band")
-            other = open_bands.select("band", F.col("line").alias("other"), F.col("group").alias("other_group"))
-            found = open_bands.join(other, "band").where("group < other_group")
+            near = close_pairs(unconnected.join(bands.select("band", "n"), "band"), with_sketches(texts), least)
         else:
             centre = unconnected.groupBy("band").agg(F.min(F.struct(F.xxhash64("line", F.lit(turn)), F.col("line").alias("other"), F.col("group").alias("other_group"))).alias("centre"))
-            found = unconnected.join(centre.select("band", "centre.other", "centre.other_group"), "band").where("group != other_group")
-        new = compare(found.select(*_pair(F.col("line"), F.col("other"))).distinct())
-        links = (new if links is None else links.union(new)).checkpoint()
+            near = (unconnected.join(centre.select("band", "centre.other", "centre.other_group"), "band").where("group != other_group")
+                    .select(*_pair(F.col("line"), F.col("other"))).distinct())
+        new = compare(near).checkpoint()
+        links = new if links is None else links.union(new)
         groups = connected_components(links).withColumnsRenamed({"node": "line", "component": "group"})
         if last:
             return groups
+        found, turn = new.count(), turn + 1
         unconnected = members.join(groups, "line", "left").select("band", "line", F.coalesce("group", "line").alias("group")).checkpoint()
 
 

@@ -270,3 +270,25 @@ def test_url_rules(spark):
     found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
     assert [found[k] for k in range(9)] == [(None, "allow")] * 3 + [(None, "allow"), ("a.org/x/", "block"), ("a.org/x/", "block"), ("org/", "allow"), (None, "block"), (None, "allow")]
     assert url_rules.judge(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_line_sketches_never_rule_out_similar_lines(spark):
+    """Large bands are compared in cells; all pairs of similar lines must come through, most others must not."""
+    rng = random.Random(5)
+    base = [rng.choice("abcdefghij") for _ in range(300)]
+    texts = ["ab", "ab ", "x" * 5000]
+    for _ in range(60):
+        line = list(base)
+        for _ in range(rng.choice((1, 2, 3, 12, 25))):
+            line[rng.randrange(len(line))] = rng.choice("klmnop")
+        texts.append("".join(line))
+    sets = [{t[i:i + lines.SHINGLE] for i in range(max(len(t) - lines.SHINGLE + 1, 1))} for t in texts]
+    pairs = [(a, b) for b in range(len(texts)) for a in range(b)]
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    frame = spark.createDataFrame(list(enumerate(texts)), "line long, text string")
+    sketches = lines.with_sketches(frame)
+    assert {r["line"]: r["shingles"] for r in sketches.collect()} == {k: len(s) for k, s in enumerate(sets)}
+    for n in (len(texts), 3 * lines.CELL_LINES):  # one cell, and a grid of three by three
+        members = frame.select(F.lit(1).alias("band"), "line", F.col("line").alias("group"), F.lit(n).cast("long").alias("n"))
+        near = {(r["a"], r["b"]) for r in lines.close_pairs(members, sketches, 0.8).collect()}
+        assert similar <= near and len(near) < len(pairs) / 2
