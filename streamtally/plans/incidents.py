@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import routing, unpack
 from streamtally.plans.routing import DELIVERIES_SQL
+from streamtally.session import shared_root
 from streamtally.sources.tables import read_table
 
 QUIET_SECONDS = 300
@@ -42,6 +43,29 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents_of(read_table(spark, data_dir, "alert_messages"))
 
 
+def monitor_pairs_of(messages: DataFrame) -> DataFrame:
+    """Monitors that fire for the same tenant in the same arrival batch, and how much more often than by chance.
+
+    A case is one tenant in one batch; a monitor fires in it once, however many
+    alerts it raises, so pairs grow with the monitors of a case and not with alerts.
+    """
+    fired = (unpack.unpack_alerts(messages).where("tid IS NOT NULL AND mid IS NOT NULL")
+             .select("batch_id", "tid", "mid").distinct().checkpoint())
+    cases = fired.select("batch_id", "tid").distinct().agg(F.count("*")).scalar()
+    per_monitor = fired.groupBy("mid").agg(F.count("*").alias("cases"))
+    pairs = (fired.withColumnRenamed("mid", "mid_a").join(fired.withColumnRenamed("mid", "mid_b"), ["batch_id", "tid"])
+             .where("mid_a < mid_b").groupBy("mid_a", "mid_b").agg(F.count("*").alias("together")))
+    return (pairs.join(per_monitor.toDF("mid_a", "cases_a"), "mid_a").join(per_monitor.toDF("mid_b", "cases_b"), "mid_b")
+            .select("mid_a", "mid_b", "cases_a", "cases_b", "together",
+                    (F.col("together") * cases / (F.col("cases_a") * F.col("cases_b"))).alias("lift")))
+
+
+def alert_monitor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitors that fire together, to trace alerts back to a common cause."""
+    shared_root(spark)
+    return monitor_pairs_of(read_table(spark, data_dir, "alert_messages"))
+
+
 def alert_retry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every re-sent alert message with the latest earlier original of the same text.
 

@@ -146,10 +146,9 @@ def archive_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream of arriving files."""
     archive = run_archive(spark, data_dir, ("ops-notes",))
     root = new_run_dir(spark, "archive-words")
-    result = jobs.ResultTable(spark, join_path(root, "counts"), jobs.WORD_COUNT_SCHEMA)
-    stream = jobs.archive_word_stream(spark, archive.path, "ops-notes")
-    jobs.run(stream, result.process, join_path(root, "checkpoint"), output_mode="complete")
-    return result.current().select("batch_id", "word", "n")
+    words = jobs.ArchiveWordCounts(spark, root, archive.path, "ops-notes")
+    jobs.run(words.stream(), words.process, join_path(root, "checkpoint"))
+    return words.current()
 
 
 def run_router(spark: SparkSession, data_dir: str) -> jobs.Router:

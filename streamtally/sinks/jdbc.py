@@ -41,6 +41,15 @@ def merge_statement(target: str, staging: str, keys: Sequence[str], columns: Seq
     return text + f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
 
 
+def duplicate_key_statement(target: str, staging: str, keys: Sequence[str], columns: Sequence[str],
+                            update: bool = True) -> str:
+    """The same merge for MySQL, which has no MERGE; ``keys`` must be a unique key of ``target``."""
+    others = [c for c in columns if c not in keys]
+    changes = [f"{c} = s.{c}" for c in others] if update and others else [f"{keys[0]} = {target}.{keys[0]}"]
+    return (f"INSERT INTO {target} ({', '.join(columns)}) SELECT {', '.join(f's.{c}' for c in columns)} "
+            f"FROM {staging} s ON DUPLICATE KEY UPDATE {', '.join(changes)}")
+
+
 def _execute(df: DataFrame, url: str, statement: str, properties: dict[str, str]) -> None:
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
@@ -69,6 +78,7 @@ def jdbc_merge(df: DataFrame, url: str, table: str, keys: Sequence[str],
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging, properties=props)
     try:
-        _execute(df, url, merge_statement(table, staging, keys, df.columns, update), props)
+        statement = duplicate_key_statement if url.startswith("jdbc:mysql:") else merge_statement
+        _execute(df, url, statement(table, staging, keys, df.columns, update), props)
     finally:
         _execute(df, url, f"DROP TABLE {staging}", props)

@@ -59,6 +59,7 @@ PERSON_SCHEMA = _schema(("name", S), ("sex", S), ("age", I))
 LINE_REJECT_SCHEMA = _schema(("line_no", L), ("line", S), ("reason", S))
 QUEUE_NAME_SCHEMA = _schema(("queue", S), ("batch_id", L), ("name", S), ("body", S), ("epoch", L))
 WORD_COUNT_SCHEMA = _schema(("batch_id", L), ("word", S), ("n", L))
+ARCHIVE_SCHEMA = _schema(("value", S), ("epoch", L), ("batch_id", L))
 DELIVERY_SCHEMA = _schema(("queue", S), ("msg_id", L), ("sent_at", T.TimestampType()), ("exchange", S),
                           ("routing_key", S), ("body", S), ("epoch", L))
 ROUTED_SCHEMA = _schema(("msg_id", L), ("sent_at", T.TimestampType()), ("exchange", S),
@@ -406,33 +407,38 @@ class TopicArchive:
         write_archive(records, self.path, epoch)
 
 
-def archive_word_stream(spark: SparkSession, archive: str, topic: str,
-                        max_files_per_trigger: int | None = 500) -> DataFrame:
-    """Word counts per archive batch over archive files read as they arrive."""
-    reader = spark.readStream.format("text").option("basePath", archive)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    schema = _schema(("value", S), ("epoch", L), ("batch_id", L))
-    lines = reader.schema(schema).load(archive)
-    records = decode_archive(lines).where(F.col("topic") == F.lit(topic))
-    tokens = records.select("batch_id", F.explode(java_split(F.col("value"))).alias("word"))
-    return tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
+class ArchiveWordCounts:
+    """Word counts per archive batch, kept up to date as archive files arrive.
 
+    A new file only tells which archive batches changed; those are counted anew
+    from the files they hold by then. A folder that is written again therefore
+    replaces its counts, and nothing is counted twice.
+    """
 
-class ResultTable:
-    """Keeps the latest complete result of an aggregating stream."""
+    def __init__(self, spark: SparkSession, root: str, archive: str, topic: str):
+        self.spark, self.archive, self.topic = spark, archive, topic
+        self.table = EpochTable(spark, join_path(root, "counts"), WORD_COUNT_SCHEMA)
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.table = EpochTable(spark, path, schema)
+    def stream(self, max_files_per_trigger: int = 500) -> DataFrame:
+        """The archive's lines as its files arrive."""
+        return (self.spark.readStream.format("text").option("basePath", self.archive)
+                .option("maxFilesPerTrigger", str(max_files_per_trigger)).schema(ARCHIVE_SCHEMA).load(self.archive))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
+        changed = sorted(r["batch_id"] for r in batch.select("batch_id").distinct().collect())  # at most one per file
+        if not changed:
             return
-        self.table.write(batch, epoch)
+        folders = join_path(self.archive, "epoch=*", f"batch_id={{{','.join(map(str, changed))}}}")
+        lines = self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.archive).text(folders)
+        records = decode_archive(lines).where(F.col("topic") == F.lit(self.topic))
+        tokens = records.select("batch_id", F.explode(java_split(F.col("value"))).alias("word"))
+        self.table.write(tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n")), epoch)
 
     def current(self) -> DataFrame:
-        epochs = self.table.epochs()
-        return self.table.read(only=epochs[-1]).drop("epoch") if epochs else self.table.read().drop("epoch")
+        """The counts of each archive batch as last taken."""
+        counted = self.table.read()
+        last = counted.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+        return counted.join(last, ["batch_id", "epoch"]).select("batch_id", "word", "n")
 
 
 class Router:
@@ -545,6 +551,6 @@ class PostSaver:
         return self.log.read(only=self.log.epochs()[-1]).drop("epoch")
 
 
-__all__ = ["AlertCounter", "AlertTotals", "ChangelogSink", "running_counts_stream", "Collector", "PersonJob", "PostSaver", "Quarantine", "ResultTable", "Router",
-           "TenantReplay", "TopicArchive", "add_totals", "alert_messages_of", "archive_word_stream", "decode_alert_messages",
+__all__ = ["AlertCounter", "AlertTotals", "ArchiveWordCounts", "ChangelogSink", "running_counts_stream", "Collector", "PersonJob", "PostSaver", "Quarantine", "Router",
+           "TenantReplay", "TopicArchive", "add_totals", "alert_messages_of", "decode_alert_messages",
            "dedup_records", "message_stream", "parsed_alert_stream", "run", "stop_when_idle", "with_ids"]

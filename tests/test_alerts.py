@@ -328,3 +328,17 @@ def test_incidents_equal_a_walk_over_the_alerts(spark, data_root, folder_name):
         own[-1][3] |= {a["did"]} - {None}
     expected = rows_of((*k, s, e, n, len(d)) for k, own in series.items() for s, e, n, d in own)
     assert rows_of(incidents.incidents_of(source).collect()) == expected
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_monitor_pairs_equal_counted_cases(spark, data_root, folder_name):
+    from streamtally.plans import incidents
+    source = spark.read.parquet(os.path.join(data_root, folder_name, "alert_messages.parquet"))
+    cases = collections.defaultdict(set)
+    for a in unpack.unpack_alerts(source).collect():
+        if a["tid"] is not None and a["mid"] is not None:
+            cases[a["batch_id"], a["tid"]].add(a["mid"])
+    single = collections.Counter(m for fired in cases.values() for m in fired)
+    pairs = collections.Counter((a, b) for fired in cases.values() for a in fired for b in fired if a < b)
+    expected = rows_of((a, b, single[a], single[b], n, n * len(cases) / (single[a] * single[b])) for (a, b), n in pairs.items())
+    assert expected and rows_of(incidents.monitor_pairs_of(source).collect()) == expected

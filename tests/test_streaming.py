@@ -11,7 +11,7 @@ from streamtally.operators import counts, unpack
 from streamtally.operators.watermark import split_by_watermark, windowed_counts_stream
 from streamtally.plans import alerts
 from streamtally.session import join_path
-from streamtally.sinks.text import read_archive
+from streamtally.sinks.text import read_archive, write_archive
 from streamtally.sources.streams import queue_stream, table_stream
 from streamtally.sources.tables import SCHEMAS
 from streamtally.streaming import jobs
@@ -329,3 +329,18 @@ def test_counter_does_not_depend_on_cuts_or_order(spark, data_root, scratch):
     rows = counter.new_rows()
     assert rows_of(rows.select("batch_id", "tid", "mid", "did", "times").collect()) == rows_of(alerts.changelog_of(source).collect())
     assert rows.select("id").distinct().count() == rows.count()
+
+
+def test_archive_written_again_is_not_counted_twice(spark, scratch):
+    def archive(epoch, *notes):
+        rows = [(b, "ops-notes", 0, k, text) for k, (b, text) in enumerate(notes)]
+        write_archive(spark.createDataFrame(rows, "batch_id long, topic string, partition int, offset long, value string"),
+                      f"{scratch}/archive", epoch)
+
+    words = jobs.ArchiveWordCounts(spark, scratch, f"{scratch}/archive", "ops-notes")
+    count = lambda: (jobs.run(words.stream(1), words.process, f"{scratch}/checkpoint"), rows_of(words.current().collect()))[1]
+    archive(0, (1, "a,b,a"), (2, "c"))
+    assert count() == [(1, "a", 2), (1, "b", 1), (2, "c", 1)]
+    archive(0, (1, "a,b,a"), (2, "c"))
+    archive(1, (2, "c,d"))
+    assert count() == [(1, "a", 2), (1, "b", 1), (2, "c", 2), (2, "d", 1)]

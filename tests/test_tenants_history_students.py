@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ import os
 from streamtally.operators.posts import apply_posts
 from streamtally.plans import history, students, tenants
 from streamtally.sources.jdbc import id_range_scan, id_ranges
+from tests.conftest import rows_of
 from tests.strict_json import classify
 
 
@@ -143,3 +145,24 @@ def test_tenant_topics_with_prefix(spark):
     events = unpack.tenant_events(unpack.parsed_tenant_files(files))
     got = sorted((r.topic, json.loads(r.value).get("n")) for r in tenants.tenant_records(events, prefix="events-").collect())
     assert got == [("events-7", None), ("events-a", 1), ("events-null", 2)]
+
+
+def test_student_versions(spark):
+    at = lambda minute: dt.datetime(2024, 1, 1, 0, minute)
+    stored = spark.createDataFrame([(1, ("Ann", "x"), (20,)), (2, None, None)],
+                                   "id_card_num bigint, column1 struct<Name:string,identy_num:string>, column2 struct<Age:int>")
+    writes = spark.createDataFrame(
+        [(1, 1, at(1), "Ann", 20, "x"), (2, 1, at(2), "Bea", 21, "x"), (3, 1, at(2), "Ann", None, "x"),
+         (4, 1, at(3), "Ann", 20, "x"), (5, 2, at(1), None, None, None), (6, 3, at(1), None, None, None)],
+        "write_id bigint, id_card_num bigint, written_at timestamp, name string, age int, identy_num string")
+    got = {(r["id_card_num"], r["valid_from"]): (r["valid_to"], r["column1"], r["column2"])
+           for r in students.student_versions(stored, writes).collect()}
+    assert got == {
+        (1, None): (at(2), ("Ann", "x"), (20,)), (1, at(2)): (at(3), ("Ann", "x"), None),
+        (1, at(3)): (None, ("Ann", "x"), (20,)), (2, None): (None, None, None), (3, at(1)): (None, None, None)}
+
+
+def test_latest_student_versions_are_the_upserted_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    latest = students.flatten_families(students.student_history_job(spark, folder).where("valid_to IS NULL"))
+    assert rows_of(latest.collect()) == rows_of(students.student_upsert_job(spark, folder).select(*latest.columns).collect())

@@ -79,3 +79,11 @@ def test_json_array_files_read_whole_bodies(spark, scratch):
     assert sorted((r.position, r.tenant_id) for r in events.collect()) == [(0, "a"), (1, "7"), (2, None)]
     rejects = unpack.tenant_file_rejects(unpack.parsed_tenant_files(files)).collect()
     assert [(os.path.basename(r.path), r.reason) for r in rejects] == [("b.json", "not_array")]
+
+
+def test_mysql_merge_names_the_unique_key():
+    from streamtally.sinks.jdbc import duplicate_key_statement
+    assert duplicate_key_statement("person_count", "stage", ["name"], ["name", "count"]) == (
+        "INSERT INTO person_count (name, count) SELECT s.name, s.count FROM stage s ON DUPLICATE KEY UPDATE count = s.count")
+    assert duplicate_key_statement("person", "stage", ["name"], ["name", "sex"], update=False).endswith(
+        "ON DUPLICATE KEY UPDATE name = person.name")
