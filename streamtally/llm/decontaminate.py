@@ -1,17 +1,14 @@
 """Documents that hold passages of a benchmark, word edits included.
 
-The CGK random walk turns edit distance into Hamming distance: it copies words
-to its output and moves on or stays by a random bit of the word it stands on,
-so two sequences fall back into step soon after an insertion or deletion. Walks
-start at windows in every document and at every word of every item. Repeated
-samples of output positions are the hash keys of candidate pairs, and the exact
-edit distance decides.
+An item with at most k edited words, cut into k + 1 pieces, keeps one piece
+unedited. So every passage within the allowed edits shares a whole piece with
+its item. The pieces are looked up at every word of every document, and the
+exact edit distance decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,43 +19,9 @@ from pyspark.sql import types as T
 from streamtally.llm.arrow import append_columns, filter_rows, hash_spans, letter_table, mix, spans, text_bytes
 
 _LETTERS = letter_table()
-_SEED = 20
-
-
-@dataclass(frozen=True)
-class Walk:
-    """Windows of ``words`` words at every ``stride``-th word; ``tables`` keys of ``samples`` output positions each."""
-
-    words: int
-    stride: int
-    samples: int
-    tables: int
-
-    @property
-    def steps(self) -> int:
-        """A walk moves on at every other step, so this many steps cross most of the window."""
-        return 2 * self.words - 2
-
-    def keys(self, words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """One array of keys per table for the windows at ``starts``."""
-        padded = np.concatenate([words, np.zeros(self.steps + 1, np.uint64)])
-        chosen = np.random.default_rng(_SEED)
-        parts = np.linspace(0, self.steps, self.samples + 1).astype(int)  # one from each, as neighbours may be one word
-        picks = [{int(chosen.integers(i, j)) for i, j in zip(parts, parts[1:])} for _ in range(self.tables)]
-        keys = [np.full(len(starts), k + 1, np.uint64) for k in range(self.tables)]
-        at = starts.copy()
-        for step in range(self.steps):
-            word = padded[at]
-            for table, pick in enumerate(picks):
-                if step in pick:
-                    keys[table] = mix(keys[table] * np.uint64(31) + word)
-            at += ((word >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-        return keys
-
-
-LONG, SHORT = Walk(words=10, stride=4, samples=5, tables=6), Walk(words=4, stride=1, samples=2, tables=3)
 LEAST_WORDS = 5
-LONG_FROM = 14
+LONGEST_PIECE = 8  # of a longer piece the first words do, as they are unedited too
+_FILTER_BITS = 22
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +44,16 @@ def passage_edits(item: np.ndarray, words: np.ndarray) -> int:
     return int(row.min())
 
 
+def window_keys(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to ``longest``, a key of the window of that many words at every word (fewer at the end)."""
+    keys = np.zeros(len(words), np.uint64)
+    for length in range(1, min(longest, len(words)) + 1):
+        keys = mix(keys[:len(words) - length + 1] * np.uint64(31) + words[length - 1:])
+        yield keys
+
+
 class PassageIndex:
-    """Hash keys of every window of the benchmark items, in sorted arrays."""
+    """Hash keys of the pieces of all benchmark items, in one sorted array per length."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
         words, firsts = tokens(pa.array([text for _, text in items], pa.string()))
@@ -90,33 +61,37 @@ class PassageIndex:
         self.ids = [number for number, _ in items]
         self.words = [words[i:j] for i, j in zip(firsts, firsts[1:])]
         self.distinct = [frozenset(own.tolist()) for own in self.words]
-        self.tables = []
-        for walk, low, high in ((LONG, LONG_FROM, 1 << 62), (SHORT, LEAST_WORDS, LONG_FROM)):
-            keys, owners, offsets = [], [], []
-            for number, own in enumerate(self.words):
-                if low <= len(own) < high:
-                    starts = np.arange(max(1, len(own) - walk.words + 1))
-                    for found in walk.keys(own, starts):
-                        keys.append(found)
-                        owners.append(np.full(len(starts), number))
-                        offsets.append(starts)
-            if keys:
-                key = np.concatenate(keys)
+        pieces: dict[int, list[tuple[int, int]]] = {}
+        for number, own in enumerate(self.words):
+            if len(own) >= LEAST_WORDS:
+                cuts = np.linspace(0, len(own), min(self.slack(number) + 1, len(own)) + 1).astype(int).tolist()
+                for start, end in zip(cuts, cuts[1:]):
+                    pieces.setdefault(min(end - start, LONGEST_PIECE), []).append((number, start))
+        self.tables = {}
+        for length, keys in enumerate(window_keys(words, max(pieces, default=0)), 1):
+            if length in pieces:
+                owners, offsets = np.array(pieces[length]).T
+                key = keys[firsts[owners] + offsets]
                 order = np.argsort(key, kind="stable")
-                self.tables.append((walk, key[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]))
+                present = np.zeros(1 << _FILTER_BITS, bool)
+                present[key >> np.uint64(64 - _FILTER_BITS)] = True
+                self.tables[length] = present, key[order], owners[order], offsets[order]
+
+    def slack(self, number: int) -> int:
+        """How many words of an item may be edited."""
+        return int(self.edit_share * len(self.words[number]))
 
     def candidates(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Distinct (text, item, likely first word of the passage) rows."""
         found = [np.zeros((0, 3), np.int64)]
-        for walk, keys, owners, offsets in self.tables:
-            starts = np.concatenate([np.arange(i, j, walk.stride) for i, j in zip(firsts, firsts[1:])] or [firsts[:0]])
-            for own in walk.keys(words, starts):
-                low = np.searchsorted(keys, own)
-                hits = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
-                low = low[hits]
-                sizes = np.searchsorted(keys, own[hits], side="right") - low
+        for length, own in enumerate(window_keys(words, max(self.tables, default=0)), 1):
+            if length in self.tables:
+                present, keys, owners, offsets = self.tables[length]
+                at = np.flatnonzero(present[own >> np.uint64(64 - _FILTER_BITS)])
+                low = np.searchsorted(keys, own[at])
+                sizes = np.searchsorted(keys, own[at], side="right") - low
                 entry = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                at = np.repeat(starts[hits], sizes)
+                at = np.repeat(at, sizes)
                 found.append(np.stack([np.searchsorted(firsts, at, side="right") - 1, owners[entry],
                                        at - offsets[entry]], 1))
         return np.unique(np.concatenate(found), axis=0)
@@ -127,7 +102,7 @@ class PassageIndex:
         found: list[dict[int, int]] = [{} for _ in range(len(texts))]
         for text, number, start in self.candidates(words, firsts).tolist():
             item = self.words[number]
-            slack = int(self.edit_share * len(item))
+            slack = self.slack(number)
             if found[text].get(number) == 0:
                 continue
             if np.array_equal(words[max(start, firsts[text]):min(start + len(item), firsts[text + 1])], item):

@@ -263,6 +263,35 @@ def test_benchmark_leaks(spark, docs, none):
     assert decontaminate.without_leaks(docs, none.select(F.col("doc_id").alias("item_id"), "text")).count() == docs.count()
 
 
+def test_every_passage_within_the_allowed_edits_is_found():
+    picked = random.Random(2)
+    def word():
+        return f"w{picked.randrange(3000)}x"
+    items = [(k, [word() for _ in range(5 + k % 26)]) for k in range(780)]
+    index = decontaminate.PassageIndex([(k, " ".join(words)) for k, words in items], 0.2)
+    texts = []
+    for _, words in items:
+        edited = list(words)
+        for at in picked.sample(range(len(words)), len(words) // 5):
+            edited[at] = picked.choice(["", "new", words[at] + " added"])
+        texts.append(" ".join([*(word() for _ in range(picked.randrange(9))), *edited, *(word() for _ in range(20))]))
+    found = index.matches(pa.array(texts))
+    assert [k for k, own in enumerate(found) if k not in dict(own)] == []
+
+
+def test_passages_equal_brute_force():
+    picked = random.Random(3)
+    items = [(k, " ".join(picked.choices("abcdef", k=picked.randint(5, 16)))) for k in range(60)]
+    texts = ["", "a", *(" ".join(picked.choices("abcdef", k=picked.randint(2, 60))) for _ in range(80))]
+    words, firsts = decontaminate.tokens(pa.array(texts))
+    for share in (0.0, 0.2, 0.4):
+        index = decontaminate.PassageIndex(items, share)
+        wanted = [[(k, edits) for k, item in enumerate(index.words)
+                   if (edits := decontaminate.passage_edits(item, words[i:j])) <= int(share * len(item))]
+                  for i, j in zip(firsts, firsts[1:])]
+        assert index.matches(pa.array(texts)) == wanted
+
+
 def test_url_rules(spark):
     rules = [url_rules.HostRule("org", "/", "allow"), url_rules.HostRule("a.org", "/x/", "block")]
     urls = [None, "", "no scheme", "http://A.ORG", "http://a.org/x/1", "http://m.a.org/x/?q", "http://ba.org/x/", "http://z.net/x/9", "http://z.net/y"]
