@@ -3,13 +3,15 @@
 Writers hide words as ``1d1ot``, ``i d i o t`` or ``idiooot``. This is read as a
 noisy channel: every suspicious word becomes a lattice of the letters each of
 its characters may stand for, and the Viterbi path under a character language
-model restores the likeliest spelling. A text is then scored by its telling
+model restores the likeliest spelling. Where marks or blanks stand between the
+letters, the path may also start a new word. A text is then scored by its telling
 words, restored ones included: words and beginnings of words that mark toxic
 texts among the labelled ones.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -26,10 +28,14 @@ from streamtally.llm.language import CharacterModels, gram_counts, kneser_ney, m
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 SEPARATORS = ".-_"
-LONGEST = 24
+FINAL_MARKS = "!*+|.-_"
 CHANNEL_COST = 1.0
 DROP_COST = 0.7
 PREFIXES = (4, 5, 6)
+CACHED = 64
+
+_REPEATED = re.compile(r"(.)\1{2,}", re.DOTALL)
+_BETWEEN_WORDS = re.compile(rf"[^\w\s{re.escape(SEPARATORS + ''.join(DISGUISES))}]+")
 
 
 def _table(chars: str) -> np.ndarray:
@@ -64,7 +70,7 @@ def suspicious_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     hit |= letter & (data == padded[1:n + 1]) & (data == padded[2:n + 2])
     hit |= letter & apart[1:n + 1] & is_letter[2:n + 2] & apart[3:n + 3] & is_letter[4:n + 4]
     hits = np.concatenate([[0], np.cumsum(hit)])
-    found = np.flatnonzero((hits[ends] > hits[starts]) & (ends - starts <= LONGEST))
+    found = np.flatnonzero(hits[ends] > hits[starts])
     single = (ends - starts == 1) & letter[starts]
     joined = np.zeros(len(starts) + 1, bool)
     joined[1:-1] = single[:-1] & single[1:] & (starts[1:] == ends[:-1] + 1)
@@ -72,7 +78,7 @@ def suspicious_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     heads = np.flatnonzero(single & ~joined[:-1])
     breaks = np.flatnonzero(~joined)
     tails = breaks[np.searchsorted(breaks, heads, side="right")] - 1
-    long = (tails - heads >= 3) & (tails - heads < LONGEST)
+    long = tails - heads >= 3
     return (np.concatenate([starts[found], starts[heads[long]]]), np.concatenate([ends[found], ends[tails[long]]]))
 
 
@@ -90,24 +96,44 @@ class Restorer:
             key = (key << 16) | min(ord(char), 0xFFFF)
         return -float(self.model.score(np.array([key], np.uint64)).max())
 
-    def _word(self, raw: str) -> str:
-        chars = [c for c in raw.lower() if c.isalpha() or c in DISGUISES]
-        paths = {" ": (0.0, "")}  # last letters -> (cost, spelling)
+    def _word(self, raw: str, apart: bool = False) -> str:
+        """The likeliest spelling: one word, or with ``apart`` as many as the marks and blanks in ``raw`` allow."""
+        chars = "".join(c if c.isalpha() or c in DISGUISES else " " * apart for c in raw.lower())
+        chars = _REPEATED.sub(r"\1\1", chars)
+        paths = {" ": (0.0, None)}  # last letters -> (cost, spelling as nested pairs)
         for place, char in enumerate(chars):
-            reached: dict[str, tuple[float, str]] = {}
+            reached: dict[str, tuple[float, tuple | None]] = {}
             options = ([(char, 0.0)] if char.isalpha() else []) + [(c, CHANNEL_COST) for c in DISGUISES.get(char, "")]
+            if apart and not char.isalnum():
+                options.append((" ", 0.0 if char == " " else CHANNEL_COST))
             for context, (cost, text) in paths.items():
-                if place and (char == chars[place - 1] or not options):  # a repetition, or a mark that means nothing
-                    best = reached.get(context)
-                    if best is None or cost + DROP_COST < best[0]:
-                        reached[context] = (cost + DROP_COST, text)
+                if char == " " or place and char == chars[place - 1]:  # a gap inside a word, or a repetition
+                    less = cost + (0.0 if char == " " else DROP_COST)
+                    if context not in reached or less < reached[context][0]:
+                        reached[context] = (less, text)
                 for letter, extra in options:
+                    if letter == " " == context[-1]:
+                        continue
                     total = cost + extra + self.step(context, letter)
                     after = (context + letter)[-2:]
                     if after not in reached or total < reached[after][0]:
-                        reached[after] = (total, text + letter)
+                        reached[after] = (total, (text, letter))
             paths = reached or paths
-        return min((cost + self.step(context, " "), text) for context, (cost, text) in paths.items())[1]
+        text = min(((cost + (context[-1] != " " and self.step(context, " ")), text) for context, (cost, text) in paths.items()),
+                   key=lambda path: path[0])[1]
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
+
+    def readings(self, raw: str) -> list[str]:
+        """Spellings of a suspicious span: as one word, and if it holds marks or blanks, as several."""
+        found = [(raw.rstrip(FINAL_MARKS), False)]
+        if not raw.isalnum():
+            found += [(part.rstrip(FINAL_MARKS), True) for part in _BETWEEN_WORDS.split(raw)]
+        return [(self.word if len(part) <= CACHED else self._word)(part, apart) for part, apart in found
+                if part and not (apart and part.isalpha() and not _REPEATED.search(part))]  # plain words count anyway
 
     def restored(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Restored spellings of all suspicious words as text bytes, and where those of each text start and end."""
@@ -116,7 +142,7 @@ class Restorer:
         words: list[list[str]] = [[] for _ in bounds[1:]]
         raw = data.tobytes()
         for text, start, end in zip(owner.tolist(), starts.tolist(), ends.tolist()):
-            words[text].append(self.word(raw[start:end].decode("utf-8", "ignore").rstrip("!*+|.-_")))
+            words[text] += self.readings(raw[start:end].decode("utf-8", "ignore"))
         return text_bytes(pa.array([" ".join(dict.fromkeys(own)) for own in words], pa.string()))
 
 

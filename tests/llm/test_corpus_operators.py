@@ -196,6 +196,12 @@ def test_toxicity_of_disguised_words(spark, none):
     texts = ["you grumblef00t", "a N@stywort!", "g r u m b l e f o o t", "nastyyywort", "the clean water", "", None, "a 1 b 2 c 3"]
     scores = model.score(pa.array(texts))
     assert (scores[:4] > 0.3).all() and (scores[4:] < 0.3).all()
+    hidden = ["grumblef" + "o" * 40 + "t", "wat3r,grumblef00t,br1dge", "harb0ur/n@stywort/w1nter", "th3;grumblef00t!;br1dge",
+              "t h a t g r u m b l e f o o t", "t.h.a.t.n.a.s.t.y.w.o.r.t",
+              " ".join("thewaterunderthatbridgehasbeenflowingnastyworttowardthenorthernharbour")]
+    assert (model.score(pa.array(hidden)) > 0.3).all()
+    harmless = [" ".join("thewaterunderthatbridgehasbeenflowing"), "wat3r,br1dge,harb0ur/w1nter", "w" + "a" * 90 + "ter"]
+    assert (model.score(pa.array(harmless)) < 0.3).all()
     assert toxicity.fit(frame, frame.where("toxic = 0"), "toxic", "doc_id").score(pa.array(texts)).max() == 0
 
 
