@@ -8,12 +8,17 @@ compared with rules that share one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from streamtally.llm.arrow import append_columns
 
 BLOCK, ALLOW = "block", "allow"
 
@@ -52,29 +57,51 @@ def apply_rules(pages: DataFrame, rules: Sequence[HostRule], column: str = "url"
     return pages.withColumns({"rule": rule, "given": given})
 
 
-def mine(judged: DataFrame, support: float = 0.002, confidence: float = 0.7, most_rules: int = 500) -> list[tuple[str, ...]]:
+def minimal(found: DataFrame) -> DataFrame:
+    """The combinations (``items``, and ``first``, one of them) that contain no other one.
+
+    Goes from the smallest to the largest, so each is compared with minimal ones only.
+    """
+    kept, left = found.limit(0), found.checkpoint()
+    while (least := left.agg(F.min(F.size("items"))).first()[0]) is not None:
+        own, larger = left.where(F.size("items") == least), left.where(F.size("items") > least)
+        kept = kept.union(own)
+        covered = (larger.select("items", F.explode("items").alias("first"))
+                   .join(own.select("first", F.col("items").alias("part")), "first")
+                   .where(F.size(F.array_except("part", "items")) == 0).select("items").distinct())
+        left = larger.join(covered, "items", "left_anti").select(*found.columns).checkpoint()
+    return kept
+
+
+def mine(judged: DataFrame, support: float = 0.002, confidence: float = 0.7) -> list[tuple[str, ...]]:
     """Token combinations of which at least ``confidence`` of the judged URLs are blocked.
 
-    They occur in at least ``support`` of the judged URLs. A combination is
-    dropped if a part of it is as confident. The ``most_rules`` best are kept
-    (by confidence, then support), each with its rarest token first.
+    Blocked URLs with the combination are at least ``support`` of the judged
+    ones. Combinations that contain another one would block nothing more and
+    are left out. Each has its rarest token first.
     """
+    blocked = F.col("given") == BLOCK
     baskets = judged.where(F.col("given").isNotNull()).select(
-        F.concat(tokens(F.col("host"), F.col("path")), F.when(F.col("given") == BLOCK, F.array(F.lit(BLOCK)))
-                 .otherwise(F.array().cast("array<string>"))).alias("items")).checkpoint()
-    if baskets.isEmpty():
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    singles = {r["items"][0]: r["freq"] for r in model.freqItemsets.where(F.size("items") == 1).collect()}
-    found = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCK)))
-             .orderBy(F.desc("confidence"), F.size("antecedent"), F.desc("support"), F.array_sort("antecedent"))
-             .limit(10 * most_rules).collect())
-    kept: list[frozenset] = []
-    for row in found:
-        items = frozenset(row["antecedent"])
-        if len(kept) < most_rules and not any(own <= items for own in kept):
-            kept.append(items)
-    return [tuple(sorted(own, key=lambda t: (singles[t], t))) for own in kept]
+        tokens(F.col("host"), F.col("path")).alias("items"), blocked.alias("blocked")).checkpoint()
+    least = math.ceil(support * baskets.count())
+    counts = (baskets.select(F.explode("items").alias("first"), "blocked").groupBy("first")
+              .agg(F.count("*").alias("n"), F.count_if("blocked").alias("hits")).where(F.col("hits") >= max(least, 1)).checkpoint())
+    sure = F.col("hits") / F.col("n") >= confidence
+    single = [(r["first"],) for r in counts.where(sure).collect()]
+    mixed = [r["first"] for r in counts.where(~sure).collect()]  # only these can be part of a larger one
+    if not mixed:
+        return sorted(single)
+    model = FPGrowth(itemsCol="items", minSupport=support).fit(baskets.select(F.concat(
+        F.filter("items", lambda token: token.isin(mixed)),
+        F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array().cast("array<string>"))).alias("items")))
+    has_block = F.array_contains("items", BLOCK)
+    found = (model.freqItemsets.select(F.array_sort(F.array_remove("items", BLOCK)).alias("items"),
+                                       F.when(has_block, F.col("freq")).alias("hits"), F.when(~has_block, F.col("freq")).alias("n"))
+             .groupBy("items").agg(F.max("hits").alias("hits"), F.max("n").alias("n"))
+             .where((F.size("items") > 1) & sure).select("items"))
+    rarest = (found.select("items", F.explode("items").alias("first")).join(counts, "first")
+              .groupBy("items").agg(F.min_by("first", F.struct("n", "first")).alias("first")))
+    return sorted(single + [(r["first"], *(t for t in r["items"] if t != r["first"])) for r in minimal(rarest).collect()])
 
 
 def judge(pages: DataFrame, rules: Sequence[HostRule], column: str = "url", **options) -> DataFrame:
@@ -83,13 +110,19 @@ def judge(pages: DataFrame, rules: Sequence[HostRule], column: str = "url", **op
     URLs without host and path have no tokens and are allowed.
     """
     judged = apply_rules(pages, rules, column)
-    index: dict[str, list] = {}
+    index: dict[str, list[frozenset]] = {}
     for first, *rest in mine(judged, **options):
-        index.setdefault(first, []).append(F.array(*map(F.lit, rest)) if rest else F.array().cast("array<string>"))
-    mined = F.lit(False)
-    if index:
-        table = F.create_map(*(x for token, own in index.items() for x in (F.lit(token), F.array(*own))))
-        mined = F.exists(F.array(tokens(F.col("host"), F.col("path"))), lambda all_: F.exists(
-            all_, lambda token: F.coalesce(F.exists(F.element_at(table, token), lambda rest: F.size(
-                F.array_except(rest, all_)) == 0), F.lit(False))))
-    return judged.withColumn("verdict", F.coalesce("given", F.when(mined, BLOCK).otherwise(ALLOW))).drop("given")
+        index.setdefault(first, []).append(frozenset(rest))
+    shared = pages.sparkSession.sparkContext.broadcast(index)
+
+    def fits(urls: pa.Array) -> list[pa.Array]:
+        found = []
+        for url in urls.to_pylist():
+            own = frozenset(url.split("/") if url else ())
+            found.append(any(rest <= own for token in own for rest in shared.value.get(token, ())))
+        return [pa.array(found, pa.bool_())]
+
+    open_ = F.when(F.col("given").isNull(), F.array_join(tokens(F.col("host"), F.col("path")), "/"))  # no token holds a slash
+    judged = append_columns(judged.withColumn("_tokens", open_), "_tokens", [T.StructField("_mined", T.BooleanType())], fits)
+    return judged.withColumn("verdict", F.coalesce("given", F.when(F.col("_mined"), BLOCK).otherwise(ALLOW))).drop(
+        "given", "_tokens", "_mined")

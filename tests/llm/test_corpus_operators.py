@@ -307,6 +307,27 @@ def test_url_rules(spark):
     assert url_rules.judge(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_url_rules_beside_a_site_with_many_shared_tokens(spark):
+    """A blocked site whose URLs share 14 tokens must not push out less certain combinations; hosts are made up."""
+    rules = [url_rules.HostRule("bad.example", "/", "block"), url_rules.HostRule("mixed.example", "/", "allow"),
+             url_rules.HostRule("mixed.example", "/b", "block")]
+    deep = "/".join(f"part{chr(97 + k)}" for k in range(12))
+    urls = [f"http://bad.example/{deep}/{k}" for k in range(300)]
+    urls += [f"http://mixed.example/{'b' if k % 5 else 'a'}/casino/bonus" for k in range(50)]  # together 80% blocked
+    urls += [f"http://mixed.example/a/{word}/{k}" for word in ("casino", "bonus") for k in range(40)]
+    asked = ["http://new.test/casino/bonus", "http://new.test/casino", "http://new.test/bonus", "http://new.test/parta"]
+    frame = spark.createDataFrame(list(enumerate(asked + urls)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_rules.judge(frame, rules).where("page_id < 4").collect()}
+    assert found == {0: "block", 1: "allow", 2: "allow", 3: "block"}
+
+
+def test_minimal_combinations(spark):
+    picked = random.Random(6)
+    sets = {frozenset(picked.sample("abcdefghij", picked.choice((2, 3, 4, 5, 6)))) for _ in range(150)}
+    frame = spark.createDataFrame([(sorted(s), min(s)) for s in sets], "items array<string>, first string")
+    assert {frozenset(r["items"]) for r in url_rules.minimal(frame).collect()} == {s for s in sets if not any(o < s for o in sets)}
+
+
 def test_line_sketches_never_rule_out_similar_lines(spark):
     """Large bands are compared in cells; all pairs of similar lines must come through, most others must not."""
     rng = random.Random(5)
