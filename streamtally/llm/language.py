@@ -110,30 +110,14 @@ def gram_counts(rows: DataFrame, label: str, column: str = "text", order: int =
     return partial.mapInArrow(run, schema).groupBy(label, "gram").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, label: str, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The n-grams of each label with the highest counts, ``most`` at the most (ties at the cut are left out).
+def collect_counts(counts: DataFrame, label: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """All n-grams of each label with their counts.
 
-    This bounds the model's size. The cut comes from a histogram of counts.
+    Rare ones are needed too: discounts and rejection limits come from them. So
+    a model grows with the distinct n-grams of its texts, not with their length.
     """
-    counts = counts.checkpoint()
-    level = F.floor(F.log2("n") * 8).cast("int")
-    histogram: dict[str, list] = {}
-    for value, at, grams in counts.groupBy(label, level.alias("level")).count().collect():
-        histogram.setdefault(value, []).append((at, grams))
-    floors = {}
-    for value, levels in histogram.items():
-        total, floors[value] = 0, 0
-        for at, grams in sorted(levels, reverse=True):
-            total += grams
-            if total > most:
-                floors[value] = at + 1
-                break
-    if not floors:
-        return {}
-    floor = F.create_map(*(F.lit(x) for pair in floors.items() for x in pair))
-    table = counts.where(level >= floor[F.col(label)]).toPandas()
     return {value: (own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.float64))
-            for value, own in table.groupby(label)}
+            for value, own in counts.toPandas().groupby(label)}
 
 
 @dataclass
@@ -243,13 +227,13 @@ def _calibrate(model: CharacterModels, table: dict[str, tuple[np.ndarray, np.nda
     model.limit, model.spread = np.array(limits), np.array(spreads)
 
 
-def fit(rows: DataFrame, label: str = "lang", column: str = "text", most_grams: int = 100_000) -> CharacterModels:
+def fit(rows: DataFrame, label: str = "lang", column: str = "text") -> CharacterModels:
     """Fit one model per value of ``label`` on all rows that have one.
 
-    Keeps at most ``most_grams`` n-grams per language. Without any labelled
-    letters the result has no languages and every text is ``und``.
+    Without any labelled letters the result has no languages and every text is
+    ``und``.
     """
-    counts = most_frequent(gram_counts(rows, label, column), label, most_grams)
+    counts = collect_counts(gram_counts(rows, label, column), label)
     return kneser_ney(counts) if counts else CharacterModels([])
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.llm.arrow import append_columns, hash_spans, spans, text_bytes
-from streamtally.llm.language import CharacterModels, gram_counts, kneser_ney, most_frequent
+from streamtally.llm.language import CharacterModels, collect_counts, gram_counts, kneser_ney
 
 # What a character of a disguised word may stand for, besides itself.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -190,10 +190,9 @@ class ToxicityModel:
         return self.__dict__ | {"_restorer": None}
 
 
-def restoring_model(rows: DataFrame, column: str = "text", most_grams: int = 60_000) -> CharacterModels:
+def restoring_model(rows: DataFrame, column: str = "text") -> CharacterModels:
     """A three-letter language model over all texts, whatever their language."""
-    counts = most_frequent(gram_counts(rows.select(column, F.lit("all").alias("_any")), "_any", column, 3),
-                           "_any", most_grams)
+    counts = collect_counts(gram_counts(rows.select(column, F.lit("all").alias("_any")), "_any", column, 3), "_any")
     return kneser_ney(counts, 3) if counts else kneser_ney({"all": (np.array([97], np.uint64), np.ones(1))}, 3)
 
 

@@ -51,6 +51,17 @@ def test_languages(docs, none):
     assert language.in_known_language(none, model).count() == 0
 
 
+def test_language_models_keep_rare_letters(spark):
+    picked = random.Random(7)
+    texts = ["".join(chr(0x4E00 + picked.randrange(3000)) for _ in range(30_000)) for _ in range(5)]
+    frame = spark.createDataFrame([(t, "zh") for t in texts], "text string, lang string")
+    for model, order in ((language.fit(frame), 4), (toxicity.restoring_model(frame), 3)):
+        keys, n = np.unique(language.gram_keys(pa.array(texts), order)[0], return_counts=True)
+        whole = language.kneser_ney({"zh": (keys, n.astype(float))}, order)
+        assert len(keys) > 100_000 and np.array_equal(model.keys[-1], keys)
+        assert np.allclose(model.score(keys), whole.score(keys)) and np.allclose(model.limit, whole.limit)
+
+
 def test_language_model_sums_to_one():
     keys, _ = language.gram_keys(pa.array([prose(ENGLISH, 2, 500)]))
     model = language.kneser_ney({"en": np.unique(keys, return_counts=True)})
