@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import (decontaminate, language, lines, mixing, quality_model, quality_rules, sharding, simhash,
-                             toxicity, url_rules)
+from streamtally.llm import (archives, decontaminate, language, lines, mixing, negatives, quality_model, quality_rules,
+                             resampling, sharding, simhash, toxicity, url_rules)
 from streamtally.llm.rows import held_out
+from streamtally.session import join_path, new_run_dir
 from streamtally.sources.tables import read_table
 
 
@@ -97,3 +98,26 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of every document repeat a line, word for word or nearly, that is kept elsewhere."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.repeated_lines(documents).select("doc_id", "n_lines", "dropped")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by the words it shares with the benchmark, and its place among the tenth that is drawn."""
+    documents, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    weighted = resampling.with_weights(documents.select("doc_id", "text"), target, keep=["doc_id"])
+    return resampling.draw(weighted).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a record of the web archives that all pages are written to, repeated payloads kept once."""
+    folder = join_path(new_run_dir(spark, "archives"), "pages")
+    archives.write_archives(read_table(spark, data_dir, "pages"), folder, "page_id", "url", "html")
+    records = archives.read_archives(spark, folder, payloads=False)
+    return records.select(archives.record_key("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", archives.record_key("refers_to").try_cast("long").alias("refers_to"), "error")
+
+
+def hard_negative_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is moved on by one, so that labels are noisy."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.select("vec_id", moved.alias("label"), "embedding"), F.col("vec_id") % 100 == 0)
