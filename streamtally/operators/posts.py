@@ -40,16 +40,19 @@ def post_rejects(posts: DataFrame) -> DataFrame:
         "post_id", "body", F.lit("not_object").alias("reason"))
 
 
-def apply_posts(log: DataFrame, posts: DataFrame) -> DataFrame:
-    """The log after saving the posts in post_id order."""
-    decoded = decode_posts(posts).where("is_object")
-    ids = log.select("id")
+def saved_rows(ids: DataFrame, decoded: DataFrame, greatest: int) -> DataFrame:
+    """The log rows that decoded posts save: the last of each existing id, and one with a new id for any other post."""
     replacing = decoded.join(ids, "id", "left_semi")
     replacements = merge.last_per_key(replacing, ["id"], ["post_id"], COLUMNS[1:])
     inserting = decoded.join(ids, "id", "left_anti")
-    bounds = log.agg(F.max("id").alias("max_id")).first()
-    base = (bounds["max_id"] or 0) + 1
     first_post = inserting.agg(F.min("post_id").alias("p")).first()["p"] or 0
     inserts = inserting.select(
-        (F.lit(base) + F.col("post_id") - F.lit(first_post)).cast("bigint").alias("id"), *COLUMNS[1:])
-    return merge.upsert(log.select(*COLUMNS), replacements.select(*COLUMNS), ["id"]).unionByName(inserts)
+        (F.lit(greatest + 1) + F.col("post_id") - F.lit(first_post)).cast("bigint").alias("id"), *COLUMNS[1:])
+    return replacements.select(*COLUMNS).unionByName(inserts)
+
+
+def apply_posts(log: DataFrame, posts: DataFrame) -> DataFrame:
+    """The log after saving the posts in post_id order."""
+    greatest = log.agg(F.max("id").alias("id")).first()["id"] or 0
+    saved = saved_rows(log.select("id"), decode_posts(posts).where("is_object"), greatest)
+    return merge.upsert(log.select(*COLUMNS), saved, ["id"])

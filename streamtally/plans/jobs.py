@@ -128,6 +128,11 @@ def person_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("name", "sex", "age", "total"))
 
 
+def person_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival batch and name: the count so far, that of the last minute, and whether the name was registered then."""
+    return _person_job(spark, data_dir, True, True).batch_changes().select("batch_id", "name", "total", "last_minute", "registered")
+
+
 def run_archive(spark: SparkSession, data_dir: str, topics=ARCHIVE_TOPICS) -> jobs.TopicArchive:
     root = new_run_dir(spark, "topic-archive")
     archive = jobs.TopicArchive(root, topics)

@@ -28,14 +28,16 @@ from streamtally.functions.json import with_parsed
 from streamtally.functions.text import java_split, json_drop_nulls
 from streamtally.functions.times import batch_id, batch_start
 from streamtally.operators import counts, merge, routing, unpack
-from streamtally.operators.posts import apply_posts, post_rejects
+from streamtally.operators.posts import decode_posts, post_rejects, saved_rows
 from streamtally.session import join_path
 from streamtally.sinks.queues import write_queue
-from streamtally.sinks.tables import EpochTable
+from streamtally.sinks.tables import BucketTable, EpochTable
 from streamtally.sinks.text import decode_archive, write_archive
+from streamtally.streaming.running import RunningCounts
 
 S, L, I = T.StringType(), T.LongType(), T.IntegerType()
 ALERT_KEYS = ["tid", "mid", "did"]
+MINUTE_BATCHES = 3  # arrival batches of 20 seconds in a minute
 CONSUMED_EPOCH = 1 << 40  # log epochs from here on hold rows that a queue consumer added
 CONSUMED_ID = 1 << 62  # and these are their ids
 ID_BUCKETS = 1024  # the most rows that one task sorts to place the blocks of ids
@@ -47,7 +49,6 @@ def _schema(*fields) -> T.StructType:
 
 LOG_SCHEMA = _schema(("id", L), ("batch_id", L), ("tid", S), ("mid", S), ("did", S), ("times", L),
                      ("create_at", S), ("update_at", S))
-INCREMENT_SCHEMA = _schema(("batch_id", L), ("tid", S), ("mid", S), ("did", S), ("n", L))
 TOTALS_SCHEMA = _schema(("tid", S), ("mid", S), ("did", S), ("times", L))
 KEY_TOTALS_SCHEMA = _schema(("tid", S), ("mid", S), ("did", S), ("times", L),
                             ("first_batch_id", L), ("last_batch_id", L))
@@ -55,7 +56,8 @@ REJECT_SCHEMA = _schema(("partition", I), ("offset", L), ("value", S), ("reason"
 QUEUE_ALERT_SCHEMA = _schema(("queue", S), ("batch_id", L), ("tid", S), ("mid", S), ("did", S),
                              ("body", S), ("epoch", L))
 NAME_TOTALS_SCHEMA = _schema(("name", S), ("total", L))
-PERSON_SCHEMA = _schema(("name", S), ("sex", S), ("age", I))
+REGISTERED_SCHEMA = _schema(("name", S), ("sex", S), ("age", I), ("line_no", L), ("position", I), ("batch_id", L))
+NAME_CHANGE_SCHEMA = _schema(("batch_id", L), ("name", S), ("total", L), ("last_minute", L))
 LINE_REJECT_SCHEMA = _schema(("line_no", L), ("line", S), ("reason", S))
 QUEUE_NAME_SCHEMA = _schema(("queue", S), ("batch_id", L), ("name", S), ("body", S), ("epoch", L))
 WORD_COUNT_SCHEMA = _schema(("batch_id", L), ("word", S), ("n", L))
@@ -149,11 +151,11 @@ def with_ids(rows: DataFrame, start: int, keys: Sequence[str]) -> DataFrame:
             .drop("_bucket", "_start", "_place"))
 
 
-def newest(rows: DataFrame, version: str) -> DataFrame:
-    """Of the rows logged for one batch and alert key, the one with the greatest ``version``."""
-    others = [c for c in rows.columns if c not in ("batch_id", *ALERT_KEYS)]
-    return (rows.groupBy("batch_id", *ALERT_KEYS).agg(F.max_by(F.struct(*others), version).alias("_row"))
-            .select("batch_id", *ALERT_KEYS, "_row.*").select(*rows.columns))
+def newest(rows: DataFrame, version: str, keys: Sequence[str] = ALERT_KEYS) -> DataFrame:
+    """Of the rows logged for one batch and key, the one with the greatest ``version``."""
+    others = [c for c in rows.columns if c not in ("batch_id", *keys)]
+    return (rows.groupBy("batch_id", *keys).agg(F.max_by(F.struct(*others), version).alias("_row"))
+            .select("batch_id", *keys, "_row.*").select(*rows.columns))
 
 
 class AlertCounter:
@@ -165,15 +167,16 @@ class AlertCounter:
     those keys are logged again, and the newest row counts.
 
     Tables under ``root``: ``log`` (the alert history, old rows as epoch -1),
-    ``increments`` (alerts per batch and key), ``rejects``
-    (quarantined messages) and ``queues`` (the queue table messages go to).
+    those of ``RunningCounts``, ``rejects`` (quarantined messages) and ``queues``
+    (the queue table messages go to).
     """
 
     def __init__(self, spark: SparkSession, root: str, existing_log: DataFrame | None = None,
                  seconds: int = 20, queue: str = "alert-events", topic: str = unpack.ALERT_TOPIC):
         self.spark, self.root, self.seconds, self.queue, self.topic = spark, root, seconds, queue, topic
         self.log = EpochTable(spark, join_path(root, "log"), LOG_SCHEMA)
-        self.increments = EpochTable(spark, join_path(root, "increments"), INCREMENT_SCHEMA)
+        self.counts = RunningCounts(spark, root, [T.StructField(k, S) for k in ALERT_KEYS])
+        self.increments = self.counts.increments
         self.rejects = EpochTable(spark, join_path(root, "rejects"), REJECT_SCHEMA)
         self.queue_path = join_path(root, "queues")
         self.base_id = 1
@@ -198,9 +201,8 @@ class AlertCounter:
             self.rejects.write(parsed.where(F.col("kind").isin(*unpack.REJECT_KINDS))
                                .select("partition", "offset", F.col("value_text").alias("value"),
                                        F.col("kind").alias("reason")), epoch)
-            self.increments.write(counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS), epoch)
-            changelog = self.changed_totals(epoch)
-            start = self.log.read(before=epoch).agg(F.max("id").alias("top")).first()["top"]
+            changelog = self.counts.add(counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS), epoch).drop("recently")
+            start = self.log.latest(epoch).agg(F.max("id").alias("top")).first()["top"]
             stamp = F.date_format(batch_start(F.col("batch_id") + 1, self.seconds), "yyyy-MM-dd HH:mm:ss")
             rows = (with_ids(changelog, max(self.base_id, (start or 0) + 1), ALERT_KEYS)
                     .withColumn("create_at", stamp).withColumn("update_at", stamp)
@@ -211,15 +213,6 @@ class AlertCounter:
         finally:
             parsed.unpersist()
 
-    def changed_totals(self, epoch: int) -> DataFrame:
-        """Running totals of the keys in this micro-batch, from the first of their batches that changed."""
-        changed = (self.increments.read(only=epoch).groupBy(*ALERT_KEYS).agg(F.min("batch_id").alias("_from"))
-                   .withColumnsRenamed({k: f"_{k}" for k in ALERT_KEYS}))
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ALERT_KEYS]
-        summed = (self.increments.read(before=epoch + 1).join(changed, same)
-                  .groupBy("batch_id", *ALERT_KEYS, "_from").agg(F.sum("n").alias("n")))
-        return (counts.running_changelog(summed, [*ALERT_KEYS, "_from"]).where("batch_id >= _from").drop("_from"))
-
     def new_rows(self) -> DataFrame:
         """The rows logged since the start, one per batch and key."""
         return newest(self.log.read().where(F.col("epoch").between(0, CONSUMED_EPOCH - 1)), "epoch").drop("epoch")
@@ -284,12 +277,12 @@ def message_stream(spark: SparkSession, source: DataFrame, dedup_delay: str = "1
 
 
 class AlertTotals:
-    """A keyed table of current totals per (tid, mid, did), merged after every
-    micro-batch: times, first and last batch with alerts."""
+    """A keyed table of current totals per (tid, mid, did): times, first and last
+    batch with alerts. A micro-batch rewrites only the buckets of its own keys."""
 
     def __init__(self, spark: SparkSession, root: str, seconds: int = 20):
         self.seconds = seconds
-        self.table = EpochTable(spark, join_path(root, "totals"), KEY_TOTALS_SCHEMA)
+        self.table = BucketTable(spark, join_path(root, "totals"), KEY_TOTALS_SCHEMA, ALERT_KEYS)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
@@ -298,11 +291,10 @@ class AlertTotals:
         alerts = unpack.explode_alerts(parsed)
         delta = (alerts.groupBy(*ALERT_KEYS)
                  .agg(F.count(F.lit(1)).alias("n"), F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")))
-        self.table.write(add_totals(self.table.latest(epoch), delta, ALERT_KEYS), epoch)
+        self.table.merge(delta, epoch, lambda prior, new: add_totals(prior, new, ALERT_KEYS))
 
     def current(self) -> DataFrame:
-        epochs = self.table.epochs()
-        return self.table.read(only=epochs[-1]).drop("epoch") if epochs else self.table.read().drop("epoch")
+        return self.table.read()
 
 
 def add_totals(prior: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -324,63 +316,73 @@ def add_totals(prior: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataF
 
 
 class PersonJob:
-    """Person registry and name counts from one parse of each line.
-
-    ``registry``: the person table, existing rows as epoch -1, then the first
-    record of each new name per epoch. ``running``: running name counts of
-    the stream (a snapshot per epoch). ``totals``: the stored name totals with
-    every counted name's running total replacing the stored one.
+    """Registers new persons, counts names and sums up their last minute, from one parse of each line.
+
+    ``registry``: the person table; a name it lacks gets its first record.
+    ``counts``: the running name counts of the stream, with the last
+    ``MINUTE_BATCHES`` arrival batches kept apart. ``changes``: one row per batch
+    and name counted in it. ``totals``: the stored name totals, replaced by the
+    running total of every counted name. A micro-batch rewrites only the buckets
+    of its own names, and lines may come in any order.
     """
 
     def __init__(self, spark: SparkSession, root: str, registry: DataFrame | None = None,
                  stored_totals: DataFrame | None = None, seconds: int = 20,
                  queue: str = "name-counts", register: bool = True, count: bool = True):
         self.seconds, self.queue, self.register, self.count = seconds, queue, register, count
-        self.registry = EpochTable(spark, join_path(root, "person"), PERSON_SCHEMA)
-        self.running = EpochTable(spark, join_path(root, "running"), NAME_TOTALS_SCHEMA)
-        self.totals = EpochTable(spark, join_path(root, "name_totals"), NAME_TOTALS_SCHEMA)
+        self.registry = BucketTable(spark, join_path(root, "person"), REGISTERED_SCHEMA, ["name"])
+        self.counts = RunningCounts(spark, root, [T.StructField("name", S)], recent=MINUTE_BATCHES)
+        self.changes = EpochTable(spark, join_path(root, "changes"), NAME_CHANGE_SCHEMA)
+        self.totals = BucketTable(spark, join_path(root, "name_totals"), NAME_TOTALS_SCHEMA, ["name"])
         self.rejects = EpochTable(spark, join_path(root, "rejects"), LINE_REJECT_SCHEMA)
         self.queue_path = join_path(root, "queues")
         if registry is not None and -1 not in self.registry.epochs():
-            self.registry.write(registry, -1)
+            unknown = [F.lit(None).cast(REGISTERED_SCHEMA[c].dataType).alias(c) for c in ("line_no", "position", "batch_id")]
+            self.registry.write(registry.select("name", "sex", "age", *unknown), -1)
         if stored_totals is not None and -1 not in self.totals.epochs():
             self.totals.write(stored_totals.select("name", F.col("total").cast("bigint")), -1)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        parsed = unpack.parsed_person_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = (unpack.parsed_person_lines(batch).withColumn("batch_id", batch_id(F.col("received_at"), self.seconds))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             self.rejects.write(unpack.person_rejects(parsed), epoch)
             if self.register:
-                persons = unpack.explode_persons(parsed).where(F.col("name").isNotNull())
-                first = merge.first_per_key(persons, ["name"], ["line_no", "position"], ["sex", "age"])
-                known = self.registry.read(before=epoch).select("name")
-                self.registry.write(merge.new_keys(known, first.select("name", "sex", "age"), ["name"]), epoch)
+                persons = unpack.explode_persons(parsed, extra=["batch_id"]).where(F.col("name").isNotNull())
+                self.registry.merge(first_records(persons), epoch, lambda prior, new: first_records(prior.unionByName(new)))
             if self.count:
-                names = unpack.explode_names(parsed).where(F.col("name").isNotNull()).withColumn(
-                    "batch_id", batch_id(F.col("received_at"), self.seconds))
-                delta = names.groupBy("name").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.max("batch_id").alias("batch_id"))
-                prior = self.running.latest(epoch)
-                changed = (delta.join(prior, "name", "left")
-                           .select("name", (F.coalesce("total", F.lit(0)) + F.col("n")).alias("total"), "batch_id"))
-                running = merge.upsert(prior, changed.select("name", "total"), ["name"])
-                self.running.write(running, epoch)
-                stored = self.totals.read(only=-1)
-                self.totals.write(merge.upsert(stored.drop("epoch"), running, ["name"]), epoch)
+                names = unpack.explode_names(parsed, extra=["batch_id"]).where(F.col("name").isNotNull())
+                changed = self.counts.add(counts.batch_counts(names, ["name"]), epoch)
+                self.changes.write(changed.select("batch_id", "name", F.col("times").alias("total"), F.col("recently").alias("last_minute")), epoch)
+                rows = self.changes.read(only=epoch)
+                self.totals.merge(rows.groupBy("name").agg(F.max("total").alias("total")), epoch,
+                                  lambda prior, new: merge.upsert(prior, new, ["name"]))
                 body = json_drop_nulls(F.col("name"), F.col("total").alias("count"))
-                write_queue(changed.select(F.lit(self.queue).alias("queue"), "batch_id", "name", body.alias("body")),
+                write_queue(rows.select(F.lit(self.queue).alias("queue"), "batch_id", "name", body.alias("body")),
                             self.queue_path, epoch)
         finally:
             parsed.unpersist()
 
     def person_table(self) -> DataFrame:
-        return self.registry.read().drop("epoch")
+        return self.registry.read().select("name", "sex", "age")
 
     def name_totals(self) -> DataFrame:
-        epochs = self.totals.epochs()
-        return self.totals.read(only=epochs[-1]).drop("epoch")
+        return self.totals.read()
+
+    def batch_changes(self) -> DataFrame:
+        """One row per batch and name counted in it: ``total`` so far, ``last_minute``, and whether it was ``registered`` then."""
+        rows = newest(self.changes.read(), "epoch", ["name"]).drop("epoch")
+        registered = self.registry.read().where("batch_id is not null").select("name", "batch_id", F.lit(True).alias("registered"))
+        return rows.join(registered, ["name", "batch_id"], "left").fillna(False, ["registered"])
+
+
+def first_records(persons: DataFrame) -> DataFrame:
+    """The first record of every name and the first batch with one; records that were there before the stream come first."""
+    order, record = F.struct("line_no", "position"), F.struct("sex", "age", "line_no", "position")
+    first = persons.groupBy("name").agg(F.min_by(record, order).alias("_r"), F.min("batch_id").alias("_batch"))
+    return first.select("name", "_r.*", F.when(F.col("_r.line_no").isNotNull(), F.col("_batch")).alias("batch_id"))
 
 
 class TopicArchive:
@@ -531,24 +533,32 @@ class TenantReplay:
 
 
 class PostSaver:
-    """Saves posted alert objects into the alert history after every
-    micro-batch: the log is a snapshot per epoch (old rows as epoch -1)."""
+    """Saves posted alert objects into the alert history after every micro-batch,
+    rewriting only the buckets of the ids it saves."""
 
     def __init__(self, spark: SparkSession, root: str, existing_log: DataFrame):
-        self.log = EpochTable(spark, join_path(root, "log"), POSTLOG_SCHEMA)
+        self.log = BucketTable(spark, join_path(root, "log"), POSTLOG_SCHEMA, ["id"])
+        self.greatest = EpochTable(spark, join_path(root, "greatest"), _schema(("id", L)))
         self.rejects = EpochTable(spark, join_path(root, "rejects"), POST_REJECT_SCHEMA)
-        if -1 not in self.log.epochs():
+        if -1 not in self.greatest.epochs():
             self.log.write(existing_log, -1)
+            self.greatest.write(existing_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")), -1)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
         self.rejects.write(post_rejects(batch), epoch)
-        prior = self.log.latest(epoch).drop("epoch")
-        self.log.write(apply_posts(prior, batch), epoch)
+        posts = decode_posts(batch).where("is_object").persist(StorageLevel.MEMORY_AND_DISK)
+        known = self.log.read(epoch, self.log.touched(posts.where("id is not null"))).select("id")
+        rows = saved_rows(known, posts, self.greatest.latest(epoch).first()["id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        self.log.merge(rows, epoch, lambda prior, new: merge.upsert(prior, new, ["id"]))
+        top = rows.select("id").unionByName(self.greatest.latest(epoch)).agg(F.max("id").alias("id"))
+        self.greatest.write(top, epoch)
+        rows.unpersist()
+        posts.unpersist()
 
     def current(self) -> DataFrame:
-        return self.log.read(only=self.log.epochs()[-1]).drop("epoch")
+        return self.log.read()
 
 
 __all__ = ["AlertCounter", "AlertTotals", "ArchiveWordCounts", "ChangelogSink", "running_counts_stream", "Collector", "PersonJob", "PostSaver", "Quarantine", "Router",
