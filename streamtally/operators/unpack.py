@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.arrays import in_array_parts
 from streamtally.functions.json import EMPTY, OK, variant_is_integer, variant_text, with_parsed
 from streamtally.functions.times import batch_id, parse_instant
 
@@ -118,23 +119,27 @@ def person_rejects(parsed: DataFrame) -> DataFrame:
 TENANT_FIELDS = ("tenantId",)
 
 
-def parsed_tenant_files(files: DataFrame) -> DataFrame:
+def parsed_tenant_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each file with its kind, the exact text of every element's tenantId
-    (numbers as written) and the parsed document for the other fields."""
-    return with_parsed(files.select("path", "body"), "body", TENANT_FIELDS, doc_col="doc")
+    (numbers as written) and the parsed document for the other fields.
+
+    A long file gives several rows; ``start`` is the place of a row's first event.
+    """
+    parts = in_array_parts(files.select("path", *keep, "body"), "body")
+    return with_parsed(parts, "body", TENANT_FIELDS, doc_col="doc")
 
 
-def tenant_events(parsed: DataFrame) -> DataFrame:
+def tenant_events(parsed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per element of accepted files, with typed fields:
     path, position, tenant_id, event_id, event_type, member_id, channel,
     points, occurred_at, attrs, and the element's JSON text as ``value``."""
     elements = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     zipped = F.arrays_zip(F.col("items").alias("t"), elements.alias("e"))
     rows = (parsed.where(F.col("kind") == OK)
-            .select("path", F.posexplode(zipped).alias("position", "z")))
+            .select("path", *extra, "start", F.posexplode(zipped).alias("position", "z")))
     e = F.col("z.e")
     return rows.select(
-        "path", F.col("position").cast("int").alias("position"),
+        "path", *extra, (F.col("start") + F.col("position")).cast("int").alias("position"),
         F.col("z.t.tenantId").alias("tenant_id"),
         variant_text(e, "eventId").alias("event_id"),
         variant_text(e, "eventType").alias("event_type"),

@@ -22,21 +22,26 @@ from streamtally.sinks.text import read_archive
 from streamtally.sources.streams import queue_stream, table_stream
 from streamtally.sources.tables import read_table
 from streamtally.streaming import jobs
+from streamtally.streaming.intake import ConsumedOffsets, LineIntake
+from streamtally.streaming.loyalty import LoyaltyPoints
 
 ALERT_QUEUE = "alert-events"
 ARCHIVE_TOPICS = ("device-alerts", "device-alerts-retry", "ops-notes")
 COUNTS_TOPIC = "alert-counts"
 
 
-def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.message_stream(spark, table_stream(spark, data_dir, "alert_messages"))
+def _run_on_messages(spark: SparkSession, data_dir: str, root: str, process, parsed: bool = False) -> None:
+    """Run a job on every record of the alert messages once, however late its copies come."""
+    stream = table_stream(spark, data_dir, "alert_messages")
+    keys = ["partition"] if parsed else ["topic", "partition"]
+    seen = ConsumedOffsets(spark, root, keys)
+    jobs.run(jobs.parsed_alert_stream(stream, dedup_delay=None) if parsed else stream, seen.once(process), join_path(root, "checkpoint"))
 
 
 def run_alert_counter(spark: SparkSession, data_dir: str) -> jobs.AlertCounter:
     root = new_run_dir(spark, "alert-counter")
     counter = jobs.AlertCounter(spark, root, existing_log=read_table(spark, data_dir, "alert_log"))
-    stream = jobs.parsed_alert_stream(table_stream(spark, data_dir, "alert_messages"))
-    jobs.run(stream, counter.process, join_path(root, "checkpoint"))
+    _run_on_messages(spark, data_dir, root, counter.process, parsed=True)
     return counter
 
 
@@ -79,8 +84,7 @@ def alert_current_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """The keyed table of current alert totals after merging every batch."""
     root = new_run_dir(spark, "alert-totals")
     totals = jobs.AlertTotals(spark, root)
-    stream = jobs.parsed_alert_stream(table_stream(spark, data_dir, "alert_messages"))
-    jobs.run(stream, totals.process, join_path(root, "checkpoint"))
+    _run_on_messages(spark, data_dir, root, totals.process, parsed=True)
     return totals.current().select("tid", "mid", "did", "times", "first_batch_id", "last_batch_id")
 
 
@@ -133,10 +137,21 @@ def person_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _person_job(spark, data_dir, True, True).batch_changes().select("batch_id", "name", "total", "last_minute", "registered")
 
 
+def line_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unnumbered lines as stored and numbered, before persons are registered and names counted from them."""
+    root = new_run_dir(spark, "line-intake")
+    job = jobs.PersonJob(spark, root, registry=read_table(spark, data_dir, "person_registry"),
+                         stored_totals=read_table(spark, data_dir, "name_totals"))
+    intake = LineIntake(spark, root, job.process)
+    stream = table_stream(spark, data_dir, "person_lines").select("received_at", "source", "line")
+    jobs.run(stream, intake.process, join_path(root, "checkpoint"))
+    return intake.lines.read().select("number", "received_at", "source", "line")
+
+
 def run_archive(spark: SparkSession, data_dir: str, topics=ARCHIVE_TOPICS) -> jobs.TopicArchive:
     root = new_run_dir(spark, "topic-archive")
     archive = jobs.TopicArchive(root, topics)
-    jobs.run(_messages_stream(spark, data_dir), archive.process, join_path(root, "checkpoint"))
+    _run_on_messages(spark, data_dir, root, archive.process)
     return archive
 
 
@@ -187,7 +202,7 @@ def alert_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     by a stream over the topic, read back from the quarantine table."""
     root = new_run_dir(spark, "alert-quarantine")
     job = jobs.Quarantine(spark, join_path(root, "rejects"), unpack.alert_rejects, jobs.REJECT_SCHEMA)
-    jobs.run(_messages_stream(spark, data_dir), job.process, join_path(root, "checkpoint"))
+    _run_on_messages(spark, data_dir, root, job.process)
     return job.rows().select("partition", "offset", "value", "reason")
 
 
@@ -219,6 +234,14 @@ def tenant_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.records.read().select("path", "position", "topic", "key", "value")
 
 
+def loyalty_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's loyalty points and outstanding balance by day, kept by a stream of uploaded files."""
+    root = new_run_dir(spark, "loyalty")
+    job = LoyaltyPoints(spark, root)
+    jobs.run(table_stream(spark, data_dir, "tenant_files"), job.process, join_path(root, "checkpoint"))
+    return job.balances()
+
+
 def name_count_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name counter's messages written to the queue table partitioned by
     queue, and read back from queue ``name-counts``."""

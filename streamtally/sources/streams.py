@@ -51,11 +51,11 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str | list
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a text socket with their arrival time. Not replayable:
-    for development only."""
+    """Lines from a text socket with their arrival time. A socket can't send a
+    line again, so let ``streaming.intake.LineIntake`` store them before use."""
     return (spark.readStream.format("socket").option("host", host)
             .option("port", str(port)).option("includeTimestamp", "true").load()
-            .select(F.col("value").alias("line"), F.col("timestamp").alias("received_at")))
+            .select(F.col("timestamp").alias("received_at"), F.lit(f"{host}:{port}").alias("source"), F.col("value").alias("line")))
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,

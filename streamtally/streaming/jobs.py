@@ -255,9 +255,11 @@ def alert_messages_of(rows: DataFrame, queue: str = "alert-events") -> DataFrame
 
 
 def parsed_alert_stream(source: DataFrame, topic: str = unpack.ALERT_TOPIC, seconds: int = 20,
-                        dedup_delay: str = "1 hour") -> DataFrame:
+                        dedup_delay: str | None = "1 hour") -> DataFrame:
     """Alert records parsed as they arrive, then de-duplicated.
 
+    With no ``dedup_delay`` copies stay; let ``ConsumedOffsets`` take them out.
+
     Parsing is stateless, so it runs before the de-duplication: the shuffle
     and the de-duplication state carry the compact parsed rows, and the raw
     text only of rejected messages (kept for the quarantine). Feed it to
@@ -268,7 +270,7 @@ def parsed_alert_stream(source: DataFrame, topic: str = unpack.ALERT_TOPIC, seco
     parsed = with_parsed(records, "value", unpack.ALERT_FIELDS)
     parsed = (parsed.withColumn("value_text", F.when(F.col("kind").isin(*unpack.REJECT_KINDS), F.col("value")))
               .drop("value"))
-    return dedup_records(parsed, ["partition", "offset"], dedup_delay)
+    return parsed if dedup_delay is None else dedup_records(parsed, ["partition", "offset"], dedup_delay)
 
 
 def message_stream(spark: SparkSession, source: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
@@ -389,10 +391,10 @@ class TopicArchive:
     """Every record value of the subscribed topics as text lines, one folder
     per arrival batch (see ``streamtally.sinks.text``).
 
-    Records are clustered by batch in the same shuffle that drops
-    redelivered copies (a distinct is satisfied by hashing on a subset of its
-    columns), so each batch folder gets one file per micro-batch instead of
-    one per task.
+    Records are clustered by batch and stretch of offsets in the same shuffle
+    that drops redelivered copies (a distinct is satisfied by hashing on a subset
+    of its columns), so a batch folder gets few files, and a busy batch still
+    spreads over tasks.
     """
 
     def __init__(self, root: str, topics: Sequence[str], seconds: int = 10):
@@ -403,9 +405,9 @@ class TopicArchive:
             return
         records = (batch.where(F.col("topic").isin(*self.topics) & F.col("value").isNotNull())
                    .select(batch_id(F.col("append_time"), self.seconds).alias("batch_id"),
-                           "topic", "partition", "offset", "value")
-                   .repartition("batch_id")
-                   .distinct())
+                           "topic", "partition", "offset", "value", F.shiftright("offset", 16).alias("_stretch"))
+                   .repartition("batch_id", "_stretch")
+                   .distinct().drop("_stretch"))
         write_archive(records, self.path, epoch)
 
 
