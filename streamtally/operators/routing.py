@@ -4,8 +4,8 @@ Bindings are broker configuration (exchange, kind, pattern, queue): a small
 table. When a bounded read shows it holds at most ``LITERAL_MAX_RULES``
 distinct rules, the rules are compiled into literal column expressions, so
 each message gets its array of receiving queues in one map-only pass with
-every regex compiled once per task. Larger binding tables are joined instead:
-broadcast after a row-count check, else by a shuffle on the exchange.
+every regex compiled once per task. Larger binding tables are joined instead,
+topic patterns as a trie (see ``patterns``).
 
 Topic patterns become anchored regular expressions: the key and pattern are
 split into words at every dot (empty words count, an empty key has no
@@ -23,6 +23,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.operators.patterns import matching_patterns
+
 DIRECT, TOPIC, FANOUT = "direct", "topic", "fanout"
 BROADCAST_MAX_ROWS = 100_000
 # Up to this many distinct rules, bindings are compiled into literal
@@ -38,20 +40,6 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return df
 
 
-def _escape_word(word: Column) -> Column:
-    return F.regexp_replace(word, r"([\\\^\$\.\|\?\*\+\(\)\[\]\{\}])", r"\\$1")
-
-
-def pattern_regex(pattern: Column) -> Column:
-    """The anchored-body regex of a dotted-word topic pattern."""
-    words = F.split(pattern, r"\.", -1)
-    parts = F.transform(words, lambda w: (
-        F.when(w == "*", F.lit(r"\.[^.]*"))
-        .when(w == "#", F.lit(r"(\.[^.]*)*"))
-        .otherwise(F.concat(F.lit(r"\."), _escape_word(w)))))
-    return F.when(F.coalesce(pattern, F.lit("")) == "", F.lit("")).otherwise(F.array_join(parts, ""))
-
-
 def dotted_key(key: Column) -> Column:
     """The routing key with every word written as ``.word``."""
     return F.when(key == "", F.lit("")).otherwise(F.concat(F.lit("."), key))
@@ -84,16 +72,6 @@ def joined_route_fanout(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     return messages.join(fanout, ["exchange"], "inner")
 
 
-def topic_rules(bindings: DataFrame) -> DataFrame:
-    """One anchored regex per topic exchange and queue."""
-    return (bindings.where(F.col("kind") == TOPIC)
-            .select("exchange", "queue", pattern_regex(F.col("pattern")).alias("rx"))
-            .distinct()
-            .groupBy("exchange", "queue")
-            .agg(F.concat(F.lit("^(?:"), F.array_join(F.array_sort(F.collect_list("rx")), "|"),
-                          F.lit(r")\z")).alias("regex")))
-
-
 def route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """Topic exchanges: every queue with a matching dotted-word pattern."""
     rules = literal_rules(bindings)
@@ -103,11 +81,11 @@ def route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
 
 
 def joined_route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
-    rules = small_side(topic_rules(bindings))
-    m, r = messages.alias("m"), rules.alias("r")
-    joined = m.join(r, (F.col("m.exchange") == F.col("r.exchange"))
-                    & F.regexp_like(dotted_key(F.col("m.routing_key")), F.col("r.regex")), "inner")
-    return joined.select(*[F.col(f"m.{c}") for c in messages.columns], F.col("r.queue"))
+    """``route_topic`` for any number of patterns: each distinct key is walked through their trie once."""
+    rules = bindings.where(F.col("kind") == TOPIC).select("exchange", F.coalesce("pattern", F.lit("")).alias("pattern"), "queue").distinct()
+    found = matching_patterns(messages.select("exchange", F.col("routing_key").alias("key")), rules)
+    queues = small_side(found.join(rules, ["exchange", "pattern"]).select("exchange", F.col("key").alias("routing_key"), "queue").distinct())
+    return messages.join(queues, ["exchange", "routing_key"]).select(*messages.columns, "queue")
 
 
 def route_all(messages: DataFrame, bindings: DataFrame, rules=None) -> DataFrame:
@@ -130,8 +108,7 @@ def joined_route_all(messages: DataFrame, bindings: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ literal rules
 
 def topic_regex(pattern: str | None) -> str:
-    """The anchored regex of a dotted-word topic pattern (same rule as
-    ``pattern_regex``), as text."""
+    """The anchored regex of a dotted-word topic pattern."""
     if not pattern:
         return "^(?:)\\z"
     parts = []

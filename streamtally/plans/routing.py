@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamtally.operators import routing
+from streamtally.operators import routing, unpack
+from streamtally.operators.patterns import matching_patterns
 from streamtally.sources.tables import read_table
 
 SHORT = ["msg_id", "exchange", "routing_key", "queue", "body"]
@@ -89,3 +91,30 @@ SELECT m.msg_id, m.exchange, m.routing_key,
        CASE WHEN m.exchange IN (SELECT exchange FROM bindings) THEN 'no_match' ELSE 'unknown_exchange' END AS reason
 FROM routed_messages m WHERE m.msg_id NOT IN (SELECT msg_id FROM deliveries)
 """
+
+
+def subscriptions_of(log: DataFrame) -> DataFrame:
+    """The patterns that follow one device or one monitor of a tenant, from the alert history."""
+    device, monitor = F.concat_ws(".", "tid", F.lit("#"), "did"), F.concat_ws(".", "tid", "mid", F.lit("*"))
+    return log.dropna(subset=["tid", "mid", "did"]).select(F.explode(F.array(device, monitor)).alias("pattern")).distinct()
+
+
+def subscription_counts(alerts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per subscription, how many alerts its pattern matches, and the first and last time of these.
+
+    Alerts are summed up by routing key first, so a busy device costs one walk.
+    """
+    keys = (alerts.dropna(subset=["tid", "mid", "did"]).groupBy(F.concat_ws(".", "tid", "mid", "did").alias("key"))
+            .agg(F.count("*").alias("n"), F.min("append_time").alias("first_at"), F.max("append_time").alias("last_at")).checkpoint())
+    one = F.lit("alerts").alias("exchange")
+    found = matching_patterns(keys.select(one, "key"), subscriptions.select(one, "pattern"))
+    received = (found.join(keys, "key").groupBy("pattern")
+                .agg(F.sum("n").alias("n"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")))
+    return subscriptions.join(received, "pattern", "left").select("pattern", F.coalesce("n", F.lit(0)).alias("alerts"), "first_at", "last_at")
+
+
+def alert_subscription_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every subscription to a device or monitor of the alert history receives."""
+    parsed = unpack.parsed_alert_messages(read_table(spark, data_dir, "alert_messages"), keep=["append_time"])
+    alerts = unpack.explode_alerts(parsed, extra=["append_time"])
+    return subscription_counts(alerts, subscriptions_of(read_table(spark, data_dir, "alert_log")))

@@ -3,6 +3,8 @@
 import itertools
 
 from streamtally.operators import routing
+from streamtally.operators.patterns import matching_patterns
+from streamtally.plans.routing import subscription_counts, subscriptions_of
 
 
 def words(s):
@@ -120,3 +122,25 @@ def test_random_patterns_match_word_matcher(spark):
                 if matches(p, k)}
     assert {(r.msg_id, r.queue) for r in routing.route_topic(messages, bindings).collect()} == expected
     assert {(r.msg_id, r.queue) for r in routing.joined_route_topic(messages, bindings).collect()} == expected
+
+
+def test_a_hundred_thousand_patterns_match_the_word_matcher(spark):
+    import random
+    pick = random.Random(12)
+    words = [*(f"w{k}" for k in range(90)), *"*#*#*#", ""]
+    patterns = {".".join(pick.choices(words, k=pick.randrange(2, 6))) for _ in range(140_000)}
+    assert len(patterns) > 100_000
+    keys = {".".join(pick.choices(words[:60], k=pick.randrange(5))) for _ in range(25)} | {"w1..w2", "*.w3"}
+    frame = spark.createDataFrame([("e", p) for p in patterns] + [("other", "#")], "exchange string, pattern string")
+    found = matching_patterns(spark.createDataFrame([("e", k) for k in keys], "exchange string, key string"), frame)
+    assert {(r["key"], r["pattern"]) for r in found.collect()} == {(k, p) for k in keys for p in patterns if matches(p, k)}
+
+
+def test_subscriptions_receive_what_their_patterns_match(spark):
+    alerts = [("t", "m", "d", 3), ("t", "m", "e", 1), ("t", "m.x", "d", 2), ("t", None, "d", 9), ("u", "*", "d", 4), ("u", "q", "d", 5)]
+    log = [("t", "m", "d"), ("t", "m", "d"), ("u", "*", "z"), (None, "m", "d"), ("v", "m", "d")]
+    frame = spark.createDataFrame(alerts, "tid string, mid string, did string, append_time int")
+    patterns = subscriptions_of(spark.createDataFrame(log, "tid string, mid string, did string"))
+    found = sorted(map(tuple, subscription_counts(frame, patterns).collect()))
+    assert found == [("t.#.d", 2, 2, 3), ("t.m.*", 2, 1, 3), ("u.#.z", 0, None, None), ("u.*.*", 2, 4, 5),
+                     ("v.#.d", 0, None, None), ("v.m.*", 0, None, None)]
