@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LEAST_PARTS, PART_EDGES = 8, 100_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest neighbour (or itself)."""
@@ -13,11 +15,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, parts: int) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
     moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+    return moved.union(least.select("a", F.col("m").alias("b"))).coalesce(parts).distinct().coalesce(parts)
 
 
 def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
@@ -38,6 +40,6 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         if now == state or now[0] == 0:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = now
-        edges = _small_star(_large_star(edges)).checkpoint()
+        state, parts = now, max(LEAST_PARTS, -(-now[0] // PART_EDGES))  # few edges in many parts would be many tiny files
+        edges = _small_star(_large_star(edges.coalesce(parts)).coalesce(parts), parts).checkpoint()
     raise RuntimeError(f"components did not settle in {most_rounds} rounds")

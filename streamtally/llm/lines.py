@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,40 @@ def with_bands(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(run, schema)
 
 
+def shared_bands(bands: DataFrame) -> DataFrame:
+    """The ``(band, line)`` rows whose band another line has too, each once."""
+    same = Window.partitionBy("band")
+    return (bands.withColumns({"_low": F.min("line").over(same), "_high": F.max("line").over(same)})
+            .where("_low < _high").select("band", "line").distinct())
+
+
+def possible(lines: DataFrame) -> tuple[int, np.ndarray]:
+    """A bitmap of the given line hashes: the number of bits it is addressed by, and its bytes.
+
+    It has 16 bits or more for each line, up to 64 MB in all. Other lines may
+    seem to be in it, the more the fuller it is; a join has to follow.
+    """
+    width = min(max(lines.count() * 16, 1 << 15).bit_length(), 29)
+    place = F.col("line").bitwiseAND(F.lit((1 << width) - 1)) + 1
+    parts = lines.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    found = np.zeros((1 << width) // 8, np.uint8)
+    for part, bits in parts:
+        found[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return width, found
+
+
+def with_possible(texts: DataFrame, width: int, found: np.ndarray) -> DataFrame:
+    """The rows whose ``line`` may be in a bitmap."""
+    sent = texts.sparkSession.sparkContext.broadcast(found)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("line").to_numpy() & ((1 << width) - 1)
+            yield batch.filter(pa.array((sent.value[place >> 3] >> (place & 7) & 1).astype(bool)))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def similar(pairs: DataFrame, least: float) -> DataFrame:
     """The pairs ``(a, b, text_a, text_b)`` whose shingle sets have at least this Jaccard similarity."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +221,7 @@ def line_groups(members: DataFrame, texts: DataFrame, least: float) -> DataFrame
         side = lambda name: texts.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}"))
         return similar(pairs.join(side("a"), "a").join(side("b"), "b"), least)
 
-    links, turn, found = None, 0, None
+    groups, turn, found = None, 0, None
     unconnected = members.withColumn("group", F.col("line"))
     while True:
         sizes = unconnected.groupBy("band", "group").agg(F.count("*").alias("n"))
@@ -201,8 +235,7 @@ def line_groups(members: DataFrame, texts: DataFrame, least: float) -> DataFrame
             near = (unconnected.join(centre.select("band", "centre.other", "centre.other_group"), "band").where("group != other_group")
                     .select(*_pair(F.col("line"), F.col("other"))).distinct())
         new = compare(near).checkpoint()
-        links = new if links is None else links.union(new)
-        groups = connected_components(links).withColumnsRenamed({"node": "line", "component": "group"})
+        groups = connected_components(new if groups is None else groups.union(new)).withColumnsRenamed({"node": "line", "component": "group"})
         if last:
             return groups
         found, turn = new.count(), turn + 1
@@ -221,12 +254,11 @@ def repeated_lines(rows: DataFrame, key: str = "doc_id", column: str = "text", l
     texts = (keyed.select(key, *ROW_KEY, F.posexplode(F.split("_text", "\n")).alias("place", "text"))
              .withColumn("text", F.btrim("text", F.lit(" \t\n\x0b\f\r"))).where("text != ''")
              .withColumn("line", F.xxhash64("text")))
-    lines = with_bands(texts).checkpoint()
-    bands = lines.select("line", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    members = bands.join(shared.select("band"), "band").distinct().checkpoint()
-    compared = (texts.select("line", "text").join(members.select("line").distinct(), "line", "left_semi")
-                .groupBy("line").agg(F.first("text").alias("text")).checkpoint())
+    lines = texts.drop("text").checkpoint()
+    members = shared_bands(with_bands(texts.select("line", "text")).select("line", F.explode("bands").alias("band"))).checkpoint()
+    wanted = members.select("line").distinct().checkpoint()
+    compared = (with_possible(texts.select("line", "text"), *possible(wanted)).groupBy("line").agg(F.first("text").alias("text"))
+                .join(wanted, "line", "left_semi").checkpoint())
     linked = line_groups(members, compared, least)
     first = F.min(F.struct(F.col(key).isNull(), F.col(key), *ROW_KEY, "place")).alias("first")
     firsts = (lines.groupBy("line").agg(first).join(linked, "line", "left").groupBy(F.coalesce("group", "line"))
