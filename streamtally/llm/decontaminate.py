@@ -32,6 +32,16 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(folded, starts, ends), firsts
 
 
+def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the first word of every line with a word, counted over all texts, and how many words the line has."""
+    data, bounds = text_bytes(texts)
+    starts, _, firsts = spans(_LETTERS[data] > 0, bounds)
+    fresh = np.diff(np.searchsorted(np.flatnonzero(data == 10), starts), prepend=-1) > 0
+    fresh[firsts[firsts < len(starts)]] = True
+    begins = np.flatnonzero(fresh)
+    return begins, np.diff(begins, append=len(starts))
+
+
 def passage_edits(item: np.ndarray, words: np.ndarray) -> int:
     """The least number of word insertions, deletions and substitutions between the item and any part of ``words``."""
     row = np.zeros(len(words) + 1, np.int64)
@@ -67,6 +77,12 @@ class PassageIndex:
                 cuts = np.linspace(0, len(own), min(self.slack(number) + 1, len(own)) + 1).astype(int).tolist()
                 for start, end in zip(cuts, cuts[1:]):
                     pieces.setdefault(min(end - start, LONGEST_PIECE), []).append((number, start))
+        self.short = {}
+        for length, keys in enumerate(window_keys(words, LEAST_WORDS - 1), 1):
+            owners = np.flatnonzero(np.diff(firsts) == length)
+            if len(owners):
+                order = np.argsort(keys[firsts[owners]], kind="stable")
+                self.short[length] = keys[firsts[owners]][order], owners[order]
         self.tables = {}
         for length, keys in enumerate(window_keys(words, max(pieces, default=0)), 1):
             if length in pieces:
@@ -96,10 +112,26 @@ class PassageIndex:
                                        at - offsets[entry]], 1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def short_lines(self, texts: pa.Array, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(text, item) for every item under five words that is a line of its own."""
+        if not self.short or not len(words):
+            return
+        begins, sizes = line_words(texts)
+        for length, own in enumerate(window_keys(words, max(self.short)), 1):
+            if length in self.short:
+                keys, owners = self.short[length]
+                at = begins[sizes == length]
+                low, high = (np.searchsorted(keys, own[at], side=side) for side in ("left", "right"))
+                for k in np.flatnonzero(high > low):
+                    for owner in owners[low[k]:high[k]].tolist():
+                        yield int(np.searchsorted(firsts, at[k], side="right")) - 1, owner
+
     def matches(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
         """For each text, the items it holds with their number of edits."""
         words, firsts = tokens(texts)
         found: list[dict[int, int]] = [{} for _ in range(len(texts))]
+        for text, number in self.short_lines(texts, words, firsts):
+            found[text][number] = 0
         for text, number, start in self.candidates(words, firsts).tolist():
             item = self.words[number]
             slack = self.slack(number)
@@ -125,8 +157,9 @@ def passage_indexes(benchmark: DataFrame, edit_share: float = 0.2, block: int =
     """Indexes over all benchmark items (``item_id``, ``text``), each over about ``block`` of them.
 
     A task holds one index at a time, so the benchmark may be of any size.
-    Items without an id, or under five words, are too common to tell a leak
-    and match nothing; repeated rows count once.
+    Items without an id or a word match nothing. Those under five words are
+    common in other sentences, so they match only where they are a whole line.
+    Repeated rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().distinct()
     blocks = -(-items.count() // block) or 1

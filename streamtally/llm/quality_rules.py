@@ -38,7 +38,8 @@ def text_statistics(rows: DataFrame, column: str = "text", keep: list[str] | Non
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of
     ``#*$%&|<>``), ``n_lines`` with a word, ``n_dup_lines`` (equal to an earlier
     one), ``n_repeat_words`` (in three-word windows found twice or more, the
-    first included), ``n_upper`` (capital letters), ``n_letters`` (letters of any script).
+    first included), ``n_upper`` (capital letters), ``n_letters`` (letters of any
+    script with their marks, and digits), ``n_other`` (all else in words).
     """
     text = F.coalesce(F.col(column), F.lit(""))
     bare = F.btrim(text, F.lit(_TRIM))
@@ -54,7 +55,7 @@ def text_statistics(rows: DataFrame, column: str = "text", keep: list[str] | Non
         without(r"[#*$%&|<>]+").alias("n_symbols"),
         F.transform(F.array(lines), lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("one")))[0].alias("_lines"),
         F.expr(REPEATED_WORDS).alias("n_repeat_words"),
-        without(r"\p{Lu}+").alias("n_upper"), without(r"\p{L}+").alias("n_letters"))
+        without(r"\p{Lu}+").alias("n_upper"), without(r"[\p{L}\p{M}\p{N}]+").alias("n_letters"))
     return counted.select(
         *(F.col(f"`{c}`") for c in names), "n_words", "word_chars", "n_symbols",
         F.col("_lines.all").cast("long").alias("n_lines"),
@@ -83,7 +84,7 @@ RULES = (
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.1, 0.4),
     Rule("repeated_words", "n_repeat_words", "n_words", 0.1, 0.35),
     Rule("capitals", "n_upper", "word_chars", 0.1, 0.4),
-    Rule("other_characters", "n_other", "word_chars", 0.06, 0.085),
+    Rule("other_characters", "n_other", "word_chars", 0.08, 0.15),
 )
 
 

@@ -63,7 +63,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, by a classifier learnt from four fifths of the labelled ones."""
-    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    documents, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
     held = held_out("doc_id", 5, 0)
     model = quality_model.fit(documents.join(labels.select("doc_id", "quality"), "doc_id").where(~held), "quality", "doc_id")
     scored = quality_model.with_quality(documents, model, keep=["doc_id"])
@@ -72,7 +72,7 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from three quarters of the labelled ones."""
-    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    documents, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
     held = held_out("doc_id", 4, 2)
     labelled = documents.join(labels.select("doc_id", "toxic"), "doc_id").where(~held)
     scored = toxicity.with_toxicity(documents, toxicity.fit(documents, labelled, "toxic", "doc_id"), keep=["doc_id"])

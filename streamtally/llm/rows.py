@@ -16,9 +16,14 @@ def held_out(key: str, parts: int, part: int) -> Column:
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
-    """Add two 64-bit hashes over all columns. Only rows that are equal in every column share them."""
-    columns = [F.col(f"`{c}`") for c in rows.columns]
-    return rows.withColumns({ROW_KEY[0]: F.xxhash64(*columns), ROW_KEY[1]: F.xxhash64(F.lit(1), *reversed(columns))})
+    """Add two 64-bit hashes over all columns. Only rows that are equal in every column share them.
+
+    Maps are compared as JSON text, so their entries have to be in the same order.
+    """
+    text = lambda c: F.to_json(F.struct(f"`{c}`")) if "map<" in rows.schema[c].dataType.simpleString() else F.col(f"`{c}`")
+    columns = [text(c) for c in rows.columns]
+    missing = F.concat(F.lit(""), *(F.col(f"`{c}`").isNull().cast("string") for c in rows.columns))  # a hash skips nulls
+    return rows.withColumns({ROW_KEY[0]: F.xxhash64(*columns, missing), ROW_KEY[1]: F.xxhash64(missing, *reversed(columns))})
 
 
 def keep_one_each(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:

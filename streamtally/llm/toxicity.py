@@ -45,6 +45,7 @@ def _table(chars: str) -> np.ndarray:
 
 
 _DISGUISE, _SEPARATOR, _BREAK = _table("".join(DISGUISES)), _table(SEPARATORS), _table(" \t\n\x0b\f\r")
+_ENDING = _table("".join(set(DISGUISES) - set(FINAL_MARKS)))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -56,9 +57,10 @@ def _letters(data: np.ndarray) -> np.ndarray:
 def suspicious_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where lower-cased bytes hold words that may be disguised: starts and ends.
 
-    These are words in which a digit or mark stands before a letter, a letter
-    comes three times in a row, or single letters alternate with separators;
-    and four or more single letters in a row, each a word of its own.
+    These are words in which a digit or mark stands next to a letter (marks that
+    end sentences only before one), a letter comes three times in a row, or single
+    letters alternate with separators; and three or more single letters in a row,
+    each a word of its own.
     """
     starts, ends, firsts = spans(~_BREAK[data], bounds)
     if len(data) < 3 or not len(starts):
@@ -67,6 +69,7 @@ def suspicious_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     is_letter, apart = _letters(padded), _SEPARATOR[padded]
     n = len(data)
     hit = _DISGUISE[data] & is_letter[1:n + 1]
+    hit[1:] |= _ENDING[data[1:]] & letter[:-1]
     hit |= letter & (data == padded[1:n + 1]) & (data == padded[2:n + 2])
     hit |= letter & apart[1:n + 1] & is_letter[2:n + 2] & apart[3:n + 3] & is_letter[4:n + 4]
     hits = np.concatenate([[0], np.cumsum(hit)])
@@ -78,7 +81,7 @@ def suspicious_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     heads = np.flatnonzero(single & ~joined[:-1])
     breaks = np.flatnonzero(~joined)
     tails = breaks[np.searchsorted(breaks, heads, side="right")] - 1
-    long = tails - heads >= 3
+    long = tails - heads >= 2
     return (np.concatenate([starts[found], starts[heads[long]]]), np.concatenate([ends[found], ends[tails[long]]]))
 
 

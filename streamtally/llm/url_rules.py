@@ -73,24 +73,32 @@ def minimal(found: DataFrame) -> DataFrame:
     return kept
 
 
-def mine(judged: DataFrame, support: float = 0.002, confidence: float = 0.7) -> list[tuple[str, ...]]:
+def mine(judged: DataFrame, support: float = 0.002, confidence: float = 0.7) -> tuple[list[tuple[str, ...]], dict[str, str]]:
     """Token combinations of which at least ``confidence`` of the judged URLs are blocked.
 
     Blocked URLs with the combination are at least ``support`` of the judged
     ones. Combinations that contain another one would block nothing more and
     are left out. Each has its rarest token first.
+
+    Tokens that occur in exactly the same URLs are mined as one, or all subsets
+    of them would be combinations. The second result names the token that stands
+    for each of these.
     """
     blocked = F.col("given") == BLOCK
     baskets = judged.where(F.col("given").isNotNull()).select(
-        tokens(F.col("host"), F.col("path")).alias("items"), blocked.alias("blocked")).checkpoint()
+        tokens(F.col("host"), F.col("path")).alias("items"), blocked.alias("blocked"), F.monotonically_increasing_id().alias("_id")).checkpoint()
     least = math.ceil(support * baskets.count())
-    counts = (baskets.select(F.explode("items").alias("first"), "blocked").groupBy("first")
-              .agg(F.count("*").alias("n"), F.count_if("blocked").alias("hits")).where(F.col("hits") >= max(least, 1)).checkpoint())
+    urls = [F.bit_xor(F.xxhash64(F.lit(seed), "_id")).alias(f"urls_{seed}") for seed in (1, 2)]  # equal for equal sets of URLs
+    counts = (baskets.select(F.explode("items").alias("first"), "blocked", "_id").groupBy("first")
+              .agg(F.count("*").alias("n"), F.count_if("blocked").alias("hits"), *urls).where(F.col("hits") >= max(least, 1)).checkpoint())
     sure = F.col("hits") / F.col("n") >= confidence
     single = [(r["first"],) for r in counts.where(sure).collect()]
-    mixed = [r["first"] for r in counts.where(~sure).collect()]  # only these can be part of a larger one
+    stands: dict[tuple, str] = {}
+    twins = {r["first"]: stands.setdefault((r["n"], r["urls_1"], r["urls_2"]), r["first"])
+             for r in counts.where(~sure).orderBy("first").collect()}  # only these can be part of a larger one
+    mixed = list(stands.values())
     if not mixed:
-        return sorted(single)
+        return sorted(single), twins
     model = FPGrowth(itemsCol="items", minSupport=support).fit(baskets.select(F.concat(
         F.filter("items", lambda token: token.isin(mixed)),
         F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array().cast("array<string>"))).alias("items")))
@@ -101,7 +109,7 @@ def mine(judged: DataFrame, support: float = 0.002, confidence: float = 0.7) ->
              .where((F.size("items") > 1) & sure).select("items"))
     rarest = (found.select("items", F.explode("items").alias("first")).join(counts, "first")
               .groupBy("items").agg(F.min_by("first", F.struct("n", "first")).alias("first")))
-    return sorted(single + [(r["first"], *(t for t in r["items"] if t != r["first"])) for r in minimal(rarest).collect()])
+    return sorted(single + [(r["first"], *(t for t in r["items"] if t != r["first"])) for r in minimal(rarest).collect()]), twins
 
 
 def judge(pages: DataFrame, rules: Sequence[HostRule], column: str = "url", **options) -> DataFrame:
@@ -111,15 +119,16 @@ def judge(pages: DataFrame, rules: Sequence[HostRule], column: str = "url", **op
     """
     judged = apply_rules(pages, rules, column)
     index: dict[str, list[frozenset]] = {}
-    for first, *rest in mine(judged, **options):
+    combinations, twins = mine(judged, **options)
+    for first, *rest in combinations:
         index.setdefault(first, []).append(frozenset(rest))
-    shared = pages.sparkSession.sparkContext.broadcast(index)
+    shared = pages.sparkSession.sparkContext.broadcast((index, twins))
 
     def fits(urls: pa.Array) -> list[pa.Array]:
-        found = []
+        found, (index, twins) = [], shared.value
         for url in urls.to_pylist():
-            own = frozenset(url.split("/") if url else ())
-            found.append(any(rest <= own for token in own for rest in shared.value.get(token, ())))
+            own = frozenset(twins.get(token, token) for token in (url.split("/") if url else ()))
+            found.append(any(rest <= own for token in own for rest in index.get(token, ())))
         return [pa.array(found, pa.bool_())]
 
     open_ = F.when(F.col("given").isNull(), F.array_join(tokens(F.col("host"), F.col("path")), "/"))  # no token holds a slash

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.llm import (decontaminate, language, lines, mixing, quality_model, quality_rules, sharding, simhash,
                              toxicity, url_rules)
 from streamtally.llm.components import connected_components
+from streamtally.llm.rows import with_row_key
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard int, size long, component_id string"
 ENGLISH = "the water under that bridge has been flowing toward the northern harbour since winter ended and people watch".split()
@@ -359,3 +360,44 @@ def test_line_sketches_never_rule_out_similar_lines(spark):
         members = frame.select(F.lit(1).alias("band"), "line", F.col("line").alias("group"), F.lit(n).cast("long").alias("n"))
         near = {(r["a"], r["b"]) for r in lines.close_pairs(members, sketches, 0.8).collect()}
         assert similar <= near and len(near) < len(pairs) / 2
+
+
+def test_disguises_at_the_end_of_words_and_short_spaced_words(spark):
+    insult = ["grumblefoot", "zat"]
+    rows = [(k, prose(ENGLISH, k, 30) + (f" {insult[k // 5 % 2]} " if k % 5 == 0 else " ") + prose(ENGLISH, -k, 9), int(k % 5 == 0)) for k in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame, frame, "toxic", "doc_id")
+    assert (model.score(pa.array(["you grumblefoo7", "grumblef007", "a za7", "z a t", "that is z a t"])) > 0.3).all()
+    assert (model.score(pa.array(["water!", "bridge 7", "harbour2", "a b"])) < 0.3).all()
+
+
+def test_short_benchmark_items_match_whole_lines(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "the year 1789"), (3, "..."), (4, "paris"), (5, "")], "item_id long, text string")
+    texts = ["We saw Paris.", "first\n Paris! \nlast", "It was the year 1789 then", "The year 1789", "the year\n1789", "", None, "Paris"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {(r["doc_id"], r["item_id"], r["edits"]) for r in decontaminate.find_leaks(rows, items, "doc_id").collect()}
+    assert found == {(1, 1, 0), (1, 4, 0), (3, 2, 0), (7, 1, 0), (7, 4, 0)}
+
+
+def test_url_rules_on_long_shared_paths(spark):
+    """Half of a site's URLs are blocked, and all share 24 parts of their path; the site is made up."""
+    shared = "/".join(f"part{chr(97 + k)}" for k in range(24))
+    rules = [url_rules.HostRule("a.example", "/", "allow"), url_rules.HostRule("a.example", "/no", "block")]
+    urls = [f"http://a.example/{'no' if k % 2 else 'yes'}/{shared}/{'games/' * (k % 4 > 1)}{k}" for k in range(400)]
+    frame = spark.createDataFrame(list(enumerate([*urls, f"http://b.example/{shared}"])), "page_id long, url string")
+    assert url_rules.judge(frame, rules).where("page_id = 400").first()["verdict"] == "allow"
+
+
+def test_row_keys_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([("a", None, {"k": 1}), (None, "a", {"k": 1}), ("a", None, {"k": 2}), ("a", None, None), ("a", None, {"k": 1})],
+                                 "x string, y string, m map<string,int>")
+    assert with_row_key(rows).select("_row_a").distinct().count() == with_row_key(rows).select("_row_b").distinct().count() == 4
+
+
+def test_prose_with_figures_and_marked_scripts_is_kept(spark):
+    pick = random.Random(2)
+    hindi = "नदी के किनारे पुराने शहर में लोगों ने वर्षों तक पुल बनाने की बात की और फिर काम शुरू हुआ".split()
+    texts = [" ".join(f"{pick.choice(ENGLISH)} {pick.choice(ENGLISH)} {pick.randrange(1000, 2000)}" for _ in range(60)) for _ in range(20)]
+    texts += [" ".join(pick.choice(hindi) + pick.choice("अआकखगघ") for _ in range(90)) for _ in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert quality_rules.judge(quality_rules.text_statistics(rows)).where("kept").count() == 40
