@@ -24,6 +24,7 @@ from streamtally.sources.tables import read_table
 from streamtally.streaming import jobs
 from streamtally.streaming.intake import ConsumedOffsets, LineIntake
 from streamtally.streaming.loyalty import LoyaltyPoints
+from streamtally.streaming.outages import GatewayOutages
 
 ALERT_QUEUE = "alert-events"
 ARCHIVE_TOPICS = ("device-alerts", "device-alerts-retry", "ops-notes")
@@ -227,7 +228,7 @@ def tenant_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenant_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded tenant files replayed as Kafka records, one per event, read
-    back from the records table the job writes per topic."""
+    back from the records table that the job writes."""
     root = new_run_dir(spark, "tenant-replay")
     job = jobs.TenantReplay(spark, root, tenant_records)
     jobs.run(table_stream(spark, data_dir, "tenant_files"), job.process, join_path(root, "checkpoint"))
@@ -242,6 +243,25 @@ def loyalty_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.balances()
 
 
+def gateway_outage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateways that sent nothing for over an hour, kept by a stream over all topics, with their return if there was one."""
+    root = new_run_dir(spark, "outages")
+    job = GatewayOutages(spark, root)
+    jobs.run(table_stream(spark, data_dir, "alert_messages"), job.process, join_path(root, "checkpoint"))
+    return job.outages()
+
+
+# What the outage job returns, over the whole table at once (DuckDB dialect).
+GATEWAY_OUTAGES_SQL = """
+WITH seen AS (
+  SELECT "key" AS gateway, append_time AS last_seen_at,
+         lead(append_time) OVER (PARTITION BY "key" ORDER BY append_time) AS returned_at
+  FROM alert_messages WHERE "key" IS NOT NULL)
+SELECT gateway, last_seen_at, returned_at FROM seen
+WHERE coalesce(returned_at, (SELECT max(append_time) FROM alert_messages)) - last_seen_at > INTERVAL 1 HOUR
+"""
+
+
 def name_count_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name counter's messages written to the queue table partitioned by
     queue, and read back from queue ``name-counts``."""

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -57,6 +60,17 @@ def build_session(master: str | None = None, app_name: str = "streamtally",
     return builder.getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results.
+
+    A step that writes a small table leaves most cores idle; Spark fills them
+    with the tasks of the others. If a step fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def use_utc(spark: SparkSession) -> None:
     """Read and format times in UTC, as every job in this package does."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

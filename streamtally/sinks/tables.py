@@ -129,6 +129,10 @@ class BucketTable:
         text = _read_text(self.spark, join_path(self.versions, f"{EPOCH}={epochs[-1]}", "current.json")) if epochs else "{}"
         return {int(bucket): version for bucket, version in json.loads(text).items()}
 
+    def holds(self, buckets: Iterable[int], before: int | None = None) -> bool:
+        """Whether any of the buckets has been written, without reading them."""
+        return not self._current(before).keys().isdisjoint(buckets)
+
     def read(self, before: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
         """The table as it is, or as it was before an epoch; ``buckets`` limits it to some of them."""
         wanted = range(self.buckets) if buckets is None else set(buckets)

@@ -29,7 +29,7 @@ from streamtally.functions.text import java_split, json_drop_nulls
 from streamtally.functions.times import batch_id, batch_start
 from streamtally.operators import counts, merge, routing, unpack
 from streamtally.operators.posts import decode_posts, post_rejects, saved_rows
-from streamtally.session import join_path
+from streamtally.session import join_path, side_by_side
 from streamtally.sinks.queues import write_queue
 from streamtally.sinks.tables import BucketTable, EpochTable
 from streamtally.sinks.text import decode_archive, write_archive
@@ -198,17 +198,18 @@ class AlertCounter:
             parsed = (unpack.parsed_alert_messages(batch, self.topic, self.seconds, keep=["value_text"])
                       .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            self.rejects.write(parsed.where(F.col("kind").isin(*unpack.REJECT_KINDS))
-                               .select("partition", "offset", F.col("value_text").alias("value"),
-                                       F.col("kind").alias("reason")), epoch)
-            changelog = self.counts.add(counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS), epoch).drop("recently")
+            rejects = parsed.where(F.col("kind").isin(*unpack.REJECT_KINDS)).select(
+                "partition", "offset", F.col("value_text").alias("value"), F.col("kind").alias("reason"))
+            increments = counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS)
+            changed, _ = side_by_side(batch.sparkSession, lambda: self.counts.add(increments, epoch), lambda: self.rejects.write(rejects, epoch))
+            changelog = changed.drop("recently")
             start = self.log.latest(epoch).agg(F.max("id").alias("top")).first()["top"]
             stamp = F.date_format(batch_start(F.col("batch_id") + 1, self.seconds), "yyyy-MM-dd HH:mm:ss")
             rows = (with_ids(changelog, max(self.base_id, (start or 0) + 1), ALERT_KEYS)
                     .withColumn("create_at", stamp).withColumn("update_at", stamp)
                     .persist(StorageLevel.MEMORY_AND_DISK))
-            self.log.write(rows, epoch)
-            write_queue(alert_messages_of(rows, self.queue), self.queue_path, epoch)
+            side_by_side(batch.sparkSession, lambda: self.log.write(rows, epoch),
+                         lambda: write_queue(alert_messages_of(rows, self.queue), self.queue_path, epoch))
             rows.unpersist()
         finally:
             parsed.unpersist()
@@ -350,23 +351,30 @@ class PersonJob:
         parsed = (unpack.parsed_person_lines(batch).withColumn("batch_id", batch_id(F.col("received_at"), self.seconds))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            self.rejects.write(unpack.person_rejects(parsed), epoch)
+            steps = [lambda: self.rejects.write(unpack.person_rejects(parsed), epoch)]
             if self.register:
-                persons = unpack.explode_persons(parsed, extra=["batch_id"]).where(F.col("name").isNotNull())
-                self.registry.merge(first_records(persons), epoch, lambda prior, new: first_records(prior.unionByName(new)))
+                steps.append(lambda: self._register(parsed, epoch))
             if self.count:
-                names = unpack.explode_names(parsed, extra=["batch_id"]).where(F.col("name").isNotNull())
-                changed = self.counts.add(counts.batch_counts(names, ["name"]), epoch)
-                self.changes.write(changed.select("batch_id", "name", F.col("times").alias("total"), F.col("recently").alias("last_minute")), epoch)
-                rows = self.changes.read(only=epoch)
-                self.totals.merge(rows.groupBy("name").agg(F.max("total").alias("total")), epoch,
-                                  lambda prior, new: merge.upsert(prior, new, ["name"]))
-                body = json_drop_nulls(F.col("name"), F.col("total").alias("count"))
-                write_queue(rows.select(F.lit(self.queue).alias("queue"), "batch_id", "name", body.alias("body")),
-                            self.queue_path, epoch)
+                steps.append(lambda: self._count(parsed, epoch))
+            side_by_side(batch.sparkSession, *steps)
         finally:
             parsed.unpersist()
 
+    def _register(self, parsed: DataFrame, epoch: int) -> None:
+        persons = unpack.explode_persons(parsed, extra=["batch_id"]).where(F.col("name").isNotNull())
+        self.registry.merge(first_records(persons), epoch, lambda prior, new: first_records(prior.unionByName(new)))
+
+    def _count(self, parsed: DataFrame, epoch: int) -> None:
+        names = unpack.explode_names(parsed, extra=["batch_id"]).where(F.col("name").isNotNull())
+        changed = self.counts.add(counts.batch_counts(names, ["name"]), epoch)
+        self.changes.write(changed.select("batch_id", "name", F.col("times").alias("total"), F.col("recently").alias("last_minute")), epoch)
+        rows = self.changes.read(only=epoch)
+        totals = rows.groupBy("name").agg(F.max("total").alias("total"))
+        body = json_drop_nulls(F.col("name"), F.col("total").alias("count"))
+        messages = rows.select(F.lit(self.queue).alias("queue"), "batch_id", "name", body.alias("body"))
+        side_by_side(parsed.sparkSession, lambda: self.totals.merge(totals, epoch, lambda prior, new: merge.upsert(prior, new, ["name"])),
+                     lambda: write_queue(messages, self.queue_path, epoch))
+
     def person_table(self) -> DataFrame:
         return self.registry.read().select("name", "sex", "age")
 
@@ -512,22 +520,22 @@ class TenantReplay:
 
     Each micro-batch of whole files is parsed once; rejected files go to the
     ``rejects`` quarantine with their reason, and every event of accepted
-    files becomes a record in ``records``, partitioned by topic, ready for
+    files becomes a record in ``records``, its topic in a column, ready for
     ``sinks.kafka.write_kafka`` (or produced directly when ``produce`` is set).
     """
 
     def __init__(self, spark: SparkSession, root: str, to_records: Callable[[DataFrame], DataFrame],
                  produce: Callable[[DataFrame], None] | None = None):
         self.rejects = EpochTable(spark, join_path(root, "rejects"), TENANT_REJECT_SCHEMA)
-        self.records = EpochTable(spark, join_path(root, "records"), TENANT_RECORD_SCHEMA, partition_by=("topic",))
+        self.records = EpochTable(spark, join_path(root, "records"), TENANT_RECORD_SCHEMA)
         self.to_records, self.produce = to_records, produce
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         parsed = unpack.parsed_tenant_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.rejects.write(unpack.tenant_file_rejects(parsed), epoch)
             records = self.to_records(unpack.tenant_events(parsed))
-            self.records.write(records, epoch)
+            side_by_side(batch.sparkSession, lambda: self.rejects.write(unpack.tenant_file_rejects(parsed), epoch),
+                         lambda: self.records.write(records, epoch))
             if self.produce is not None:
                 self.produce(self.records.read(only=epoch).drop("epoch"))
         finally:

@@ -56,7 +56,9 @@ class RunningCounts:
         new = self.increments.read(only=epoch).select(*self.keys, "batch_id", "n")
         touched = self.totals.touched(new)
         prior = self.totals.read(before=epoch, buckets=touched)
-        both = new.withColumn("_new", F.lit(True)).unionByName(self._past(prior, new, epoch).withColumn("_new", F.lit(False)))
+        both = new.withColumn("_new", F.lit(True))
+        if self.totals.holds(touched, before=epoch):
+            both = both.unionByName(self._past(prior, new, epoch).withColumn("_new", F.lit(False)))
         own = Window.partitionBy(*self.keys)
         summed = (both.groupBy(*self.keys, "batch_id").agg(F.sum("n").alias("n"), F.max("_new").alias("_new"))
                   .withColumns({"times": F.sum("n").over(own.orderBy("batch_id")),

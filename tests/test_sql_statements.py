@@ -5,13 +5,14 @@ import os
 import duckdb
 import pytest
 
-from streamtally.plans import alerts, history, incidents, notes, routing, students
+from streamtally.plans import alerts, history, incidents, jobs, notes, routing, students
 from tests.conftest import rows_of
 
 CASES = [
     ("alert_retry_match", incidents.alert_retry_match, incidents.ALERT_RETRY_MATCH_SQL),
     ("alert_count_resets", incidents.alert_count_resets, incidents.ALERT_COUNT_RESETS_SQL),
     ("queue_lag", incidents.queue_lag, incidents.QUEUE_LAG_SQL),
+    ("gateway_outages", jobs.gateway_outage_job, jobs.GATEWAY_OUTAGES_SQL),
     ("partition_offset_audit", alerts.partition_offset_audit, alerts.PARTITION_OFFSET_AUDIT_SQL),
     ("redelivery_report", alerts.redelivery_report, alerts.REDELIVERY_REPORT_SQL),
     ("late_record_report", alerts.late_record_report, alerts.LATE_RECORD_REPORT_SQL),
