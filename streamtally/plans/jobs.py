@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.times import batch_id
 from streamtally.operators import unpack
 from streamtally.plans.alerts import changelog_of
-from streamtally.plans.persons import NAME_QUEUE, name_count_messages_of
+from streamtally.plans.persons import BATCH_SECONDS, NAME_QUEUE, name_count_messages_of, persons_of
+from streamtally.plans.sql import query_each_batch
 from streamtally.plans.tenants import tenant_records
 from streamtally.session import join_path, new_run_dir
 from streamtally.sinks.kafka import KEYED, PARTITIONED, VALUE_ONLY, kafka_records
@@ -138,6 +140,17 @@ def person_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _person_job(spark, data_dir, True, True).batch_changes().select("batch_id", "name", "total", "last_minute", "registered")
 
 
+def batch_view_sql(spark: SparkSession, data_dir: str, view: str = "person_batch") -> DataFrame:
+    """The persons of every micro-batch registered as a view, and what a SQL statement over it returned."""
+    root = new_run_dir(spark, "batch-view")
+    sink = jobs.Collector(spark, join_path(root, "rows"), jobs.PERSON_SCHEMA)
+    persons = persons_of(table_stream(spark, data_dir, "person_lines"))
+    persons = persons.withColumn("batch_id", batch_id(F.col("received_at"), BATCH_SECONDS))
+    text = f"SELECT batch_id, line_no, position, name, sex, age FROM {view}"
+    jobs.run(persons, query_each_batch(text, view, sink.process), join_path(root, "checkpoint"))
+    return sink.rows()
+
+
 def line_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnumbered lines as stored and numbered, before persons are registered and names counted from them."""
     root = new_run_dir(spark, "line-intake")

@@ -146,11 +146,3 @@ def name_window_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     windows = window_counts_of(_lines(spark, data_dir))
     return counts.top_k_per_group(windows, ["window_start"], [F.col("n").desc(), F.col("name").asc()],
                                   k).select("window_start", "rank", "name", "n")
-
-
-def batch_view_sql(spark: SparkSession, data_dir: str, view: str = "person_batch") -> DataFrame:
-    """Unpacked persons of each arrival batch registered as a view and selected."""
-    persons = persons_of(_lines(spark, data_dir)).withColumn(
-        "batch_id", batch_id(F.col("received_at"), BATCH_SECONDS))
-    persons.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT batch_id, line_no, position, name, sex, age FROM {view}")

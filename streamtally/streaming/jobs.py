@@ -20,11 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.functions.json import with_parsed
+from streamtally.functions.json import EMPTY, OK, with_parsed
 from streamtally.functions.text import java_split, json_drop_nulls
 from streamtally.functions.times import batch_id, batch_start
 from streamtally.operators import counts, merge, routing, unpack
@@ -55,6 +55,7 @@ KEY_TOTALS_SCHEMA = _schema(("tid", S), ("mid", S), ("did", S), ("times", L),
 REJECT_SCHEMA = _schema(("partition", I), ("offset", L), ("value", S), ("reason", S))
 QUEUE_ALERT_SCHEMA = _schema(("queue", S), ("batch_id", L), ("tid", S), ("mid", S), ("did", S),
                              ("body", S), ("epoch", L))
+PERSON_SCHEMA = _schema(("batch_id", L), ("line_no", L), ("position", I), ("name", S), ("sex", S), ("age", I))
 NAME_TOTALS_SCHEMA = _schema(("name", S), ("total", L))
 REGISTERED_SCHEMA = _schema(("name", S), ("sex", S), ("age", I), ("line_no", L), ("position", I), ("batch_id", L))
 NAME_CHANGE_SCHEMA = _schema(("batch_id", L), ("name", S), ("total", L), ("last_minute", L))
@@ -169,10 +170,16 @@ class AlertCounter:
     Tables under ``root``: ``log`` (the alert history, old rows as epoch -1),
     those of ``RunningCounts``, ``rejects`` (quarantined messages) and ``queues``
     (the queue table messages go to).
+
+    ``on_figures(epoch, figures)`` is told how many records, empty and rejected
+    messages and alerts each micro-batch held. They are counted while the rejects
+    are written, at no further read; a replayed micro-batch tells them again.
     """
 
     def __init__(self, spark: SparkSession, root: str, existing_log: DataFrame | None = None,
-                 seconds: int = 20, queue: str = "alert-events", topic: str = unpack.ALERT_TOPIC):
+                 seconds: int = 20, queue: str = "alert-events", topic: str = unpack.ALERT_TOPIC,
+                 on_figures: Callable[[int, dict[str, int]], None] | None = None):
+        self.on_figures = on_figures
         self.spark, self.root, self.seconds, self.queue, self.topic = spark, root, seconds, queue, topic
         self.log = EpochTable(spark, join_path(root, "log"), LOG_SCHEMA)
         self.counts = RunningCounts(spark, root, [T.StructField(k, S) for k in ALERT_KEYS])
@@ -198,10 +205,17 @@ class AlertCounter:
             parsed = (unpack.parsed_alert_messages(batch, self.topic, self.seconds, keep=["value_text"])
                       .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            rejects = parsed.where(F.col("kind").isin(*unpack.REJECT_KINDS)).select(
+            figures = Observation()
+            kind, rejected = F.col("kind"), F.col("kind").isin(*unpack.REJECT_KINDS)
+            observed = parsed.observe(figures, F.count(F.lit(1)).alias("records"), F.count_if(kind == EMPTY).alias("empty"),
+                                      F.count_if(rejected).alias("rejected"),
+                                      F.coalesce(F.sum(F.when(kind == OK, F.size("items"))), F.lit(0)).alias("alerts"))
+            rejects = observed.where(rejected).select(
                 "partition", "offset", F.col("value_text").alias("value"), F.col("kind").alias("reason"))
             increments = counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS)
             changed, _ = side_by_side(batch.sparkSession, lambda: self.counts.add(increments, epoch), lambda: self.rejects.write(rejects, epoch))
+            if self.on_figures is not None:
+                self.on_figures(epoch, figures.get)
             changelog = changed.drop("recently")
             start = self.log.latest(epoch).agg(F.max("id").alias("top")).first()["top"]
             stamp = F.date_format(batch_start(F.col("batch_id") + 1, self.seconds), "yyyy-MM-dd HH:mm:ss")

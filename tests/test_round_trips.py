@@ -62,7 +62,7 @@ def test_log_json_round_trip(spark, odd):
 
 
 def test_batch_view_equals_unpacked_persons(spark, odd):
-    view = rows_of(persons.batch_view_sql(spark, odd).select("line_no", "position", "name", "sex", "age").collect())
+    view = rows_of(jobs.batch_view_sql(spark, odd).select("line_no", "position", "name", "sex", "age").collect())
     assert view == rows_of(persons.unpack_persons(spark, odd).collect())
 
 

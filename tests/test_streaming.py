@@ -344,3 +344,16 @@ def test_archive_written_again_is_not_counted_twice(spark, scratch):
     archive(0, (1, "a,b,a"), (2, "c"))
     archive(1, (2, "c,d"))
     assert count() == [(1, "a", 2), (1, "b", 1), (2, "c", 2), (2, "d", 1)]
+
+
+def test_observed_figures_equal_the_batch_summary(spark, sf001, scratch):
+    messages = spark.read.parquet(os.path.join(sf001, "alert_messages.parquet"))
+    summary = alerts.micro_batch_summary(spark, sf001).collect()
+    middle = sorted(r["batch_id"] for r in summary)[len(summary) // 2]
+    early = F.floor(F.unix_micros("append_time") / 20_000_000) < middle
+    told = {}
+    counter = jobs.AlertCounter(spark, scratch, on_figures=told.__setitem__)
+    for epoch, part in enumerate([messages.where(early), messages.where(~early)]):
+        counter.process(part, epoch)
+    for epoch, rows in enumerate([[r for r in summary if r["batch_id"] < middle], [r for r in summary if r["batch_id"] >= middle]]):
+        assert told[epoch] == {name: sum(r[name] for r in rows) for name in ("records", "empty", "rejected", "alerts")}
