@@ -215,8 +215,8 @@ def alert_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert messages that cannot be unpacked, quarantined with their reason
     by a stream over the topic, read back from the quarantine table."""
     root = new_run_dir(spark, "alert-quarantine")
-    job = jobs.Quarantine(spark, join_path(root, "rejects"), unpack.alert_rejects, jobs.REJECT_SCHEMA)
-    _run_on_messages(spark, data_dir, root, job.process)
+    job = jobs.Quarantine(spark, join_path(root, "rejects"), jobs.rejected_messages, jobs.REJECT_SCHEMA)
+    _run_on_messages(spark, data_dir, root, job.process, parsed=True)
     return job.rows().select("partition", "offset", "value", "reason")
 
 

@@ -210,8 +210,7 @@ class AlertCounter:
             observed = parsed.observe(figures, F.count(F.lit(1)).alias("records"), F.count_if(kind == EMPTY).alias("empty"),
                                       F.count_if(rejected).alias("rejected"),
                                       F.coalesce(F.sum(F.when(kind == OK, F.size("items"))), F.lit(0)).alias("alerts"))
-            rejects = observed.where(rejected).select(
-                "partition", "offset", F.col("value_text").alias("value"), F.col("kind").alias("reason"))
+            rejects = rejected_messages(observed)
             increments = counts.batch_counts(unpack.explode_alerts(parsed), ALERT_KEYS)
             changed, _ = side_by_side(batch.sparkSession, lambda: self.counts.add(increments, epoch), lambda: self.rejects.write(rejects, epoch))
             if self.on_figures is not None:
@@ -288,6 +287,12 @@ def parsed_alert_stream(source: DataFrame, topic: str = unpack.ALERT_TOPIC, seco
     return parsed if dedup_delay is None else dedup_records(parsed, ["partition", "offset"], dedup_delay)
 
 
+def rejected_messages(parsed: DataFrame) -> DataFrame:
+    """The messages of a parsed alert stream that could not be unpacked, with the reason."""
+    return parsed.where(F.col("kind").isin(*unpack.REJECT_KINDS)).select(
+        "partition", "offset", F.col("value_text").alias("value"), F.col("kind").alias("reason"))
+
+
 def message_stream(spark: SparkSession, source: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
     """A message stream with redelivered copies dropped."""
     return dedup_records(source, ["topic", "partition", "offset"], dedup_delay)
