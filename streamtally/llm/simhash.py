@@ -10,7 +10,7 @@ pair, and the bits themselves decide.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import combinations, repeat
 from math import comb
 
 import numpy as np
@@ -26,6 +26,8 @@ from streamtally.llm.rows import ROW_KEY, keep_one_each, with_row_key
 
 SEED = 42
 BITS = 64
+MOST_GRIDS = 128
+PART_FINGERPRINTS = 50_000  # fingerprints whose cells one task lists
 
 
 def fingerprint(text: bytes, words: int = 4) -> int:
@@ -57,22 +59,26 @@ class Grid:
 
     ``radii`` are the Manhattan distances searched in each block. With
     ``sum(r + 1) > distance`` at least one block of any close pair lies within
-    its radius.
+    its radius. With ``shared`` more than one, all radii are 0 and every choice of
+    so many blocks is one grid: among ``distance + shared`` blocks, a close pair
+    has ``shared`` without a difference. Such cells are smaller, but more.
     """
 
     segment: int
     radii: tuple[int, ...]
+    shared: int = 1
 
-    def blocks(self) -> list[list[tuple[int, int]]]:
-        """Segments of each block as (lowest bit, number of bits)."""
+    def blocks(self) -> list[tuple[list[tuple[int, int]], int]]:
+        """The segments of each grid as (lowest bit, number of bits), and its radius."""
         segments = [(at, min(self.segment, BITS - at)) for at in range(0, BITS, self.segment)]
         cuts = np.linspace(0, len(segments), len(self.radii) + 1).astype(int)
-        return [segments[i:j] for i, j in zip(cuts, cuts[1:])]
+        parts = [(segments[i:j], radius) for i, j, radius in zip(cuts, cuts[1:], self.radii)]
+        return [(sum((block for block, _ in some), []), some[0][1]) for some in combinations(parts, self.shared)]
 
     def cost(self, fingerprints: int) -> float:
         """Expected cells looked up and pairs compared per fingerprint, were the bits random."""
         total = 0.0
-        for block, radius in zip(self.blocks(), self.radii):
+        for block, radius in self.blocks():
             sides = np.ones(1)
             near = np.ones(1)
             for _, bits in block:
@@ -94,20 +100,21 @@ def grid_for(fingerprints: int, distance: int) -> Grid:
             options += [Grid(segment, radii) for segment in (2, 4)]
     if not options:
         raise ValueError("distances up to 14 bits are supported")
+    options += [Grid(2, (0,) * (distance + shared), shared) for shared in range(2, 6) if comb(distance + shared, shared) <= MOST_GRIDS]
     return min(options, key=lambda g: g.cost(fingerprints))
 
 
 def _cells(bits: Column, grid: Grid) -> tuple[Column, Column]:
     """Each fingerprint's own grid cells, and all cells within the radius of its block."""
     own, near = [], []
-    for number, (block, radius) in enumerate(zip(grid.blocks(), grid.radii)):
-        width = 2 if grid.segment < 4 else 3
+    width = 2 if grid.segment < 4 else 3
+    for number, (block, radius) in enumerate(grid.blocks()):
         counts = [F.bit_count(F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << size) - 1))).cast("long")
                   for at, size in block]
         cell = F.lit(0).cast("long")
         for k, count in enumerate(counts):
             cell = cell + F.shiftleft(count, width * k)
-        key = lambda c, n=number: F.struct(F.lit(n).alias("block"), c.alias("cell"))
+        key = lambda c, n=number: c * MOST_GRIDS + n
         own.append(key(cell))
         near.append(key(cell))
         steps = [(F.lit(sign << (width * k)), F.lit(1), (count + sign).between(0, size), k, sign)
@@ -123,16 +130,36 @@ def _cells(bits: Column, grid: Grid) -> tuple[Column, Column]:
     return F.array(*own), F.array_compact(F.array(*near))
 
 
+def _with_shared_cells(values: DataFrame, grid: Grid) -> DataFrame:
+    """``(fingerprint, cell)`` for every grid of a ``Grid`` of two-bit segments without a radius.
+
+    All popcounts of a fingerprint fit into one long, each in the place of its
+    segment, so a mask picks those of a grid. Cells of different grids may get one
+    hash; the bits are compared anyway.
+    """
+    masks = [sum(0b11 << at for at, _ in block) for block, _ in grid.blocks()]
+    bits, low = F.col("fingerprint"), F.lit(0x5555555555555555)
+    next_bits = F.shiftrightunsigned(bits, 1)
+    both, one = bits.bitwiseAND(next_bits).bitwiseAND(low), bits.bitwiseXOR(next_bits).bitwiseAND(low)
+    signed = [F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask).cast("long") for mask in masks]
+    return (values.select("fingerprint", F.shiftleft(both, 1).bitwiseOR(one).alias("_counts"), F.explode(F.array(*signed)).alias("_mask"))
+            .select("fingerprint", F.xxhash64("_mask", F.col("_counts").bitwiseAND(F.col("_mask"))).alias("cell")))
+
+
 def close_pairs(fingerprints: DataFrame, distance: int = 4, grid: Grid | None = None) -> DataFrame:
     """All pairs of distinct fingerprints (column ``fingerprint``) that differ in at most ``distance`` bits."""
     values = fingerprints.select("fingerprint").distinct().checkpoint()
-    grid = grid or grid_for(values.count(), distance)
-    own, near = _cells(F.col("fingerprint"), grid)
-    homes = values.select(F.col("fingerprint").alias("a"), F.inline(own))
-    probes = values.select(F.col("fingerprint").alias("b"), F.inline(near))
+    count = values.count()
+    grid = grid or grid_for(count, distance)
+    spread = values.repartition(max(8, -(-count // PART_FINGERPRINTS)))  # their short rows lie in few parts, but each has many cells
+    if grid.segment == 2 and not any(grid.radii):
+        homes = probes = _with_shared_cells(spread, grid)
+    else:
+        homes, probes = (spread.select("fingerprint", F.explode(cells).alias("cell")) for cells in _cells(F.col("fingerprint"), grid))
+    homes, probes = homes.withColumnRenamed("fingerprint", "a"), probes.select(F.col("fingerprint").alias("b"), F.col("cell").alias("_cell"))
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    joined = homes.join(probes, (homes["block"] == probes["block"]) & (homes["cell"] == probes["cell"])
-                        & (F.col("a") < F.col("b")) & (differing <= distance))
+    # Sorted, as cells outnumber the fingerprints by far: neither side may be sent whole to every machine.
+    joined = homes.hint("merge").join(probes, (F.col("cell") == F.col("_cell")) & (F.col("a") < F.col("b")) & (differing <= distance))
     return joined.select("a", "b").distinct()
 
 

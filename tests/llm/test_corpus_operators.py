@@ -158,6 +158,21 @@ def test_close_pairs_equal_brute_force(spark, grid):
     assert {tuple(r) for r in simhash.close_pairs(rows, 4, grid).collect()} == wanted
 
 
+@pytest.mark.parametrize("shared", [2, 3, 4])
+def test_blocks_shared_by_close_pairs_find_them_all(spark, shared):
+    picked = random.Random(shared)
+    values = {0, -1, 1, -(1 << 63)} | {picked.getrandbits(64) - (1 << 63) for _ in range(40)}
+    values |= {v ^ sum(1 << b for b in picked.sample(range(63), picked.randint(1, 6))) for v in values for _ in range(4)}
+    wanted = {(a, b) for a in values for b in values if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 4}
+    rows = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    assert {tuple(r) for r in simhash.close_pairs(rows, 4, simhash.Grid(2, (0,) * (4 + shared), shared)).collect()} == wanted
+
+
+def test_work_for_a_fingerprint_hardly_grows_with_their_number():
+    cost = lambda n: simhash.grid_for(n, 4).cost(n)
+    assert cost(3_000_000) < 4 * cost(50_000)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (3, 2), (200, 201)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
