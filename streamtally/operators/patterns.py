@@ -25,7 +25,10 @@ def words_of(text: Column) -> Column:
 
 
 def pattern_trie(patterns: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Edges ``(exchange, node, word, next)``, the nodes that walks start from, and ``(exchange, node, pattern)`` where patterns end."""
+    """Edges ``(exchange, node, word, next)``, the nodes that walks start from, and ``(exchange, node, pattern)`` where patterns end.
+
+    ``_open`` marks edges and starts that lead to a node with an edge for any word.
+    """
     once = F.regexp_replace("pattern", r"(?<![^.])#(?:\.#)+(?![^.])", "#")  # several # in a row match what one does
     split = patterns.select("exchange", "pattern").distinct().withColumn("_words", words_of(once))
     node_at = lambda k: F.array_join(F.transform(F.slice("_words", 1, k), lambda w: F.concat(F.lit("."), w)), "")
@@ -37,22 +40,28 @@ def pattern_trie(patterns: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     skipping = edges.join(hashes.withColumnRenamed("node", "next"), ["exchange", "next"]).select("exchange", "node", "word", F.col("_hash").alias("next"))
     roots = patterns.select("exchange", F.lit("").alias("node")).distinct().union(hashes.where("node = ''").select("exchange", "_hash"))
     ends = split.select("exchange", node_at(F.size("_words")).alias("node"), "pattern")
-    return edges.union(skipping).checkpoint(), roots, ends
+    edges = edges.union(skipping).checkpoint()
+    open_nodes = edges.where(F.col("word") == ANY).select("exchange", "node", F.lit(True).alias("_open")).distinct()
+    leads = edges.join(open_nodes.withColumnRenamed("node", "next"), ["exchange", "next"], "left")
+    return leads.checkpoint(), roots.join(open_nodes, PLACE, "left"), ends
 
 
 def matching_patterns(keys: DataFrame, patterns: DataFrame) -> DataFrame:
     """``(exchange, key, pattern)`` for every pattern that matches a key of the same exchange.
 
     There are as many joins as the longest key has words, each over distinct
-    pairs of key and node.
+    pairs of key and node. An edge for any word is looked for only where there is
+    one: otherwise all keys at a node would meet in one task for nothing. Starts are
+    sent to the keys for the same reason; an exchange has two at most.
     """
     edges, roots, ends = pattern_trie(patterns)
     own = keys.select("exchange", "key").where("key is not null").distinct().withColumn("_words", words_of(F.col("key"))).checkpoint()
-    at, arrived = own.join(roots, "exchange"), None
+    at, arrived = own.join(F.broadcast(roots), "exchange"), None
     for k in range((own.agg(F.max(F.size("_words"))).first()[0] or 0) + 1):
         done = at.where(F.size("_words") == k).select(*PLACE, "key")
         arrived = done if arrived is None else arrived.union(done)
-        word = F.explode(F.array_distinct(F.array(F.get("_words", F.lit(k)), F.lit(ANY))))
-        at = (at.where(F.size("_words") > k).withColumn("word", word).join(edges, [*PLACE, "word"])
-              .select("exchange", "key", "_words", F.col("next").alias("node")).distinct().checkpoint())
+        own_word = F.get("_words", F.lit(k))
+        word = F.explode(F.when(F.col("_open"), F.array_distinct(F.array(own_word, F.lit(ANY)))).otherwise(F.array(own_word)))
+        at = (at.where(F.size("_words") > k).withColumn("word", word).drop("_open").join(edges, [*PLACE, "word"])
+              .select("exchange", "key", "_words", F.col("next").alias("node"), "_open").distinct().checkpoint())
     return arrived.join(ends, PLACE).select("exchange", "key", "pattern").distinct()

@@ -3,7 +3,7 @@
 import itertools
 
 from streamtally.operators import routing
-from streamtally.operators.patterns import matching_patterns
+from streamtally.operators.patterns import matching_patterns, pattern_trie
 from streamtally.plans.routing import subscription_counts, subscriptions_of
 
 
@@ -144,3 +144,10 @@ def test_subscriptions_receive_what_their_patterns_match(spark):
     found = sorted(map(tuple, subscription_counts(frame, patterns).collect()))
     assert found == [("t.#.d", 2, 2, 3), ("t.m.*", 2, 1, 3), ("u.#.z", 0, None, None), ("u.*.*", 2, 4, 5),
                      ("v.#.d", 0, None, None), ("v.m.*", 0, None, None)]
+
+
+def test_any_word_is_tried_only_where_a_pattern_has_it(spark):
+    patterns = spark.createDataFrame([("x", "a.#.d"), ("x", "a.b.*"), ("x", "c.d")], "exchange string, pattern string")
+    edges, roots, _ = pattern_trie(patterns)
+    assert {r["next"] for r in edges.where("_open").collect()} == {".a.#", ".a.b"}
+    assert [(r["node"], r["_open"]) for r in roots.collect()] == [("", None)]
