@@ -357,3 +357,18 @@ def test_observed_figures_equal_the_batch_summary(spark, sf001, scratch):
         counter.process(part, epoch)
     for epoch, rows in enumerate([[r for r in summary if r["batch_id"] < middle], [r for r in summary if r["batch_id"] >= middle]]):
         assert told[epoch] == {name: sum(r[name] for r in rows) for name in ("records", "empty", "rejected", "alerts")}
+
+
+def test_archive_batch_is_one_file_unless_it_is_large(spark, scratch, monkeypatch):
+    at = dt.datetime(2026, 5, 4, 12, 0, 1)
+    rows = [("ops-notes", k, k << 18, f"note {k}", at) for k in range(8)]
+    records = spark.createDataFrame(rows + rows[:2], "topic string, partition int, offset long, value string, append_time timestamp")
+    files = lambda archive: [name for _, _, names in os.walk(archive.path) for name in names if name.startswith("part-")]
+    archive = jobs.TopicArchive(f"{scratch}/small", ["ops-notes"])
+    archive.process(records, 0)
+    assert len(files(archive)) == 1
+    monkeypatch.setattr(jobs, "ARCHIVE_FILE_BYTES", 4)
+    large = jobs.TopicArchive(f"{scratch}/large", ["ops-notes"])
+    large.process(records, 0)
+    assert len(files(large)) > 1
+    assert sorted(r.value for r in read_archive(spark, large.path).collect()) == [f"note {k}" for k in range(8)]
