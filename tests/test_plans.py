@@ -38,3 +38,15 @@ def test_snapshot_has_no_range_join(spark, sf001):
     plan = final_plan(alerts.alert_running_snapshot(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_snapshot_rows_are_not_shuffled(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the counts were a large table
+    try:
+        snapshot = alerts.alert_running_snapshot(spark, sf001)
+        plan = final_plan(snapshot)
+        assert "SortMergeJoin" not in plan
+        assert snapshot.rdd.getNumPartitions() == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
