@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -99,6 +100,52 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+_XXH64 = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
+_LONE_SPANS = 16  # so few spans of one length are hashed one by one
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+
+def xxh64_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    """The XXH64 of each byte span. Spans of one length are hashed together."""
+    one, two, three, four, five = _XXH64
+    windows = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    mixed = lambda lanes: _rotated(lanes * two, 31) * one
+    result = np.empty(len(starts), np.uint64)
+    order = np.argsort(lengths.astype(np.uint16) if len(lengths) and lengths.max() < 1 << 16 else lengths, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
+        at, length, done = starts[own], int(lengths[own[0]]), 0
+        if len(own) < _LONE_SPANS:
+            result[own] = [xxhash.xxh64_intdigest(data[k:k + length], seed) for k in at.tolist()]
+            continue
+        base = np.full(len(own), seed, np.uint64)
+        if length >= 32:
+            lanes = [base + one + two, base + two, base, base - one]
+            for done in range(32, length + 1, 32):
+                lanes = [_rotated(lane + windows[at + (done - 32 + 8 * k)] * two, 31) * one for k, lane in enumerate(lanes)]
+            hashes = sum(_rotated(lane, bits) for lane, bits in zip(lanes[1:], (7, 12, 18))) + _rotated(lanes[0], 1)
+            for lane in lanes:
+                hashes = (hashes ^ mixed(lane)) * one + four
+        else:
+            hashes = base + five
+        hashes += np.uint64(length)
+        for done in range(done + 8, length + 1, 8):
+            hashes = _rotated(hashes ^ mixed(windows[at + (done - 8)]), 27) * one + four
+        if length > done:
+            rest = windows[at + done]
+            if length - done >= 4:
+                hashes = _rotated(hashes ^ (rest & np.uint64(0xFFFFFFFF)) * one, 23) * two + three
+                rest, done = rest >> np.uint64(32), done + 4
+            for k in range(length - done):
+                hashes = _rotated(hashes ^ (rest >> np.uint64(8 * k) & np.uint64(0xFF)) * five, 11) * one
+        hashes = (hashes ^ hashes >> np.uint64(33)) * two
+        hashes = (hashes ^ hashes >> np.uint64(29)) * three
+        result[own] = hashes ^ hashes >> np.uint64(32)
+    return result
+
+
 def letter_table() -> np.ndarray:
     """Bytes of letters and digits, lower-cased (A to Z only); all other bytes are 0, bytes of longer code points stay."""
     table = np.zeros(256, np.uint8)

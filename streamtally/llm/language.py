@@ -25,6 +25,7 @@ SYMBOL_BITS = 16
 UNKNOWN = "und"
 _SPACE = 32
 _MERGE_AT = 1 << 21
+_MOST_SLOT_BITS = 22
 
 
 def _letters() -> np.ndarray:
@@ -132,11 +133,27 @@ class CharacterModels:
     unseen: float = 0.0
     limit: np.ndarray | None = None
     spread: np.ndarray | None = None
+    slots: np.ndarray | None = field(default=None, repr=False)
+
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        """The place of each n-gram among those of the highest order; where it is none of them, any place.
+
+        A hash table, made by the first task that needs it, knows nearly all; a binary search finds the rest.
+        """
+        keys = self.keys[-1]
+        if self.slots is None:
+            bits = min((8 * len(keys)).bit_length(), _MOST_SLOT_BITS)
+            self.slots = np.zeros(1 << bits, np.int32)
+            self.slots[_slot(keys, bits)] = np.arange(len(keys), dtype=np.int32)
+        at = self.slots[_slot(grams, len(self.slots).bit_length() - 1)]
+        others = np.flatnonzero(keys[at] != grams)
+        at[others] = np.minimum(np.searchsorted(keys, grams[others]), len(keys) - 1)
+        return at
 
     def score(self, grams: np.ndarray) -> np.ndarray:
         """Natural-log probability of each n-gram's last symbol, one column per label."""
         order = len(self.keys)
-        at = np.minimum(np.searchsorted(self.keys[-1], grams), len(self.keys[-1]) - 1)
+        at = self._places(grams)
         out = self.logp[-1][at]
         missing = np.flatnonzero(self.keys[-1][at] != grams)
         carried = np.zeros((len(missing), len(self.labels)), np.float32)
@@ -154,6 +171,10 @@ class CharacterModels:
         return out
 
 
+def _slot(grams: np.ndarray, bits: int) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+
 def _mask(n: int) -> np.uint64:
     return np.uint64((1 << (n * SYMBOL_BITS)) - 1)
 

@@ -13,20 +13,25 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from streamtally.llm.arrow import WORD_BREAKS, append_columns, spans, text_bytes
 from streamtally.llm.rows import ROW_KEY, with_row_key
 
 EPSILON = 1e-9
 BLOCK_ROWS = 2_000
+_IN_WORD = ~np.isin(np.arange(256), list(WORD_BREAKS))
 
 
-def word_count(column: str = "text") -> Column:
-    """The number of words (runs of characters other than ASCII white space); 0 for null."""
-    words = F.split(F.col(column), r"[\x20\x09-\x0D]+")
-    blank = (F.element_at(words, 1) == "").cast("int") + ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
-    return F.when(F.col(column).isNull(), 0).otherwise(F.size(words) - blank).cast("long")
+def with_word_count(rows: DataFrame, column: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``size``, the number of words (runs of characters other than ASCII white space); 0 for null."""
+    def count(texts: pa.Array) -> list[pa.Array]:
+        data, bounds = text_bytes(texts)
+        return [pa.array(np.diff(spans(_IN_WORD[data], bounds)[2]), pa.int64())]
+
+    return append_columns(rows, column, [T.StructField("size", T.LongType())], count, keep)
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float], share: float, most: float) -> dict[str | None, float]:
@@ -165,7 +170,7 @@ def mix(documents: DataFrame, column: str = "text", source: str = "source", **op
     decision for all, so none can exceed ``most`` times its size.
     """
     keyed = with_row_key(documents)
-    sized = keyed.withColumn("size", word_count(column)).select(*ROW_KEY, F.col(source), "size")
+    sized = with_word_count(keyed, column, [*ROW_KEY, source])
     single = sized.groupBy(*ROW_KEY, source).agg(F.sum("size").alias("size")).checkpoint()
     chosen = copies(single, ROW_KEY, source, **options).where("copies > 0").select(*ROW_KEY, F.col("copies").alias("_copies"))
     taken = keyed.join(chosen, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

@@ -49,7 +49,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half times all words takes."""
-    rows = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
+    rows = mixing.with_word_count(read_table(spark, data_dir, "documents"), keep=["doc_id", "source"])
     taken = mixing.copies(rows.checkpoint(), ["doc_id"])
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                         "copies", "source")

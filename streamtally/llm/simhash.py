@@ -10,17 +10,16 @@ pair, and the bits themselves decide.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations, repeat
+from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.llm.arrow import append_columns
+from streamtally.llm.arrow import WORD_BREAKS, append_columns, spans, text_bytes, xxh64_spans
 from streamtally.llm.components import connected_components
 from streamtally.llm.rows import ROW_KEY, keep_one_each, with_row_key
 
@@ -28,29 +27,59 @@ SEED = 42
 BITS = 64
 MOST_GRIDS = 128
 PART_FINGERPRINTS = 50_000  # fingerprints whose cells one task lists
+_SPACE = 32
+_LOWER = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(WORD_BREAKS, b" " * len(WORD_BREAKS))), np.uint8)
+_BLOCK, _EVERY_BYTE = 255, np.uint64(0x0101010101010101)
 
 
-def fingerprint(text: bytes, words: int = 4) -> int:
-    """The signed 64-bit SimHash of a text's word shingles, repeats included (0 without words)."""
-    found = text.lower().split()
-    if not found:
-        return 0
-    shingles = map(b" ".join, zip(*(found[k:] for k in range(words)))) if len(found) >= words else [b" ".join(found)]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    ones = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), 4096):
-        block = hashes[start:start + 4096].astype(">u8").view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(block, axis=1).sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
+def _words_once_spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes of all texts with one space after each word: bytes, starts and ends of words, each text's first word."""
+    data, bounds = text_bytes(texts)
+    data = _LOWER[data]
+    word = data != _SPACE
+    starts, ends, firsts = spans(word, bounds)
+    word[ends[ends < len(data)]] = True
+    moved = np.cumsum(word)[starts] - 1
+    return data[word], moved, moved + (ends - starts), firsts
+
+
+def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of ``counts`` hashes, the bits that are set in over half of them. No run is empty.
+
+    Eight bits at a time are added up as the bytes of one number, in blocks too short for a byte to overflow.
+    """
+    blocks = -(-counts // _BLOCK)
+    firsts = np.cumsum(blocks) - blocks
+    inner = np.arange(blocks.sum()) - np.repeat(firsts, blocks)
+    starts = np.repeat(np.cumsum(counts) - counts, blocks) + inner * _BLOCK
+    result = np.zeros(len(counts), np.uint64)
+    for bit in range(8):
+        sums = np.add.reduceat(hashes >> np.uint64(bit) & _EVERY_BYTE, starts).astype("<u8").view(np.uint8).reshape(-1, 8)
+        ones = np.add.reduceat(sums, firsts, axis=0, dtype=np.int64)
+        for byte in range(8):
+            result |= (2 * ones[:, byte] > counts).astype(np.uint64) << np.uint64(8 * byte + bit)
+    return result
+
+
+def fingerprints(texts: pa.Array, words: int = 4) -> np.ndarray:
+    """The signed 64-bit SimHash of each text's word shingles, repeats included (0 without words)."""
+    data, starts, ends, firsts = _words_once_spaced(texts)
+    found = np.diff(firsts)
+    filled = np.flatnonzero(found)
+    result = np.zeros(len(texts), np.uint64)
+    if len(filled):
+        width = np.minimum(found[filled], words)
+        counts = found[filled] - width + 1
+        first = np.arange(counts.sum()) + np.repeat(firsts[filled] - (np.cumsum(counts) - counts), counts)
+        last = first + np.repeat(width - 1, counts)
+        result[filled] = _majority(xxh64_spans(data, starts[first], ends[last] - starts[first], SEED), counts)
+    return result.view(np.int64)
 
 
 def with_fingerprint(rows: DataFrame, words: int = 4, column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``fingerprint`` (long) of each whole text; a null text has the fingerprint 0, like an empty one."""
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        values = [fingerprint(t, words) if t else 0 for t in texts.cast(pa.binary()).to_pylist()]
-        return [pa.array(values, pa.int64())]
-
-    return append_columns(rows, column, [T.StructField("fingerprint", T.LongType())], compute, keep)
+    return append_columns(rows, column, [T.StructField("fingerprint", T.LongType())],
+                          lambda texts: [pa.array(fingerprints(texts, words))], keep)
 
 
 @dataclass(frozen=True)

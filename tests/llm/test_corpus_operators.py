@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm import (decontaminate, language, lines, mixing, quality_model, quality_rules, sharding, simhash,
                              toxicity, url_rules)
+from streamtally.llm.arrow import xxh64_spans
 from streamtally.llm.components import connected_components
 from streamtally.llm.rows import with_row_key
 
@@ -124,6 +125,22 @@ def test_quality_classifier(spark):
     assert quality_model.fit(frame.limit(0), "label", "doc_id").start == 0
 
 
+def test_places_of_letter_sequences_equal_a_binary_search():
+    grams, _ = language.gram_keys(pa.array([prose(ENGLISH, 1, 3_000), prose(GERMAN, 2, 3_000)]))
+    keys, counts = np.unique(grams, return_counts=True)
+    model = language.kneser_ney({"en": (keys[::2], counts[::2].astype(float)), "de": (keys[::3], counts[::3].astype(float))})
+    known = np.isin(grams, model.keys[-1])
+    assert 0 < known.sum() < len(grams)
+    assert (model._places(grams)[known] == np.searchsorted(model.keys[-1], grams[known])).all()
+
+
+def test_word_counts(spark):
+    texts = [None, "", " ", "one", " two\u00a0two\x0bthree\n", "a\x1cb  c", "x", "\ty"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string").coalesce(1)
+    found = {r["k"]: r["size"] for r in mixing.with_word_count(rows, keep=["k"]).collect()}
+    assert found == {k: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for k, t in enumerate(texts)}
+
+
 def test_factorisation_equals_sum_over_pairs():
     rng = np.random.default_rng(1)
     model = quality_model.FactorisationMachine(0.1, rng.normal(size=quality_model.BUCKETS), rng.normal(size=(quality_model.BUCKETS, 3)))
@@ -148,6 +165,22 @@ def test_fingerprints(docs):
         assert row["fingerprint"] % (1 << 64) == fingerprint_by_hand(row["text"])
 
 
+def test_spans_are_hashed_like_single_texts():
+    data = np.random.default_rng(3).integers(0, 256, 600).astype(np.uint8)
+    lengths = np.concatenate([np.repeat(np.arange(110), 20), [500, 0, 33]])
+    starts = np.arange(len(lengths)) * 7 % (601 - lengths)
+    wanted = [xxhash.xxh64_intdigest(data[a:a + n].tobytes(), 42) for a, n in zip(starts.tolist(), lengths.tolist())]
+    assert xxh64_spans(data, starts, lengths, 42).tolist() == wanted
+
+
+def test_fingerprints_of_many_texts_at_once():
+    picked = random.Random(5)
+    texts = [None, "", " \n", "a", "\x0bÄ b\x1cC  d\te"] + ["".join(picked.choices("aB É\n\t", k=picked.randint(0, 80))) for _ in range(300)]
+    texts.append(prose(ENGLISH, 9, 2_000))
+    found = simhash.fingerprints(pa.array(texts).slice(1)).view(np.uint64).tolist()
+    assert found == [fingerprint_by_hand(t) for t in texts[1:]]
+
+
 @pytest.mark.parametrize("grid", [None, simhash.Grid(2, (1, 1, 0)), simhash.Grid(4, (1, 1, 0)), simhash.Grid(8, (2, 1))])
 def test_close_pairs_equal_brute_force(spark, grid):
     picked = random.Random(4)
