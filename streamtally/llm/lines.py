@@ -136,25 +136,28 @@ def with_possible(texts: DataFrame, width: int, found: np.ndarray) -> DataFrame:
 def similar(pairs: DataFrame, least: float) -> DataFrame:
     """The pairs ``(a, b, text_a, text_b)`` whose shingle sets have at least this Jaccard similarity."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[bytes, set[bytes]] = {}
+        cache: dict[bytes, np.ndarray] = {}
         cached = 0
 
-        def shingles(text: bytes) -> set[bytes]:
+        def shingles(text: bytes) -> np.ndarray:
             nonlocal cached
             if text not in cache:
                 if cached > CACHED_BYTES:
                     cache.clear()
                     cached = 0
-                cache[text] = {text[k:k + SHINGLE] for k in range(max(len(text) - SHINGLE + 1, 1))}
+                cache[text] = np.unique(np.ndarray(len(text) - SHINGLE + 1, "<u8", text, strides=(1,)))
                 cached += len(text)
             return cache[text]
 
+        def alike(a: bytes, b: bytes) -> bool:
+            if min(len(a), len(b)) < SHINGLE:  # such a text is one shingle, which no other text has
+                return a == b or least <= 0
+            one, two = shingles(a), shingles(b)
+            both = len(np.intersect1d(one, two, assume_unique=True))
+            return both >= least * (len(one) + len(two) - both)
+
         for batch in batches:
-            keep = []
-            for a, b in zip(*(batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))):
-                one, two = shingles(a), shingles(b)
-                both = len(one & two)
-                keep.append(both >= least * (len(one) + len(two) - both))
+            keep = [alike(a, b) for a, b in zip(*(batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b")))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.mapInArrow(run, pairs.select("a", "b").schema)
@@ -254,8 +257,9 @@ def repeated_lines(rows: DataFrame, key: str = "doc_id", column: str = "text", l
     texts = (keyed.select(key, *ROW_KEY, F.posexplode(F.split("_text", "\n")).alias("place", "text"))
              .withColumn("text", F.btrim("text", F.lit(" \t\n\x0b\f\r"))).where("text != ''")
              .withColumn("line", F.xxhash64("text")))
-    lines = texts.drop("text").checkpoint()
-    members = shared_bands(with_bands(texts.select("line", "text")).select("line", F.explode("bands").alias("band"))).checkpoint()
+    lines = with_bands(texts).checkpoint()
+    members = shared_bands(lines.select("line", F.explode("bands").alias("band"))).checkpoint()
+    lines = lines.drop("bands")
     wanted = members.select("line").distinct().checkpoint()
     compared = (with_possible(texts.select("line", "text"), *possible(wanted)).groupBy("line").agg(F.first("text").alias("text"))
                 .join(wanted, "line", "left_semi").checkpoint())

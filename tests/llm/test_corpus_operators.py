@@ -265,6 +265,18 @@ def test_toxicity_of_disguised_words(spark, none):
     assert toxicity.fit(frame, frame.where("toxic = 0"), "toxic", "doc_id").score(pa.array(texts)).max() == 0
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_similarity_of_lines_equals_that_of_their_shingle_sets(spark, least):
+    picked = random.Random(6)
+    texts = ["abc", "abc\0", "abc\0\0\0\0\0", "abcdefgh", "xabcdefgh", "aaaaaaaaaaaa", "aaaaaaaaa", "ä", "äääääää", prose(ENGLISH, 1)]
+    texts += [t[:k] + "#" + t[k:] for t in texts[-1:] for k in picked.sample(range(len(t)), 6)]
+    sets = [{t[k:k + 8] for k in range(max(len(t) - 7, 1))} for t in (t.encode() for t in texts)]
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1)]
+    rows = spark.createDataFrame([(a, b, texts[a], texts[b]) for a, b in pairs], "a long, b long, text_a string, text_b string")
+    wanted = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
+    assert {tuple(r) for r in lines.similar(rows, least).collect()} == wanted
+
+
 def test_repeated_lines(spark, none):
     line = "the northern harbour was closed for most of the long winter because of heavy ice and strong wind"
     near = line.replace("strong wind", "strong winds")
